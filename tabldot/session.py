@@ -85,3 +85,28 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_local_dir(path: str) -> bool:
     return os.path.isdir(local_path(path))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tabldot`` importable in Python workers of a local master.
+
+    On a cluster the package is deployed with the application (``--py-files`` or an
+    installed wheel). A local master's workers inherit no ``sys.path`` changes of the
+    driver, so the package is zipped once per session and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tabldot_shipped", False) or not sc.master.startswith("local"):
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tabldot-code-")
+    archive = os.path.join(folder, "tabldot.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._tabldot_shipped = True
