@@ -250,3 +250,17 @@ def stale_open_polls(votes: DataFrame, as_of=None, min_age: int = 1) -> DataFram
     cutoff = F.lit(as_of).cast("date") if as_of is not None else rows.select(F.max("menu_date")).scalar()
     return rows.where(F.col("updated_at").isNull() & (F.date_add(F.col("menu_date"), min_age) <= cutoff)).select(
         "branch_id", "created_at", "menu_date", F.col("message_ts").isNotNull().alias("has_message"))
+
+
+# --- the same reports stated in SQL over views named after the tables --------------------
+
+DUPLICATE_POLLS_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM votes),
+days AS (
+  SELECT branch_id, menu_date, count(DISTINCT created_at) AS n_polls, max(created_at) AS newest
+  FROM rows GROUP BY ALL HAVING count(DISTINCT created_at) >= 2
+)
+SELECT r.branch_id, r.menu_date, r.created_at, d.n_polls, r.created_at = d.newest AS is_newest,
+       r.updated_at IS NULL AS is_open
+FROM rows r JOIN days d USING (branch_id, menu_date)
+"""

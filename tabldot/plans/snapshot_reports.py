@@ -283,3 +283,75 @@ def unscored_dishes(menus: DataFrame, as_of=None) -> DataFrame:
         F.countDistinct(F.when(F.col("menu_date") >= cutoff, F.col("branch_id"))).alias("n_branches"),
     )
     return per_name.where(F.col("first_offered") >= cutoff)
+
+
+# --- the same reports stated in SQL over views named after the tables --------------------
+
+ORDERABLE_OPTIONS_SQL = f"""
+SELECT {', '.join(ORDERABLE_COLUMNS)} FROM menus
+WHERE is_available AND group_name IN ('{MAIN_GROUP}', '{SIDE_GROUP}')
+"""
+
+COUNT_OPTIONS_SQL = f"""
+SELECT branch_id, menu_date, menu_name, count(option_id) AS free_opts
+FROM menus WHERE group_name = '{MAIN_GROUP}' GROUP BY ALL
+"""
+
+DISH_CATALOG_SQL = f"""
+SELECT option_name AS dish, group_name, min(menu_date) AS first_offered, max(menu_date) AS last_offered,
+       count(DISTINCT (branch_id, menu_date)) AS n_days, count(DISTINCT branch_id) AS n_branches,
+       count(*) AS n_rows
+FROM menus
+WHERE is_available AND group_name IN ('{MAIN_GROUP}', '{SIDE_GROUP}') AND option_name IS NOT NULL
+GROUP BY ALL
+"""
+
+MENU_ID_CHANGES_SQL = """
+SELECT menu_slug, menu_id, min(menu_date) AS first_seen, max(menu_date) AS last_seen,
+       count(DISTINCT branch_id) AS n_branches,
+       count(*) OVER (PARTITION BY menu_slug) AS n_ids_for_slug
+FROM menus GROUP BY menu_slug, menu_id
+"""
+
+AVAILABILITY_RATES_SQL = """
+SELECT branch_id, menu_slug, count(DISTINCT menu_date) AS n_listed,
+       count(DISTINCT menu_date) FILTER (WHERE is_available) AS n_available,
+       (count(DISTINCT menu_date) FILTER (WHERE is_available)) / count(DISTINCT menu_date) AS rate,
+       max(menu_date) FILTER (WHERE is_available) AS last_available
+FROM menus GROUP BY ALL
+"""
+
+BASE_PRICE_CHANGES_SQL = """
+WITH days AS (
+  SELECT branch_id, menu_slug, menu_date, max(menu_base_price) AS price
+  FROM menus GROUP BY ALL HAVING max(menu_base_price) IS NOT NULL
+), ordered AS (
+  SELECT *, lag(menu_date) OVER w AS prev_date, lag(price) OVER w AS prev_price
+  FROM days WINDOW w AS (PARTITION BY branch_id, menu_slug ORDER BY menu_date)
+)
+SELECT branch_id, menu_slug, menu_date, prev_date, prev_price, price, price - prev_price AS change
+FROM ordered WHERE prev_date IS NOT NULL AND price <> prev_price
+"""
+
+TOP_DISHES_PER_BRANCH_SQL = f"""
+WITH per_dish AS (
+  SELECT branch_id, option_name AS dish, count(DISTINCT menu_date) AS n_days
+  FROM menus WHERE is_available AND group_name = '{MAIN_GROUP}' AND option_name IS NOT NULL
+  GROUP BY ALL
+)
+SELECT branch_id, CAST(rank AS INTEGER) AS rank, dish, n_days FROM (
+  SELECT *, row_number() OVER (PARTITION BY branch_id ORDER BY n_days DESC, dish) AS rank FROM per_dish
+) WHERE rank <= 10
+"""
+
+MENU_CHECKS_SQL = f"""
+SELECT *, violations = 0 AS passed FROM (
+  SELECT 'not_null' AS "check", 'menu_date' AS "column", count(*) FILTER (WHERE menu_date IS NULL) AS violations
+  FROM menus
+  UNION ALL SELECT 'not_null', 'menu_id', count(*) FILTER (WHERE menu_id IS NULL) FROM menus
+  UNION ALL SELECT 'not_null', 'menu_slug', count(*) FILTER (WHERE menu_slug IS NULL) FROM menus
+  UNION ALL SELECT 'accepted_values', 'menu_slug',
+    count(*) FILTER (WHERE menu_slug IS NOT NULL AND menu_slug NOT IN ({', '.join(repr(s) for s in TARGET_SLUGS)}))
+  FROM menus
+)
+"""

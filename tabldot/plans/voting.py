@@ -307,3 +307,39 @@ def close_polls(votes, posted, reactions, users, updated_at=None, policy: str =
     results = Collection(votes, posted, reactions, users, policy).results(run_instant(updated_at))
     return apply_results(votes, results)
 
+
+
+# --- the same steps stated in SQL over views named after the tables ----------------------
+
+PENDING_POLLS_SQL = """
+WITH open_rows AS (
+  SELECT DISTINCT branch_id, created_at, menu_date, message_ts FROM votes WHERE updated_at IS NULL
+), posts AS (
+  SELECT branch_id, created_at, max(message_ts) AS posted_ts FROM posted GROUP BY ALL
+)
+SELECT o.branch_id, o.created_at, o.menu_date, coalesce(o.message_ts, p.posted_ts) AS message_id,
+       coalesce(o.message_ts, p.posted_ts) IS NOT NULL AS has_message
+FROM open_rows o LEFT JOIN posts p USING (branch_id, created_at)
+"""
+
+FLATTEN_REACTIONS_SQL = """
+SELECT DISTINCT branch_id, message_ts, emoji, user_id,
+  CAST(CASE emoji WHEN 'one' THEN 1 WHEN 'two' THEN 2 WHEN 'three' THEN 3 WHEN 'four' THEN 4
+    WHEN 'five' THEN 5 WHEN 'six' THEN 6 WHEN 'seven' THEN 7 WHEN 'eight' THEN 8 WHEN 'nine' THEN 9 END AS INTEGER)
+    AS keycap_index
+FROM (SELECT branch_id, message_ts, emoji, unnest(users) AS user_id FROM reactions)
+WHERE user_id IS NOT NULL
+"""
+
+ORPHAN_REACTIONS_SQL = """
+WITH known AS (
+  SELECT branch_id, message_ts FROM votes WHERE message_ts IS NOT NULL
+  UNION SELECT branch_id, message_ts FROM posted
+), orphans AS (
+  SELECT r.* FROM reactions r ANTI JOIN known k USING (branch_id, message_ts)
+)
+SELECT branch_id, message_ts, count(*) AS n_rows,
+       (SELECT count(DISTINCT u) FROM (SELECT unnest(o2.users) AS u FROM orphans o2
+         WHERE o2.branch_id = o.branch_id AND o2.message_ts = o.message_ts)) AS n_users
+FROM orphans o GROUP BY ALL
+"""

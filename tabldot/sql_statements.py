@@ -4,7 +4,25 @@ Each statement sits beside the plan it describes; this module only collects them
 """
 
 from tabldot.plans.calories import CALORIE_LOOKUP_SQL
+from tabldot.plans.poll_history import DUPLICATE_POLLS_SQL
+from tabldot.plans.snapshot_reports import (
+    AVAILABILITY_RATES_SQL, BASE_PRICE_CHANGES_SQL, COUNT_OPTIONS_SQL, DISH_CATALOG_SQL, MENU_CHECKS_SQL,
+    MENU_ID_CHANGES_SQL, ORDERABLE_OPTIONS_SQL, TOP_DISHES_PER_BRANCH_SQL,
+)
+from tabldot.plans.voting import FLATTEN_REACTIONS_SQL, ORPHAN_REACTIONS_SQL, PENDING_POLLS_SQL
 
 STATEMENTS = {
     "calorie_lookup": CALORIE_LOOKUP_SQL,
+    "orderable_options": ORDERABLE_OPTIONS_SQL,
+    "count_options": COUNT_OPTIONS_SQL,
+    "dish_catalog": DISH_CATALOG_SQL,
+    "menu_checks": MENU_CHECKS_SQL,
+    "menu_id_changes": MENU_ID_CHANGES_SQL,
+    "availability_rates": AVAILABILITY_RATES_SQL,
+    "base_price_changes": BASE_PRICE_CHANGES_SQL,
+    "top_dishes_per_branch": TOP_DISHES_PER_BRANCH_SQL,
+    "pending_polls": PENDING_POLLS_SQL,
+    "flatten_reactions": FLATTEN_REACTIONS_SQL,
+    "orphan_reactions": ORPHAN_REACTIONS_SQL,
+    "duplicate_polls": DUPLICATE_POLLS_SQL,
 }
