@@ -393,10 +393,9 @@ def capture_quarantine(spark, root, warehouse: str | None = None):
     wh = Warehouse(spark, root, warehouse, "quarantine")
     run = cap.CaptureRun(tables.read_table(spark, root, "page_captures"),
                          tables.read_table(spark, root, "branches"), wh.staging("parsed"))
-    rejected = run.quarantine()
-    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("menu_date").parquet(wh.table("capture_quarantine"))
-    return wh.read("capture_quarantine").select("branch_id", "menu_date", "reason", "reason_detail", "n_pages")
+    captures = tables.read_table(spark, root, "page_captures")
+    write_quarantine(wh, run.quarantine(), captures.select("branch_id", "menu_date").distinct())
+    return tables.read_path(spark, wh.table("capture_quarantine"), "capture_quarantine")
 
 
 def menu_cards(spark, root):
@@ -415,11 +414,30 @@ def menu_availability(spark, root):
     return _capture_run(spark, root).menu_availability()
 
 
+QUARANTINE_COLUMNS = ["branch_id", "menu_date", "reason", "reason_detail", "n_pages"]
+
+
+def write_quarantine(wh: Warehouse, rejected: DataFrame, considered: DataFrame) -> None:
+    """Record the rejected days of this run. On every date the run considered, quarantine
+    rows of branch days it did not consider are carried over; the rest are replaced."""
+    path = wh.table("capture_quarantine")
+    staged = wh.staging("quarantine")
+    rejected.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(staged)
+    rows = wh.spark.read.parquet(staged).select(*QUARANTINE_COLUMNS)
+    if exists(wh.spark, f"{path}/_SUCCESS"):
+        old = tables.read_path(wh.spark, path, "capture_quarantine")
+        dates = considered.select("menu_date").distinct()
+        carried = old.join(dates, "menu_date", "left_semi").join(considered, ["branch_id", "menu_date"], "left_anti")
+        rows = carried.unionByName(rows)
+        tables.rewrite_dates(rows, path, wh.staging("quarantine-merge"))
+    else:
+        rows.write.mode("overwrite").partitionBy("menu_date").parquet(path)
+
+
 def build_snapshot(wh: Warehouse, captures: DataFrame, branches: DataFrame) -> DataFrame:
     """Quarantine rejected days, check the snapshot, stage it; returns the staged rows."""
     run = cap.CaptureRun(captures, branches, wh.staging("parsed"))
-    run.quarantine().write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("menu_date").parquet(wh.table("capture_quarantine"))
+    write_quarantine(wh, run.quarantine(), captures.select("branch_id", "menu_date").distinct())
     staged = wh.staging("snapshot")
     run.snapshot().write.mode("overwrite").parquet(staged)
     snapshot = tables.read_path(wh.spark, staged, "menus")

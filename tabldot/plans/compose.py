@@ -38,7 +38,13 @@ def _menu_rollup(menus: DataFrame, seed) -> DataFrame:
 
 
 def meal_picks(menus: DataFrame, seed=0, with_menu_fields: bool = False) -> DataFrame:
-    """One random main and one random side for every complete menu (both groups present)."""
+    """One random main and one random side for every complete menu (both groups present).
+
+    Without the menu fields only orderable rows matter, so they are filtered first and the
+    predicate reaches the Parquet scan; the base price needs every row of the menu.
+    """
+    if not with_menu_fields:
+        menus = menus.where(F.col("is_available") & F.col("group_name").isin(MAIN_GROUP, SIDE_GROUP))
     rolled = _menu_rollup(menus, seed).where(F.col("main").isNotNull() & F.col("side").isNotNull())
     cols = [
         *MENU,

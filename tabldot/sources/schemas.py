@@ -82,6 +82,10 @@ CALORIES = _schema(
     ("menu_date", T.DateType()), ("dish", _S), ("group_name", _S), ("approx_calories", _L)
 )
 
+CAPTURE_QUARANTINE = _schema(
+    ("branch_id", _L), ("menu_date", T.DateType()), ("reason", _S), ("reason_detail", _S), ("n_pages", _L)
+)
+
 TABLES = {
     "branches": BRANCHES,
     "page_captures": PAGE_CAPTURES,
@@ -91,6 +95,7 @@ TABLES = {
     "reactions": REACTIONS,
     "users": USERS,
     "calories": CALORIES,
+    "capture_quarantine": CAPTURE_QUARANTINE,
 }
 
 # --- JSON shapes carried by votes.menus / votes.responses / votes.tally -------------------
