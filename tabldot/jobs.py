@@ -269,9 +269,23 @@ def branch_activity(spark, root):
 
 # --- vote collection --------------------------------------------------------------------
 
+def checkpointed(df: DataFrame, name: str) -> DataFrame:
+    """Stage an intermediate in the session's checkpoint folder (reliable, lineage cut)."""
+    return df.checkpoint()
+
+
+def staged_in(wh: "Warehouse"):
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        path = wh.staging(name)
+        df.write.mode("overwrite").parquet(path)
+        return wh.spark.read.parquet(path)
+    return stage
+
+
 def _collection(spark, root, policy="lowest") -> vote.Collection:
     return vote.Collection(_read(spark, root, "votes"), _read(spark, root, "posted"),
-                           _read(spark, root, "reactions"), _read(spark, root, "users"), policy)
+                           _read(spark, root, "reactions"), _read(spark, root, "users"), policy,
+                           stage=checkpointed)
 
 
 def pending_polls(spark, root):
@@ -345,7 +359,7 @@ def close_polls(spark, root, updated_at=None, policy="lowest", warehouse: str |
     updated_at = updated_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     collection = vote.Collection(stored, tables.read_table(spark, root, "posted"),
                                  tables.read_table(spark, root, "reactions"),
-                                 tables.read_table(spark, root, "users"), policy)
+                                 tables.read_table(spark, root, "users"), policy, stage=staged_in(wh))
     results = collection.results(updated_at)
     changed = collection.polls().select("menu_date")
     return rewrite_votes(wh, vote.apply_results(stored, results), changed)

@@ -155,6 +155,21 @@ class CaptureRun:
         self.branches = branches
         self.stage = stage
         self._parsed = None
+        self._memo: dict = {}
+
+    def _keep(self, name, build) -> DataFrame:
+        """Materialise a small intermediate read by several steps (written next to the
+        staged parse, or checkpointed) so its plan runs once."""
+        if name not in self._memo:
+            df = build()
+            if self.stage:
+                path = f"{self.stage}-{name}"
+                df.write.mode("overwrite").parquet(path)
+                df = df.sparkSession.read.parquet(path)
+            else:
+                df = df.checkpoint()
+            self._memo[name] = df
+        return self._memo[name]
 
     # -- pages -------------------------------------------------------------------------
     def latest(self) -> DataFrame:
@@ -172,6 +187,9 @@ class CaptureRun:
 
     # -- day checks --------------------------------------------------------------------
     def day_checks(self) -> DataFrame:
+        return self._keep("day_checks", self._day_checks)
+
+    def _day_checks(self) -> DataFrame:
         pages = self.parsed()
         return pages.groupBy(*DAY).agg(
             F.max("known").alias("known"),
@@ -209,6 +227,9 @@ class CaptureRun:
         return self._cards_of_days(days)
 
     def quarantine(self) -> DataFrame:
+        return self._keep("quarantine", self._quarantine)
+
+    def _quarantine(self) -> DataFrame:
         checks = self.day_checks()
         products = self.parsed().where(~F.col("is_landing")).select(*MENU)
         missing = self.candidate_cards().select(*MENU).join(products, MENU, "left_anti").groupBy(*DAY).agg(
@@ -221,6 +242,9 @@ class CaptureRun:
             *DAY, reason.alias("reason"), detail.alias("reason_detail"), F.col("n_pages").cast("bigint"))
 
     def accepted_days(self) -> DataFrame:
+        return self._keep("accepted_days", self._accepted_days)
+
+    def _accepted_days(self) -> DataFrame:
         return self.day_checks().select(*DAY, "landing_scraped_at", "base_url").join(
             self.quarantine().select(*DAY), DAY, "left_anti")
 

@@ -70,8 +70,9 @@ def captures_to_winners(wh, created_at=None, updated_at=None, seed=0) -> DataFra
     daily_lunch_run(wh, created_at, seed)
     stored = tables.read_path(spark, wh.table("votes"), "votes")
     posted = tables.read_table(spark, wh.root, "posted")
+    from tabldot.jobs import staged_in
     collection = vote.Collection(stored, posted, tables.read_table(spark, wh.root, "reactions"),
-                                 tables.read_table(spark, wh.root, "users"))
+                                 tables.read_table(spark, wh.root, "users"), stage=staged_in(wh))
     winners = collection.poll_winners()
     staged = wh.staging("winners")
     winners.write.mode("overwrite").parquet(staged)

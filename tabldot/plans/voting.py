@@ -100,16 +100,29 @@ def orphan_reactions(reactions: DataFrame, votes: DataFrame, posted: DataFrame)
 class Collection:
     """Every intermediate of one vote collection, built lazily from the four tables."""
 
-    def __init__(self, votes, posted, reactions, users, policy: str = "lowest"):
+    def __init__(self, votes, posted, reactions, users, policy: str = "lowest", stage=None):
+        """``stage(df, name) -> df`` (optional) materialises an intermediate that several
+        later steps read -- a written table or a checkpoint -- so it is computed once."""
         if policy not in ("lowest", "drop"):
             raise ValueError("policy must be 'lowest' or 'drop'")
         self.votes, self.posted, self.reactions, self.users = votes, posted, reactions, users
         self.policy = policy
+        self._stage = stage
+        self._memo: dict = {}
+
+    def _keep(self, name, build) -> DataFrame:
+        if name not in self._memo:
+            df = build()
+            self._memo[name] = self._stage(df, name) if self._stage else df
+        return self._memo[name]
 
     def polls(self) -> DataFrame:
-        return closable_polls(self.votes, self.posted)
+        return self._keep("polls", lambda: closable_polls(self.votes, self.posted))
 
     def poll_meals(self) -> DataFrame:
+        return self._keep("poll_meals", self._poll_meals)
+
+    def _poll_meals(self) -> DataFrame:
         """(poll, index) -> meal fields of every closable poll."""
         exploded = self.polls().select(*POLL, "menu_date", F.explode("meals").alias("m"))
         m = F.col("m")
@@ -126,6 +139,9 @@ class Collection:
         return self.users.where(F.col("is_bot")).select("user_id").distinct()
 
     def poll_reactions(self) -> DataFrame:
+        return self._keep("poll_reactions", self._poll_reactions)
+
+    def _poll_reactions(self) -> DataFrame:
         """Flattened reactions of closable polls' messages, bots removed."""
         messages = self.polls().select(*POLL, F.col("message_id").alias("message_ts"))
         flat = flatten_reactions(self.reactions)
@@ -139,6 +155,9 @@ class Collection:
         return reacted.join(meals, [*POLL, "choice_index"])
 
     def per_user(self) -> DataFrame:
+        return self._keep("per_user", self._per_user)
+
+    def _per_user(self) -> DataFrame:
         return self.valid_choices().groupBy(*POLL, "user_id").agg(
             F.min("choice_index").alias("choice_index"),
             F.countDistinct("choice_index").alias("n_choices"),
@@ -150,6 +169,9 @@ class Collection:
             *POLL, "user_id", "n_choices", "indices", F.col("choice_index").alias("kept_index"))
 
     def ballots(self) -> DataFrame:
+        return self._keep("ballots", self._ballots)
+
+    def _ballots(self) -> DataFrame:
         """One vote per person and poll, named, with the chosen meal's label."""
         chosen = self.per_user()
         if self.policy == "drop":
@@ -169,6 +191,9 @@ class Collection:
             .withColumn("votes", F.coalesce("n", F.lit(0)).cast("bigint")).drop("n")
 
     def per_poll(self) -> DataFrame:
+        return self._keep("per_poll", self._per_poll)
+
+    def _per_poll(self) -> DataFrame:
         """One row per closable poll: its counted meals (sorted by index), total, winner."""
         meal = F.struct(
             F.col("index"), F.col("votes"), F.col("is_default"), F.col("label"), F.col("emoji"),
