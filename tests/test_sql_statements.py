@@ -9,7 +9,7 @@ from tabldot.sql_statements import STATEMENTS
 from tests.sql_compare import assert_same_rows
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "../odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_query_matches_sql(spark, data_dir, scale, name):
     root = f"{data_dir}/{scale}"
