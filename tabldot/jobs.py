@@ -269,11 +269,6 @@ def branch_activity(spark, root):
 
 # --- vote collection --------------------------------------------------------------------
 
-def checkpointed(df: DataFrame, name: str) -> DataFrame:
-    """Stage an intermediate in the session's checkpoint folder (reliable, lineage cut)."""
-    return df.checkpoint()
-
-
 def staged_in(wh: "Warehouse"):
     def stage(df: DataFrame, name: str) -> DataFrame:
         path = wh.staging(name)
@@ -283,9 +278,10 @@ def staged_in(wh: "Warehouse"):
 
 
 def _collection(spark, root, policy="lowest") -> vote.Collection:
+    """Read-only reports share memoised intermediates; their identical sub-plans are
+    reused as one exchange at run time, so nothing is staged."""
     return vote.Collection(_read(spark, root, "votes"), _read(spark, root, "posted"),
-                           _read(spark, root, "reactions"), _read(spark, root, "users"), policy,
-                           stage=checkpointed)
+                           _read(spark, root, "reactions"), _read(spark, root, "users"), policy)
 
 
 def pending_polls(spark, root):
