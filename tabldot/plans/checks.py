@@ -1,7 +1,7 @@
 """Declared data-quality checks, reported as (check, column, violations, passed) rows.
 
 All checks of a table run in one aggregation pass; the report is a handful of rows, so a
-job can read it on the driver and refuse to write when any check fails.
+job can read it on the Spark driver and refuse to write when any check fails.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def table_checks(df: DataFrame, not_null: list[str], accepted: dict[str, list[st
 
 
 def failed(report: DataFrame) -> list[tuple[str, str, int]]:
-    """Failed checks of a report (a few rows, read on the driver)."""
+    """Failed checks of a report (a few rows, read on the Spark driver)."""
     return [(r["check"], r["column"], r["violations"]) for r in report.where(~F.col("passed")).collect()]
 
 

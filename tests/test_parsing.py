@@ -1,4 +1,7 @@
-"""Page parsing and the number formats found on the ordering site."""
+"""Page parsing and the number formats found on the ordering site.
+
+The pages below are made up for the test, shaped like the ordering site's markup.
+"""
 
 from __future__ import annotations
 
