@@ -263,3 +263,11 @@ def announcements(meals: DataFrame, branches: DataFrame, lines=None) -> DataFram
 
 def poll_announcements(menus: DataFrame, branches: DataFrame, created_at=None, seed=0, lines=None) -> DataFrame:
     return announcements(poll_meals(menus, created_at, None, seed), branches, lines)
+
+
+# The motto rotation stated in SQL over a ``menus`` view.
+DAILY_MOTTOS_SQL = (
+    "SELECT DISTINCT menu_date, ["
+    + ", ".join("'" + m.replace("'", "''") + "'" for m in MOTTOS)
+    + f"][dayofyear(menu_date) % {len(MOTTOS)} + 1] AS motto FROM menus"
+)

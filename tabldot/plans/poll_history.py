@@ -264,3 +264,28 @@ SELECT r.branch_id, r.menu_date, r.created_at, d.n_polls, r.created_at = d.newes
        r.updated_at IS NULL AS is_open
 FROM rows r JOIN days d USING (branch_id, menu_date)
 """
+
+VOTER_PARTICIPATION_SQL = """
+WITH arr AS (
+  SELECT DISTINCT branch_id, created_at, CAST(date_trunc('month', menu_date) AS DATE) AS month, responses
+  FROM (SELECT DISTINCT * FROM votes WHERE updated_at IS NOT NULL)
+  WHERE json_valid(responses) AND json_type(responses) = 'ARRAY'
+), per_poll AS (
+  SELECT branch_id, month, count(*) AS n_polls, CAST(sum(json_array_length(responses)) AS BIGINT) AS n_ballots,
+         count(*) FILTER (WHERE json_array_length(responses) = 0) AS n_no_vote_polls
+  FROM arr GROUP BY ALL
+), voters AS (
+  SELECT branch_id, month, count(DISTINCT u.user_id) AS n_voters
+  FROM (SELECT branch_id, month, unnest(json_transform(responses, '[{"user_id":"VARCHAR"}]')) AS u FROM arr)
+  GROUP BY ALL
+)
+SELECT p.branch_id, p.month, n_polls, n_ballots, CAST(coalesce(n_voters, 0) AS BIGINT) AS n_voters,
+       n_no_vote_polls, n_ballots / n_polls AS avg_ballots
+FROM per_poll p LEFT JOIN voters v USING (branch_id, month)
+"""
+
+STALE_OPEN_POLLS_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM votes), cutoff AS (SELECT max(menu_date) AS d FROM rows)
+SELECT branch_id, created_at, menu_date, message_ts IS NOT NULL AS has_message
+FROM rows, cutoff WHERE updated_at IS NULL AND menu_date + 1 <= d
+"""

@@ -355,3 +355,29 @@ SELECT *, violations = 0 AS passed FROM (
   FROM menus
 )
 """
+
+SNAPSHOT_DAY_STATS_SQL = f"""
+WITH per_row AS (SELECT *, count(*) AS c FROM menus GROUP BY ALL)
+SELECT branch_id, menu_date, CAST(sum(c) AS BIGINT) AS n_rows, count(DISTINCT menu_slug) AS n_menus,
+       count(DISTINCT menu_slug) FILTER (WHERE is_available) AS n_available,
+       CAST(coalesce(sum(c) FILTER (WHERE NOT is_available AND option_id IS NULL AND option_name IS NULL
+                                    AND group_name IS NULL), 0) AS BIGINT) AS n_markers,
+       CAST(sum(c) - count(*) AS BIGINT) AS n_repeated,
+       CAST(coalesce(sum(c) FILTER (WHERE group_name = '{MAIN_GROUP}'), 0) AS BIGINT) AS n_main,
+       CAST(coalesce(sum(c) FILTER (WHERE group_name = '{SIDE_GROUP}'), 0) AS BIGINT) AS n_side
+FROM per_row GROUP BY branch_id, menu_date
+"""
+
+MISSING_SNAPSHOT_DAYS_SQL = """
+WITH days AS (SELECT DISTINCT branch_id, menu_date FROM menus),
+spans AS (SELECT branch_id, min(menu_date) AS lo, max(menu_date) AS hi FROM days GROUP BY ALL),
+cand AS (
+  SELECT branch_id, CAST(unnest(generate_series(lo + 1, hi - 1, INTERVAL 1 DAY)) AS DATE) AS menu_date
+  FROM spans WHERE hi - lo > 1
+)
+SELECT c.branch_id, c.menu_date,
+       CAST(c.menu_date - (SELECT max(d.menu_date) FROM days d
+                           WHERE d.branch_id = c.branch_id AND d.menu_date < c.menu_date) AS INTEGER) AS days_since_last
+FROM cand c ANTI JOIN days USING (branch_id, menu_date)
+WHERE isodow(c.menu_date) BETWEEN 1 AND 5
+"""

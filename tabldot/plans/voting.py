@@ -368,3 +368,29 @@ SELECT branch_id, message_ts, count(*) AS n_rows,
          WHERE o2.branch_id = o.branch_id AND o2.message_ts = o.message_ts)) AS n_users
 FROM orphans o GROUP BY ALL
 """
+
+LATEST_POLLS_SQL = """
+WITH cand AS (
+  SELECT DISTINCT branch_id, created_at, menu_date, message_ts, menus FROM votes WHERE updated_at IS NULL
+), top AS (SELECT branch_id, max(created_at) AS newest FROM cand GROUP BY ALL),
+ranked AS (
+  SELECT c.*, count(*) OVER (PARTITION BY c.branch_id) AS n_top,
+         row_number() OVER (PARTITION BY c.branch_id ORDER BY menus DESC, menu_date DESC, message_ts DESC) AS rn
+  FROM cand c JOIN top t ON c.branch_id = t.branch_id AND c.created_at = t.newest
+)
+SELECT branch_id, created_at, menu_date, message_ts, menus, n_top = 1 AS is_unique FROM ranked WHERE rn = 1
+"""
+
+UNCLOSABLE_POLLS_SQL = f"""
+WITH pending AS ({PENDING_POLLS_SQL})
+SELECT branch_id, created_at, menu_date,
+       CAST((SELECT max(menu_date) FROM votes) - menu_date AS INTEGER) AS age_days
+FROM pending WHERE NOT has_message
+"""
+
+RECORD_MESSAGE_IDS_SQL = """
+SELECT v.branch_id, v.created_at, v.menu_date, coalesce(v.message_ts, p.ts) AS message_ts, v.menus,
+       v.responses, v.tally, v.summary, v.updated_at
+FROM votes v LEFT JOIN (SELECT branch_id, created_at, max(message_ts) AS ts FROM posted GROUP BY ALL) p
+  USING (branch_id, created_at)
+"""
