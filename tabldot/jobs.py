@@ -142,6 +142,10 @@ def approx_hot_dishes(spark, root, share: float = 0.01):
     return rep.approx_hot_dishes(_read(spark, root, "menus"), share)
 
 
+def option_price_changes(spark, root):
+    return rep.option_price_changes(_read(spark, root, "menus"))
+
+
 def dish_variants(spark, root):
     return rep.dish_variants(_read(spark, root, "menus"))
 

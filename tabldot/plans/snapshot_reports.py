@@ -381,3 +381,37 @@ SELECT c.branch_id, c.menu_date,
 FROM cand c ANTI JOIN days USING (branch_id, menu_date)
 WHERE isodow(c.menu_date) BETWEEN 1 AND 5
 """
+
+
+OPTION = ["branch_id", "menu_slug", "group_name", "option_name"]
+
+
+def option_price_changes(menus: DataFrame) -> DataFrame:
+    """Days on which an option's surcharge differs from its previous offered day, per branch,
+    menu, group and exact dish name (day surcharge: the greatest of its available rows)."""
+    per_day = (
+        menus.where(F.col("is_available") & F.col("option_name").isNotNull() & F.col("option_extra_price").isNotNull())
+        .groupBy(*OPTION, "menu_date")
+        .agg(F.max("option_extra_price").alias("extra_price"))
+    )
+    w = Window.partitionBy(*OPTION).orderBy("menu_date")
+    lagged = per_day.select(
+        *OPTION, "menu_date", "extra_price",
+        F.lag("menu_date").over(w).alias("prev_date"), F.lag("extra_price").over(w).alias("prev_extra_price"))
+    return lagged.where(F.col("prev_date").isNotNull() & (F.col("extra_price") != F.col("prev_extra_price"))).select(
+        *OPTION, "menu_date", "prev_date", "prev_extra_price", "extra_price",
+        (F.col("extra_price") - F.col("prev_extra_price")).alias("change"))
+
+
+OPTION_PRICE_CHANGES_SQL = """
+WITH days AS (
+  SELECT branch_id, menu_slug, group_name, option_name, menu_date, max(option_extra_price) AS extra_price
+  FROM menus WHERE is_available AND option_name IS NOT NULL AND option_extra_price IS NOT NULL GROUP BY ALL
+), ordered AS (
+  SELECT *, lag(menu_date) OVER w AS prev_date, lag(extra_price) OVER w AS prev_extra_price
+  FROM days WINDOW w AS (PARTITION BY branch_id, menu_slug, group_name, option_name ORDER BY menu_date)
+)
+SELECT branch_id, menu_slug, group_name, option_name, menu_date, prev_date, prev_extra_price, extra_price,
+       extra_price - prev_extra_price AS change
+FROM ordered WHERE prev_date IS NOT NULL AND extra_price <> prev_extra_price
+"""

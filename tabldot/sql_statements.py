@@ -8,7 +8,7 @@ from tabldot.plans.compose import DAILY_MOTTOS_SQL
 from tabldot.plans.poll_history import DUPLICATE_POLLS_SQL, STALE_OPEN_POLLS_SQL, VOTER_PARTICIPATION_SQL
 from tabldot.plans.snapshot_reports import (
     AVAILABILITY_RATES_SQL, BASE_PRICE_CHANGES_SQL, COUNT_OPTIONS_SQL, DISH_CATALOG_SQL, MENU_CHECKS_SQL,
-    MENU_ID_CHANGES_SQL, MISSING_SNAPSHOT_DAYS_SQL, ORDERABLE_OPTIONS_SQL, SNAPSHOT_DAY_STATS_SQL,
+    MENU_ID_CHANGES_SQL, MISSING_SNAPSHOT_DAYS_SQL, OPTION_PRICE_CHANGES_SQL, ORDERABLE_OPTIONS_SQL, SNAPSHOT_DAY_STATS_SQL,
     TOP_DISHES_PER_BRANCH_SQL,
 )
 from tabldot.plans.voting import (
@@ -38,4 +38,5 @@ STATEMENTS = {
     "latest_polls": LATEST_POLLS_SQL,
     "unclosable_polls": UNCLOSABLE_POLLS_SQL,
     "record_message_ids": RECORD_MESSAGE_IDS_SQL,
+    "option_price_changes": OPTION_PRICE_CHANGES_SQL,
 }
