@@ -448,14 +448,18 @@ def write_quarantine(wh: Warehouse, rejected: DataFrame, considered: DataFrame)
         rows.write.mode("overwrite").partitionBy("menu_date").parquet(path)
 
 
-def build_snapshot(wh: Warehouse, captures: DataFrame, branches: DataFrame) -> DataFrame:
-    """Quarantine rejected days, check the snapshot, stage it; returns the staged rows."""
+def build_snapshot(wh: Warehouse, captures: DataFrame, branches: DataFrame,
+                   with_accepted: bool = False):
+    """Quarantine rejected days, check the snapshot, stage it; returns the staged rows
+    (and, with ``with_accepted``, the accepted branch days as well)."""
     run = cap.CaptureRun(captures, branches, wh.staging("parsed"))
     write_quarantine(wh, run.quarantine(), captures.select("branch_id", "menu_date").distinct())
     staged = wh.staging("snapshot")
     run.snapshot().write.mode("overwrite").parquet(staged)
     snapshot = tables.read_path(wh.spark, staged, "menus")
     require_passed(cap.snapshot_checks(snapshot), "snapshot")
+    if with_accepted:
+        return snapshot, run.accepted_days().select("branch_id", "menu_date")
     return snapshot
 
 

@@ -187,7 +187,7 @@ class CaptureRun:
 
     # -- day checks --------------------------------------------------------------------
     def day_checks(self) -> DataFrame:
-        return self._keep("day_checks", self._day_checks)
+        return self._memo.setdefault("day_checks", self._day_checks())
 
     def _day_checks(self) -> DataFrame:
         pages = self.parsed()
@@ -242,7 +242,7 @@ class CaptureRun:
             *DAY, reason.alias("reason"), detail.alias("reason_detail"), F.col("n_pages").cast("bigint"))
 
     def accepted_days(self) -> DataFrame:
-        return self._keep("accepted_days", self._accepted_days)
+        return self._memo.setdefault("accepted_days", self._accepted_days())
 
     def _accepted_days(self) -> DataFrame:
         return self.day_checks().select(*DAY, "landing_scraped_at", "base_url").join(

@@ -20,7 +20,8 @@ def _instant(value):
 
 def daily_lunch_run(wh, created_at=None, seed=0) -> DataFrame:
     """Refresh the snapshot from the captures, rebuild calories (checked), compose and
-    announce one poll per accepted branch day; returns the composed meals.
+    announce one poll per accepted branch day (from the refreshed table, so an accepted day
+    whose pages yield no rows keeps its stored rows); returns the composed meals.
 
     Each step stages its output before the next reads it, so a re-run after a stop redoes
     the same work: the snapshot replaces the same branch days and a poll whose
@@ -32,7 +33,7 @@ def daily_lunch_run(wh, created_at=None, seed=0) -> DataFrame:
     created_at = _instant(created_at)
     captures = tables.read_table(spark, wh.root, "page_captures")
     branches = tables.read_table(spark, wh.root, "branches")
-    snapshot = build_snapshot(wh, captures, branches)
+    snapshot, accepted = build_snapshot(wh, captures, branches, with_accepted=True)
     stored = wh.stored("menus")
     tables.rewrite_dates(cap.refreshed_dates(stored, snapshot), wh.table("menus"), wh.staging("menus"))
     menus = tables.read_path(spark, wh.table("menus"), "menus")
@@ -45,8 +46,7 @@ def daily_lunch_run(wh, created_at=None, seed=0) -> DataFrame:
         tables.replace_table(lookup, wh.table("calories"))
     calories = spark.read.parquet(wh.table("calories")) if _has(wh, "calories") else lookup
 
-    days = snapshot.select("branch_id", "menu_date").distinct()
-    meals = comp.poll_meals(menus, created_at, days, seed, calories)
+    meals = comp.poll_meals(menus, created_at, accepted, seed, calories)
     staged = wh.staging("meals")
     meals.write.mode("overwrite").parquet(staged)
     meals = spark.read.parquet(staged)

@@ -110,10 +110,13 @@ class Collection:
         self._stage = stage
         self._memo: dict = {}
 
+    # Intermediates read by several later steps; only these are staged.
+    STAGED = ("polls", "per_user")
+
     def _keep(self, name, build) -> DataFrame:
         if name not in self._memo:
             df = build()
-            self._memo[name] = self._stage(df, name) if self._stage else df
+            self._memo[name] = self._stage(df, name) if self._stage and name in self.STAGED else df
         return self._memo[name]
 
     def polls(self) -> DataFrame:

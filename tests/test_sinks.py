@@ -48,3 +48,23 @@ def test_refresh_keeps_uncaptured_days(spark, data_dir, scratch):
     first = sorted(map(tuple, merged.collect()), key=str)
     again = jobs.refresh_menu_days(spark, root, warehouse=scratch)
     assert sorted(map(tuple, again.collect()), key=str) == first
+
+
+def test_daily_run_is_safe_to_repeat(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
+    stamp = dt.datetime(2026, 7, 20, 8, 10)
+    first = sorted(map(tuple, jobs.daily_lunch_run(spark, root, created_at=stamp, seed=5, warehouse=scratch).collect()),
+                   key=str)
+    votes_after_first = tables.read_path(spark, f"{scratch}/votes", "votes").count()
+    menus_after_first = tables.read_path(spark, f"{scratch}/menus", "menus").count()
+    again = sorted(map(tuple, jobs.daily_lunch_run(spark, root, created_at=stamp, seed=5, warehouse=scratch).collect()),
+                   key=str)
+    assert again == first
+    assert tables.read_path(spark, f"{scratch}/votes", "votes").count() == votes_after_first
+    assert tables.read_path(spark, f"{scratch}/menus", "menus").count() == menus_after_first
+    polls = {(r[0], r[2]) for r in first}
+    quarantined = {(r.branch_id, r.menu_date) for r in
+                   tables.read_path(spark, f"{scratch}/capture_quarantine", "capture_quarantine").collect()}
+    assert polls and not (polls & quarantined)
+    new_polls = tables.read_path(spark, f"{scratch}/votes", "votes").where(F.col("created_at") == stamp)
+    assert new_polls.count() == len(polls) and new_polls.where("updated_at IS NOT NULL").count() == 0
