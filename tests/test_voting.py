@@ -104,3 +104,41 @@ def test_poll_without_message_stays_open(spark):
     out = vote.close_polls(votes, posted, react, users, dt.datetime(2026, 6, 1, 11, 30)).collect()
     assert out[0].updated_at is None
     assert vote.pending_polls(votes, posted).first().has_message is False
+
+
+def test_closed_polls_pass_consistency_checks(spark, data_dir):
+    """Every poll the collector closes satisfies the stored-poll consistency laws."""
+    from pyspark.sql import functions as F
+
+    from tabldot.plans.poll_history import closed_poll_consistency
+    from tabldot.sources import tables
+
+    root = f"{data_dir}/sf0.01"
+    stamp = dt.datetime(2026, 7, 1, 11, 30)
+
+    def read(name):
+        return tables.read_table(spark, root, name)
+
+    closed = vote.close_polls(read("votes"), read("posted"), read("reactions"), read("users"), stamp)
+    report = closed_poll_consistency(closed.where(F.col("updated_at") == stamp))
+    assert report.count() > 0
+    bad = report.where(~(F.col("tally_matches") & (F.col("n_defaults") == 1) & F.col("indices_gapless")
+                         & F.col("total_in_summary")))
+    assert bad.count() == 0
+
+
+def test_collection_ignores_partitioning(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tabldot.sources import tables
+
+    root = f"{data_dir}/sf0.01"
+    stamp = dt.datetime(2026, 7, 1, 11, 30)
+
+    def read(name):
+        return tables.read_table(spark, root, name)
+
+    a = vote.close_polls(read("votes"), read("posted"), read("reactions"), read("users"), stamp)
+    shuffled = read("reactions").repartition(7).sortWithinPartitions(F.rand(3))
+    b = vote.close_polls(read("votes").repartition(5), read("posted"), shuffled, read("users"), stamp)
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
