@@ -343,8 +343,7 @@ def result_messages(spark, root):
 
 def rewrite_votes(wh: Warehouse, new_votes: DataFrame, changed: DataFrame) -> DataFrame:
     """Rewrite the votes partitions of the dates in ``changed`` with ``new_votes``' rows."""
-    dates = changed.select("menu_date").distinct()
-    rows = new_votes.join(dates, "menu_date", "left_semi").select(*VOTE_COLUMNS)
+    rows = tables.on_dates(new_votes, tables.date_list(changed)).select(*VOTE_COLUMNS)
     tables.rewrite_dates(rows, wh.table("votes"), wh.staging("votes"))
     return tables.read_path(wh.spark, wh.table("votes"), "votes")
 
@@ -440,8 +439,8 @@ def write_quarantine(wh: Warehouse, rejected: DataFrame, considered: DataFrame)
     rows = wh.spark.read.parquet(staged).select(*QUARANTINE_COLUMNS)
     if exists(wh.spark, f"{path}/_SUCCESS"):
         old = tables.read_path(wh.spark, path, "capture_quarantine")
-        dates = considered.select("menu_date").distinct()
-        carried = old.join(dates, "menu_date", "left_semi").join(considered, ["branch_id", "menu_date"], "left_anti")
+        carried = tables.on_dates(old, tables.date_list(considered)).join(
+            considered, ["branch_id", "menu_date"], "left_anti")
         rows = carried.unionByName(rows)
         tables.rewrite_dates(rows, path, wh.staging("quarantine-merge"))
     else:

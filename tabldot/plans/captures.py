@@ -369,7 +369,8 @@ def refresh(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
 def refreshed_dates(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The complete new contents of every menu_date the snapshot touches (for a partition
     rewrite): snapshot rows plus the stored rows of other branches on those dates."""
+    from tabldot.sources.tables import date_list, on_dates
+
     produced = snapshot.select(*DAY).distinct()
-    dates = produced.select("menu_date").distinct()
-    others = stored.join(dates, "menu_date", "left_semi").join(produced, DAY, "left_anti")
+    others = on_dates(stored, date_list(produced)).join(produced, DAY, "left_anti")
     return others.select(*MENU_COLUMNS).unionByName(snapshot.select(*MENU_COLUMNS))

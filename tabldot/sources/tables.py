@@ -84,6 +84,20 @@ def dates_of(df: DataFrame) -> DataFrame:
     return df.select(PARTITION_COLUMN).distinct()
 
 
+def date_list(df: DataFrame) -> list:
+    """The distinct ``menu_date`` values of ``df`` on the Spark driver.
+
+    Their number is bounded by the calendar (one per day touched), not by the data, so a
+    filter ``menu_date IN (...)`` built from them prunes partitions at the scan -- which a
+    join against an unfiltered frame of dates does not.
+    """
+    return sorted(r[0] for r in df.select(PARTITION_COLUMN).distinct().collect())
+
+
+def on_dates(df: DataFrame, dates: list) -> DataFrame:
+    return df.where(F.col(PARTITION_COLUMN).isin(dates)) if dates else df.limit(0)
+
+
 def carry_over(stored: DataFrame, replaced_keys: DataFrame, touched_dates: DataFrame) -> DataFrame:
     """Stored rows on touched dates whose key is not being replaced.
 
@@ -91,8 +105,8 @@ def carry_over(stored: DataFrame, replaced_keys: DataFrame, touched_dates: DataF
     are rewritten; everything else on the same dates must survive the partition rewrite.
     """
     keys = replaced_keys.columns
-    on_dates = stored.join(touched_dates, PARTITION_COLUMN, "left_semi")
-    return on_dates.join(replaced_keys.distinct(), keys, "left_anti")
+    touched = on_dates(stored, date_list(touched_dates))
+    return touched.join(replaced_keys.distinct(), keys, "left_anti")
 
 
 def null_safe_equal(left: DataFrame, right: DataFrame, columns: list[str]):

@@ -41,13 +41,13 @@ def run_close_stream(wh, updated_at=None, files_per_trigger: int = 1, source_roo
         messages = batch.select("branch_id", "message_ts").distinct()
         touched = polls.join(messages, ["branch_id", "message_ts"], "left_semi")
         keys = touched.select(*POLL)
+        dates = tables.date_list(touched)
         reactions = read_log(spark, log_path, "reactions").join(messages, ["branch_id", "message_ts"], "left_semi")
-        base_rows = base.join(keys, POLL, "left_semi")
+        base_rows = tables.on_dates(base, dates).join(keys, POLL, "left_semi")
         results = vote.Collection(base_rows, posted, reactions, users).results(updated_at)
         recollected = vote.apply_results(base_rows, results)
-        dates = touched.select("menu_date").distinct()
-        current = tables.read_path(spark, wh.table("votes"), "votes")
-        others = current.join(dates, "menu_date", "left_semi").join(keys, POLL, "left_anti")
+        current = tables.on_dates(tables.read_path(spark, wh.table("votes"), "votes"), dates)
+        others = current.join(keys, POLL, "left_anti")
         rows = others.select(*VOTE_COLUMNS).unionByName(recollected.select(*VOTE_COLUMNS))
         tables.rewrite_dates(rows, wh.table("votes"), wh.staging("votes"))
 

@@ -30,8 +30,7 @@ def refresh_days(wh, captures: DataFrame, branches: DataFrame, base: DataFrame,
     produced = snapshot.select(*DAY).distinct()
     fallback = base.join(days, DAY, "left_semi").join(produced, DAY, "left_anti")
     new_days = snapshot.select(*MENU_COLUMNS).unionByName(fallback.select(*MENU_COLUMNS))
-    dates = days.select("menu_date").distinct()
-    others = current.join(dates, "menu_date", "left_semi").join(days, DAY, "left_anti")
+    others = current.join(days, DAY, "left_anti")
     tables.rewrite_dates(others.select(*MENU_COLUMNS).unionByName(new_days), wh.table("menus"),
                          wh.staging("menus"))
 
@@ -49,10 +48,10 @@ def run_snapshot_stream(wh, files_per_trigger: int = 1, source_root: str | None
         log_batch(batch, log_path, batch_id, partition="menu_date")
         days = batch.select(*DAY).distinct()
         logged = read_log(spark, log_path, "page_captures")
-        dates = [r[0] for r in days.select("menu_date").distinct().collect()]
-        day_captures = logged.where(F.col("menu_date").isin(dates)).join(days, DAY, "left_semi")
-        base = tables.read_path(spark, base_path, "menus").where(F.col("menu_date").isin(dates))
-        current = tables.read_path(spark, wh.table("menus"), "menus").where(F.col("menu_date").isin(dates))
+        dates = tables.date_list(days)
+        day_captures = tables.on_dates(logged, dates).join(days, DAY, "left_semi")
+        base = tables.on_dates(tables.read_path(spark, base_path, "menus"), dates)
+        current = tables.on_dates(tables.read_path(spark, wh.table("menus"), "menus"), dates)
         refresh_days(wh, day_captures, branches, base, current, days)
 
     query = (
