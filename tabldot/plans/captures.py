@@ -2,9 +2,10 @@
 
 Plan shape, per run over all branches and days:
 
-  page_captures --(one shuffle by page, the only one that carries html)--> latest page
-  latest page --(narrow: branch-token test, then HTML parse in mapInPandas)--> parsed pages
-  parsed pages (compact, no html; staged once) --> day checks, cards, groups, options
+  page_captures --(narrow: broadcast branch facts, token test, SHA-256 of html, HTML parse
+  in mapInPandas)--> every capture parsed, staged once (compact, no html)
+  --(max-aggregate by page; html reread only for pages whose winning key is tied)-->
+  latest parsed pages (staged once) --> day checks, cards, groups, options
   --> availability --> snapshot rows (one explode produces option rows and marker rows)
 
 A branch day (DAY) is rejected -- quarantined, no snapshot rows, stored rows untouched --
@@ -30,8 +31,20 @@ CAPTURE_COLUMNS = ["branch_id", "menu_date", "menu_slug", "final_url", "status",
 
 PASS_THROUGH = (
     "branch_id bigint, menu_date date, menu_slug string, final_url string, status int, "
-    "scraped_at timestamp, is_landing boolean, known boolean, token_ok boolean, ok boolean, base_url string"
+    "scraped_at timestamp, is_landing boolean, known boolean, token_ok boolean, ok boolean, base_url string, "
+    "html_sha string"
 )
+# Pages are grouped by (branch, day, landing flag, slug); the flag keeps the landing page
+# (slug NULL) apart from any product slug, so NULL never has to match in a join.
+PAGE_KEY = ["branch_id", "menu_date", "is_landing", "_slug"]
+WIN_KEY = ["scraped_at", "status", "final_url"]
+# Dimensions up to this many rows are broadcast; larger ones are joined by shuffle.
+BROADCAST_ROWS = 1_000_000
+
+
+def dimension(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Broadcast a small side only after counting it; beyond ``max_rows`` it is shuffled."""
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def latest_pages(captures: DataFrame) -> DataFrame:
@@ -62,16 +75,70 @@ def latest_captures(captures: DataFrame, branches: DataFrame) -> DataFrame:
 
 def parse(pages: DataFrame) -> DataFrame:
     """Parse the html of every page; the result carries no html."""
+    if "html_sha" not in pages.columns:
+        pages = pages.withColumn("html_sha", F.sha2("html", 256))
     cols = [c.split()[0] for c in PASS_THROUGH.split(", ")]
     return pages.select(*cols, "html").mapInPandas(parse_pages, parsed_schema(PASS_THROUGH))
 
 
+def capture_facts(captures: DataFrame, branches: DataFrame) -> DataFrame:
+    """Every capture row with its branch's facts, joined map-side (branches is a dimension
+    broadcast after a size check), and a SHA-256 digest of its html."""
+    info = dimension(branches.select("branch_id", "branch_token", "base_url", F.lit(True).alias("known")))
+    joined = captures.join(info, "branch_id", "left")
+    is_landing = F.col("menu_slug").isNull()
+    known = F.coalesce(F.col("known"), F.lit(False))
+    token_ok = F.coalesce(F.col("html").contains(F.col("branch_token")), F.lit(False))
+    ok = (F.col("status") < 400) & known & (~is_landing | token_ok)
+    return joined.select(
+        *CAPTURE_COLUMNS, is_landing.alias("is_landing"), known.alias("known"),
+        token_ok.alias("token_ok"), F.coalesce(ok, F.lit(False)).alias("ok"), "base_url",
+        F.sha2("html", 256).alias("html_sha"),
+    )
+
+
+def parse_captures(captures: DataFrame, branches: DataFrame) -> DataFrame:
+    """Every capture row checked and parsed where it is read; the result carries no html."""
+    return parse(capture_facts(captures, branches)).withColumn("_slug", F.coalesce("menu_slug", F.lit("")))
+
+
+def latest_parsed(captures: DataFrame, branches: DataFrame, keep=None) -> DataFrame:
+    """The parse of the capture that counts for every page, without shuffling html.
+
+    Every capture is parsed where it is read and kept once (``keep`` materialises it; by
+    default a checkpoint), so the Python parse runs a single time. The winner per page is
+    the greatest (scraped_at, status, final_url), one max-aggregate over the compact parse
+    output; among different pages sharing that key the greater html wins. Such ties are
+    found by a small aggregate over digests and settled on the full html of only those
+    candidates, selected map-side by a size-checked broadcast of the tied keys.
+    """
+    keep = keep or (lambda df: df.checkpoint())
+    parsed = keep(parse_captures(captures, branches))
+    fields = [c for c in parsed.columns if c not in PAGE_KEY]
+    rest = [c for c in fields if c not in WIN_KEY + ["html_sha"]]
+    best = parsed.groupBy(*PAGE_KEY).agg(
+        F.max(F.struct(*WIN_KEY, "html_sha", *rest)).alias("w"))
+    winners = best.select(*PAGE_KEY, "w.*")
+    digests = parsed.groupBy(*PAGE_KEY, *WIN_KEY).agg(F.countDistinct("html_sha").alias("_n"))
+    tied = winners.select(*PAGE_KEY, *WIN_KEY).join(digests.where(F.col("_n") > 1), PAGE_KEY + WIN_KEY)
+    if not tied.take(1):
+        return winners.select(*parsed.columns).drop("_slug")
+    tied_keys = dimension(tied.select(*PAGE_KEY, *WIN_KEY))
+    candidates = capture_facts(captures, branches).withColumn(
+        "_slug", F.coalesce("menu_slug", F.lit(""))).join(tied_keys, PAGE_KEY + WIN_KEY, "left_semi")
+    settled = candidates.groupBy(*PAGE_KEY).agg(F.max(F.struct("html", "html_sha"))["html_sha"].alias("html_sha"))
+    chosen = parsed.join(settled, PAGE_KEY + ["html_sha"], "left_semi").dropDuplicates(PAGE_KEY)
+    kept = winners.join(tied_keys.select(*PAGE_KEY), PAGE_KEY, "left_anti")
+    return kept.select(*parsed.columns).unionByName(chosen.select(*parsed.columns)).drop("_slug")
+
+
 def parse_all(captures: DataFrame) -> DataFrame:
     """Parse every capture row (duplicates included), for format audits."""
     rows = captures.select(
         *CAPTURE_COLUMNS[:5], "scraped_at", F.col("menu_slug").isNull().alias("is_landing"),
         F.lit(None).cast("boolean").alias("known"), F.lit(None).cast("boolean").alias("token_ok"),
-        F.lit(None).cast("boolean").alias("ok"), F.lit(None).cast("string").alias("base_url"), "html",
+        F.lit(None).cast("boolean").alias("ok"), F.lit(None).cast("string").alias("base_url"),
+        F.lit(None).cast("string").alias("html_sha"), "html",
     )
     return rows.mapInPandas(parse_pages, parsed_schema(PASS_THROUGH))
 
@@ -177,7 +244,7 @@ class CaptureRun:
 
     def parsed(self) -> DataFrame:
         if self._parsed is None:
-            parsed = parse(self.latest())
+            parsed = latest_parsed(self.captures, self.branches, keep=lambda df: self._keep("all", lambda: df))
             if self.stage:
                 parsed.write.mode("overwrite").parquet(self.stage)
                 self._parsed = parsed.sparkSession.read.parquet(self.stage)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabldot.functions.parsing import parse_choose, parse_price, parse_surcharge, slug_of
 from tabldot.operators.html_pages import extract_cards, extract_groups, parse_document
 from tabldot.plans import captures as cap
-from tabldot.sources import schemas
+from tabldot.sources import schemas, tables
 
 LANDING = """<header>Branch 0</header>
 <div class="col food-item">
@@ -144,3 +144,27 @@ def test_missing_product_page_is_quarantined(spark):
     captures = _captures(spark, [(None, "https://s.example/", 200, LANDING)])
     (row,) = cap.CaptureRun(captures, _branches(spark)).quarantine().collect()
     assert (row.reason, row.reason_detail, row.n_pages) == ("missing_product_page", "online-ozel-menu", 1)
+
+
+def test_tied_captures_keep_the_greater_html(spark):
+    """Three different product pages share scraped_at, status and final_url; the page with
+    the greatest html wins, whatever order their digests take."""
+    names = ["Ayran Köfte", "İzmir Köfte", "Zeytin Köfte"]
+    url = "https://s.example/product/online-ozel-menu"
+    pages = [(None, "https://s.example/", 200, LANDING)]
+    pages += [("online-ozel-menu", url, 200, PRODUCT.replace("İzmir Köfte", n)) for n in names]
+    run = cap.CaptureRun(_captures(spark, pages), _branches(spark))
+    greatest = max(names, key=lambda n: PRODUCT.replace("İzmir Köfte", n))
+    (row,) = run.snapshot().select("option_name").collect()
+    assert row.option_name == greatest == "İzmir Köfte"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_latest_parse_matches_parsing_the_latest_pages(spark, data_dir, scale):
+    """Parsing every capture then choosing per page equals choosing then parsing."""
+    root = f"{data_dir}/{scale}"
+    captures = tables.read_table(spark, root, "page_captures")
+    branches = tables.read_table(spark, root, "branches")
+    direct = cap.parse(cap.validated(cap.latest_pages(captures), branches))
+    chosen = cap.latest_parsed(captures, branches).select(*direct.columns)
+    assert direct.exceptAll(chosen).count() == 0 and chosen.exceptAll(direct).count() == 0
