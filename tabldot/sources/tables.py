@@ -40,9 +40,19 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def by_date(df: DataFrame) -> DataFrame:
+    """Group rows by ``menu_date`` before a partitioned write, so each date gets few files.
+
+    A rebalance rather than a plain repartition: adaptive execution splits a date that
+    holds a large share of the rows over several tasks and merges small dates, so one
+    busy day never lands in a single writer.
+    """
+    return df.hint("rebalance", PARTITION_COLUMN)
+
+
 def write_partitioned(df: DataFrame, path: str) -> None:
     """Write a new table partitioned by ``menu_date`` (replaces whatever was at ``path``)."""
-    df.repartition(PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+    by_date(df).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def ensure_table(spark: SparkSession, path: str, name: str) -> None:
@@ -71,7 +81,7 @@ def rewrite_dates(new_rows: DataFrame, path: str, staging: str) -> None:
     new_rows.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staging)
     staged = spark.read.schema(new_rows.schema).parquet(staging).select(*columns)
     (
-        staged.repartition(PARTITION_COLUMN)
+        by_date(staged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
