@@ -38,8 +38,9 @@ PASS_THROUGH = (
 # (slug NULL) apart from any product slug, so NULL never has to match in a join.
 PAGE_KEY = ["branch_id", "menu_date", "is_landing", "_slug"]
 WIN_KEY = ["scraped_at", "status", "final_url"]
-# Dimensions up to this many rows are broadcast; larger ones are joined by shuffle.
-BROADCAST_ROWS = 1_000_000
+# Dimensions up to this many rows are broadcast; larger ones are joined by shuffle. Their
+# rows hold a few ids, a URL and a token (about 150 bytes), so this bounds a copy near 30 MB.
+BROADCAST_ROWS = 200_000
 
 
 def dimension(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
