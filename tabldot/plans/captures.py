@@ -3,7 +3,7 @@
 Plan shape, per run over all branches and days:
 
   page_captures --(narrow: broadcast branch facts, token test, SHA-256 of html, HTML parse
-  in mapInPandas)--> every capture parsed, staged once (compact, no html)
+  in mapInPandas)--> every capture parsed (compact, no html)
   --(max-aggregate by page; html reread only for pages whose winning key is tied)-->
   latest parsed pages (staged once) --> day checks, cards, groups, options
   --> availability --> snapshot rows (one explode produces option rows and marker rows)
@@ -98,39 +98,61 @@ def capture_facts(captures: DataFrame, branches: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the session has cores over all of them.
+
+    Parquet splits follow row groups, so a small table can arrive in one task and leave
+    the HTML parse on one core. An input with so few splits is small and cheap to move; a
+    large one (many splits) is left where it lies, and no shuffle carries its html.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def parse_captures(captures: DataFrame, branches: DataFrame) -> DataFrame:
     """Every capture row checked and parsed where it is read; the result carries no html."""
-    return parse(capture_facts(captures, branches)).withColumn("_slug", F.coalesce("menu_slug", F.lit("")))
+    return parse(capture_facts(spread(captures), branches)).withColumn("_slug", F.coalesce("menu_slug", F.lit("")))
+
+
+# Hexadecimal digits and the same digits mapped in reverse: translating a SHA-256 hex digest
+# with them reverses its order, so one max-aggregate finds both the greatest and the least
+# digest at the winning key.
+HEX_DIGITS = "0123456789abcdef"
+HEX_REVERSED = "fedcba9876543210"
 
 
 def latest_parsed(captures: DataFrame, branches: DataFrame, keep=None) -> DataFrame:
     """The parse of the capture that counts for every page, without shuffling html.
 
-    Every capture is parsed where it is read and kept once (``keep`` materialises it; by
-    default a checkpoint), so the Python parse runs a single time. The winner per page is
-    the greatest (scraped_at, status, final_url), one max-aggregate over the compact parse
-    output; among different pages sharing that key the greater html wins. Such ties are
-    found by a small aggregate over digests and settled on the full html of only those
-    candidates, selected map-side by a size-checked broadcast of the tied keys.
+    Every capture is parsed where it is read. The winner per page is the greatest
+    (scraped_at, status, final_url), one max-aggregate over the compact parse output that
+    also tells whether different htmls share that key (their greatest and least digests
+    differ). The result is kept once (``keep(df, name)`` materialises it; by default a
+    checkpoint), so the Python parse runs a single time. Only tied pages -- among which the
+    greater html wins -- reread their captures, selected map-side by a size-checked
+    broadcast of the tied keys, and parse the chosen html again.
     """
-    keep = keep or (lambda df: df.checkpoint())
-    parsed = keep(parse_captures(captures, branches))
+    keep = keep or (lambda df, name: df.checkpoint())
+    parsed = parse_captures(captures, branches)
     fields = [c for c in parsed.columns if c not in PAGE_KEY]
     rest = [c for c in fields if c not in WIN_KEY + ["html_sha"]]
+    reversed_sha = F.translate("html_sha", HEX_DIGITS, HEX_REVERSED)
     best = parsed.groupBy(*PAGE_KEY).agg(
-        F.max(F.struct(*WIN_KEY, "html_sha", *rest)).alias("w"))
-    winners = best.select(*PAGE_KEY, "w.*")
-    digests = parsed.groupBy(*PAGE_KEY, *WIN_KEY).agg(F.countDistinct("html_sha").alias("_n"))
-    tied = winners.select(*PAGE_KEY, *WIN_KEY).join(digests.where(F.col("_n") > 1), PAGE_KEY + WIN_KEY)
-    if not tied.take(1):
-        return winners.select(*parsed.columns).drop("_slug")
-    tied_keys = dimension(tied.select(*PAGE_KEY, *WIN_KEY))
-    candidates = capture_facts(captures, branches).withColumn(
-        "_slug", F.coalesce("menu_slug", F.lit(""))).join(tied_keys, PAGE_KEY + WIN_KEY, "left_semi")
-    settled = candidates.groupBy(*PAGE_KEY).agg(F.max(F.struct("html", "html_sha"))["html_sha"].alias("html_sha"))
-    chosen = parsed.join(settled, PAGE_KEY + ["html_sha"], "left_semi").dropDuplicates(PAGE_KEY)
-    kept = winners.join(tied_keys.select(*PAGE_KEY), PAGE_KEY, "left_anti")
-    return kept.select(*parsed.columns).unionByName(chosen.select(*parsed.columns)).drop("_slug")
+        F.max(F.struct(*WIN_KEY, "html_sha", *rest)).alias("w"),
+        F.max(F.struct(*WIN_KEY, reversed_sha.alias("r"))).alias("lo"),
+    )
+    tied = F.col("lo.r") != F.translate("w.html_sha", HEX_DIGITS, HEX_REVERSED)
+    winners = keep(best.select(*PAGE_KEY, "w.*", F.coalesce(tied, F.lit(False)).alias("_tied")), "pages")
+    columns = [c for c in parsed.columns if c != "_slug"]
+    if not winners.where("_tied").take(1):
+        return winners.select(*columns)
+    tied_keys = dimension(winners.where("_tied").select(*PAGE_KEY, *WIN_KEY))
+    facts = capture_facts(captures, branches).withColumn("_slug", F.coalesce("menu_slug", F.lit("")))
+    candidates = facts.join(tied_keys, PAGE_KEY + WIN_KEY, "left_semi")
+    others = [c for c in facts.columns if c not in PAGE_KEY + ["html"]]
+    chosen = candidates.groupBy(*PAGE_KEY).agg(F.max(F.struct("html", *others)).alias("c")).select(*PAGE_KEY, "c.*")
+    settled = parse(chosen).select(*columns)
+    return keep(winners.where(~F.col("_tied")).select(*columns).unionByName(settled), "settled")
 
 
 def parse_all(captures: DataFrame) -> DataFrame:
@@ -244,13 +266,9 @@ class CaptureRun:
         return validated(latest_pages(self.captures), self.branches)
 
     def parsed(self) -> DataFrame:
+        """The parse of every page's latest capture, materialised once for all steps."""
         if self._parsed is None:
-            parsed = latest_parsed(self.captures, self.branches, keep=lambda df: self._keep("all", lambda: df))
-            if self.stage:
-                parsed.write.mode("overwrite").parquet(self.stage)
-                self._parsed = parsed.sparkSession.read.parquet(self.stage)
-            else:
-                self._parsed = parsed.checkpoint()
+            self._parsed = latest_parsed(self.captures, self.branches, keep=lambda df, name: self._keep(name, lambda: df))
         return self._parsed
 
     # -- day checks --------------------------------------------------------------------
