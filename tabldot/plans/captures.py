@@ -157,7 +157,7 @@ def latest_parsed(captures: DataFrame, branches: DataFrame, keep=None) -> DataFr
 
 def parse_all(captures: DataFrame) -> DataFrame:
     """Parse every capture row (duplicates included), for format audits."""
-    rows = captures.select(
+    rows = spread(captures).select(
         *CAPTURE_COLUMNS[:5], "scraped_at", F.col("menu_slug").isNull().alias("is_landing"),
         F.lit(None).cast("boolean").alias("known"), F.lit(None).cast("boolean").alias("token_ok"),
         F.lit(None).cast("boolean").alias("ok"), F.lit(None).cast("string").alias("base_url"),
