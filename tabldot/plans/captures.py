@@ -98,15 +98,22 @@ def capture_facts(captures: DataFrame, branches: DataFrame) -> DataFrame:
     )
 
 
+# An input read in at most this many splits (about 8 GB at the default 128 MB split size)
+# counts as small enough to move before the parse.
+SPREAD_MAX_SPLITS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer splits than the session has cores over all of them.
+    """Spread a small input read in fewer splits than the session has cores over all of them.
 
     Parquet splits follow row groups, so a small table can arrive in one task and leave
-    the HTML parse on one core. An input with so few splits is small and cheap to move; a
-    large one (many splits) is left where it lies, and no shuffle carries its html.
+    the HTML parse on one core. Only an input of at most ``SPREAD_MAX_SPLITS`` splits is
+    moved (round-robin, cheap at that size); a large one is parsed where it lies, and no
+    shuffle carries its html.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    splits = df.rdd.getNumPartitions()
+    return df.repartition(cores) if splits < cores and splits <= SPREAD_MAX_SPLITS else df
 
 
 def parse_captures(captures: DataFrame, branches: DataFrame) -> DataFrame:

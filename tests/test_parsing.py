@@ -168,3 +168,12 @@ def test_latest_parse_matches_parsing_the_latest_pages(spark, data_dir, scale):
     direct = cap.parse(cap.validated(cap.latest_pages(captures), branches))
     chosen = cap.latest_parsed(captures, branches).select(*direct.columns)
     assert direct.exceptAll(chosen).count() == 0 and chosen.exceptAll(direct).count() == 0
+
+
+def test_spread_moves_only_small_inputs(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(0, 100, numPartitions=1)
+    assert cap.spread(one).rdd.getNumPartitions() == cores
+    many = spark.range(0, 100, numPartitions=cores)
+    assert cap.spread(many).rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in cap.spread(one).collect()) == list(range(100))
