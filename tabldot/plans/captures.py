@@ -55,21 +55,29 @@ def latest_pages(captures: DataFrame) -> DataFrame:
     return picked.select(*PAGE, "c.final_url", "c.status", "c.html", "c.scraped_at")
 
 
-def validated(pages: DataFrame, branches: DataFrame) -> DataFrame:
-    """Pages with ``is_landing``, ``known`` (branch listed), ``token_ok`` (landing html holds
-    the branch token, case-sensitive) and ``ok``."""
-    info = branches.select("branch_id", "branch_token", "base_url", F.lit(True).alias("known"))
-    joined = pages.join(info, "branch_id", "left")
+def _branch_info(branches: DataFrame) -> DataFrame:
+    return branches.select("branch_id", "branch_token", "base_url", F.lit(True).alias("known"))
+
+
+def _checked(joined: DataFrame, *extra) -> DataFrame:
+    """Capture columns plus ``is_landing``, ``known`` (branch listed), ``token_ok`` (landing
+    html holds the branch token, case-sensitive) and ``ok``, from captures joined to
+    :func:`_branch_info`."""
     is_landing = F.col("menu_slug").isNull()
     known = F.coalesce(F.col("known"), F.lit(False))
     token_ok = F.coalesce(F.col("html").contains(F.col("branch_token")), F.lit(False))
     ok = (F.col("status") < 400) & known & (~is_landing | token_ok)
     return joined.select(
         *CAPTURE_COLUMNS, is_landing.alias("is_landing"), known.alias("known"),
-        token_ok.alias("token_ok"), F.coalesce(ok, F.lit(False)).alias("ok"), "base_url",
+        token_ok.alias("token_ok"), F.coalesce(ok, F.lit(False)).alias("ok"), "base_url", *extra,
     )
 
 
+def validated(pages: DataFrame, branches: DataFrame) -> DataFrame:
+    """Pages with their branch checks (see :func:`_checked`)."""
+    return _checked(pages.join(_branch_info(branches), "branch_id", "left"))
+
+
 def latest_captures(captures: DataFrame, branches: DataFrame) -> DataFrame:
     return validated(latest_pages(captures), branches).select(*CAPTURE_COLUMNS, "is_landing", "ok")
 
@@ -83,19 +91,10 @@ def parse(pages: DataFrame) -> DataFrame:
 
 
 def capture_facts(captures: DataFrame, branches: DataFrame) -> DataFrame:
-    """Every capture row with its branch's facts, joined map-side (branches is a dimension
+    """Every capture row with its branch checks, joined map-side (branches is a dimension
     broadcast after a size check), and a SHA-256 digest of its html."""
-    info = dimension(branches.select("branch_id", "branch_token", "base_url", F.lit(True).alias("known")))
-    joined = captures.join(info, "branch_id", "left")
-    is_landing = F.col("menu_slug").isNull()
-    known = F.coalesce(F.col("known"), F.lit(False))
-    token_ok = F.coalesce(F.col("html").contains(F.col("branch_token")), F.lit(False))
-    ok = (F.col("status") < 400) & known & (~is_landing | token_ok)
-    return joined.select(
-        *CAPTURE_COLUMNS, is_landing.alias("is_landing"), known.alias("known"),
-        token_ok.alias("token_ok"), F.coalesce(ok, F.lit(False)).alias("ok"), "base_url",
-        F.sha2("html", 256).alias("html_sha"),
-    )
+    joined = captures.join(dimension(_branch_info(branches)), "branch_id", "left")
+    return _checked(joined, F.sha2("html", 256).alias("html_sha"))
 
 
 # An input read in at most this many splits (about 8 GB at the default 128 MB split size)
@@ -153,9 +152,11 @@ def latest_parsed(captures: DataFrame, branches: DataFrame, keep=None) -> DataFr
     columns = [c for c in parsed.columns if c != "_slug"]
     if not winners.where("_tied").take(1):
         return winners.select(*columns)
-    tied_keys = dimension(winners.where("_tied").select(*PAGE_KEY, *WIN_KEY))
+    # Null-safe matching: a tied key may hold a NULL final_url (or other NULL part).
+    keys = PAGE_KEY + WIN_KEY
+    tied_keys = dimension(winners.where("_tied").select(*[F.col(k).alias(f"_t_{k}") for k in keys]))
     facts = capture_facts(captures, branches).withColumn("_slug", F.coalesce("menu_slug", F.lit("")))
-    candidates = facts.join(tied_keys, PAGE_KEY + WIN_KEY, "left_semi")
+    candidates = facts.join(tied_keys, [facts[k].eqNullSafe(tied_keys[f"_t_{k}"]) for k in keys], "left_semi")
     others = [c for c in facts.columns if c not in PAGE_KEY + ["html"]]
     chosen = candidates.groupBy(*PAGE_KEY).agg(F.max(F.struct("html", *others)).alias("c")).select(*PAGE_KEY, "c.*")
     settled = parse(chosen).select(*columns)

@@ -159,6 +159,16 @@ def test_tied_captures_keep_the_greater_html(spark):
     assert row.option_name == greatest == "İzmir Köfte"
 
 
+@pytest.mark.parametrize("url", ["https://s.example/product/online-ozel-menu", None])
+def test_tied_pages_settle_on_the_greater_html_with_or_without_url(spark, url):
+    """The tie is settled on full html even when part of the winning key is NULL."""
+    names = ["Zeytin Köfte", "Ayran Köfte"]
+    pages = [("online-ozel-menu", url, 200, PRODUCT.replace("İzmir Köfte", n)) for n in names]
+    pages.append(("online-ozel-menu", url, 200, PRODUCT.replace("İzmir Köfte", "Ayran Köfte")))
+    (row,) = cap.latest_parsed(_captures(spark, pages), _branches(spark)).collect()
+    assert row.final_url == url and row.groups[0].options[0].option_name == "Zeytin Köfte"
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_latest_parse_matches_parsing_the_latest_pages(spark, data_dir, scale):
     """Parsing every capture then choosing per page equals choosing then parsing."""
