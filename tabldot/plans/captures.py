@@ -74,8 +74,9 @@ def _checked(joined: DataFrame, *extra) -> DataFrame:
 
 
 def validated(pages: DataFrame, branches: DataFrame) -> DataFrame:
-    """Pages with their branch checks (see :func:`_checked`)."""
-    return _checked(pages.join(_branch_info(branches), "branch_id", "left"))
+    """Pages with their branch checks (see :func:`_checked`); branches is broadcast after a
+    size check, so pages that carry html are not shuffled again for the join."""
+    return _checked(pages.join(dimension(_branch_info(branches)), "branch_id", "left"))
 
 
 def latest_captures(captures: DataFrame, branches: DataFrame) -> DataFrame:
