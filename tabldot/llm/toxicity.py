@@ -190,9 +190,25 @@ def _count(texts: list[np.ndarray], labels: np.ndarray) -> Evidence:
     return Evidence(counts[1], counts[0], float(np.clip(labels.mean(), 0.01, 0.99)))
 
 
-def fit_toxicity(texts: list[bytes], labels: np.ndarray, steps: int = 300, seed: int = 7) -> ToxicityModel:
+def _calibrate(net: Network, logits: np.ndarray, labels: np.ndarray, share: float) -> None:
+    """Scale the network's output so that scores are probabilities where ``share`` of the texts is toxic."""
+    weights = np.where(labels == 1, share / labels.mean(), (1 - share) / (1 - labels.mean()))
+    x, fitted = np.stack([logits, np.ones(len(logits))], 1), np.array([1.0, 0.0])
+    for _ in range(25):
+        p = sigmoid(x @ fitted)
+        slope = x.T @ (weights * (p - labels)) + 0.1 * (fitted - [1, 0])
+        bend = (x * (weights * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2)
+        fitted = fitted - np.clip(np.linalg.solve(bend, slope), -1, 1)
+    net["out"] *= np.float32(fitted[0])
+    net["bias"] = (net["bias"] * fitted[0] + fitted[1]).astype(np.float32)
+
+
+def fit_toxicity(
+    texts: list[bytes], labels: np.ndarray, share: float | None = None, steps: int = 300, seed: int = 7
+) -> ToxicityModel:
     """Train on labelled texts. Each text teaches by its worst window, chosen anew as training goes on.
 
+    ``share`` of the texts to be scored is toxic, by default as many as of ``texts``.
     A text's own label is left out of the evidence of its words, or rare words would tell it.
     """
     words = [split_words(t) for t in texts]
@@ -219,6 +235,8 @@ def fit_toxicity(texts: list[bytes], labels: np.ndarray, steps: int = 300, seed:
             square[name] = 0.99 * square[name] + 0.01 * slope**2
             fair = np.sqrt(square[name] / (1 - 0.99 ** (step + 1))) + 1e-6
             net[name] -= (0.02 * mean[name] / (1 - 0.9 ** (step + 1)) / fair).astype(np.float32)
+    worst_logits = np.maximum.reduceat(score_windows(x, net), firsts)
+    _calibrate(net, worst_logits, labels, float(labels.mean()) if share is None else share)
     return model
 
 
@@ -238,7 +256,9 @@ def learn_toxicity(
     rows = usable.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < share * (1 << 20))
     sample = rows.select("toxic", "text").orderBy(F.xxhash64("text"), "text", "toxic").collect()
     labels = np.array([r["toxic"] for r in sample], np.int64)
-    return fit_toxicity([r["text"].encode() for r in sample], labels) if 0 < labels.sum() < len(labels) else None
+    if not 0 < labels.sum() < len(labels):
+        return None
+    return fit_toxicity([r["text"].encode() for r in sample], labels, sizes[1] / (sizes[0] + sizes[1]))
 
 
 def _score(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
