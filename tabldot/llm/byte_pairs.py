@@ -30,7 +30,7 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Encodings of pieces that a worker keeps before it starts anew.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 600_000
 
 
 class TokenTable:
@@ -189,6 +189,7 @@ class TextEncoder(dict):
         if len(self) + len(self.pieces) > KEPT_PIECES:
             self.clear()
             self.pieces.clear()
+            self.pieces.table.valid.clear()
 
 
 _SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
