@@ -6,11 +6,12 @@ are parsed once per page by :func:`parse_pages`, an iterator of pandas frames su
 compact nested rows (no HTML), so the wide ``html`` column never crosses a shuffle after
 parsing.
 
-The parser is a small tree builder over the standard library's ``html.parser``: void
-elements have no children, an end tag closes the nearest open element of that name
-(closing anything opened inside it), an end tag with no open element is ignored, and a
-block-level start tag closes an open ``<p>``. Text inside ``script``/``style`` is not
-element text.
+Pages are read in one pass without building a tree. A part of interest -- a card, a group, an
+option -- stays open until its element closes, and takes the first element below it that
+fits each of its fields. Void elements have no content, an end tag closes the nearest open
+element of that name (and all opened inside it), an end tag with no open element is
+ignored, and a block-level start tag closes an open ``<p>``. Text inside ``script`` and
+``style`` is not element text.
 """
 
 from __future__ import annotations
@@ -31,174 +32,168 @@ P_CLOSERS = frozenset(
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "order", "classes")
+    """An element that a field refers to: its attributes and the text nodes below it."""
 
-    def __init__(self, tag: str, attrs: dict, order: int):
-        self.tag = tag
+    __slots__ = ("attrs", "depth", "nodes")
+
+    def __init__(self, attrs: dict, depth: int):
         self.attrs = attrs
-        self.children: list = []
-        self.order = order
-        self.classes = frozenset((attrs.get("class") or "").split())
-
-    # -- traversal --------------------------------------------------------------------
-    def iter(self):
-        """Descendant elements in document order (self excluded)."""
-        stack = list(reversed([c for c in self.children if isinstance(c, Element)]))
-        while stack:
-            node = stack.pop()
-            yield node
-            stack.extend(reversed([c for c in node.children if isinstance(c, Element)]))
-
-    def find_all(self, tag: str | None = None, cls: str | None = None, attr: str | None = None):
-        for node in self.iter():
-            if tag is not None and node.tag != tag:
-                continue
-            if cls is not None and cls not in node.classes:
-                continue
-            if attr is not None and attr not in node.attrs:
-                continue
-            yield node
-
-    def find(self, tag: str | None = None, cls: str | None = None, attr: str | None = None):
-        return next(self.find_all(tag, cls, attr), None)
-
-    def strings(self):
-        """Text nodes below this element in document order, script and style excluded."""
-        stack = list(reversed(self.children))
-        while stack:
-            node = stack.pop()
-            if isinstance(node, str):
-                yield node
-            elif node.tag not in RAW_TEXT_TAGS:
-                stack.extend(reversed(node.children))
-
-    def text(self) -> str:
-        """Each text node stripped of white space (no-break space included), concatenated."""
-        return "".join(s.strip() for s in self.strings())
-
-    def spaced_text(self) -> str:
-        """Non-blank text nodes, each stripped, joined by single spaces."""
-        return " ".join(t for t in (s.strip() for s in self.strings()) if t)
-
-
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Element("#document", {}, 0)
-        self.stack = [self.root]
-        self.counter = 0
-        self.elements: list[Element] = []
-
-    def _open(self, tag, attrs, push):
-        if tag in P_CLOSERS and any(e.tag == "p" for e in self.stack[1:]):
-            self._close("p")
-        self.counter += 1
-        attr_map: dict = {}
-        for key, value in attrs:
-            if key not in attr_map:
-                attr_map[key] = "" if value is None else value
-        node = Element(tag, attr_map, self.counter)
-        self.stack[-1].children.append(node)
-        self.elements.append(node)
-        if push and tag not in VOID_TAGS:
-            self.stack.append(node)
+        self.depth = depth
+        self.nodes: list[str] = []
 
-    def handle_starttag(self, tag, attrs):
-        self._open(tag, attrs, True)
+    def text(self, between: str = "") -> str:
+        """The non-blank text nodes, stripped of white space (no-break space included)."""
+        return between.join(filter(None, (node.strip() for node in self.nodes)))
 
-    def handle_startendtag(self, tag, attrs):
-        self._open(tag, attrs, False)
 
-    def _close(self, tag):
-        for depth in range(len(self.stack) - 1, 0, -1):
-            if self.stack[depth].tag == tag:
-                del self.stack[depth:]
-                return
+class Part(Element):
+    """A card, group or option with the first element found below it for each field."""
 
-    def handle_endtag(self, tag):
-        self._close(tag)
+    __slots__ = ("kind", "found", "options")
 
-    def handle_data(self, data):
-        if data:
-            self.stack[-1].children.append(data)
+    def __init__(self, kind: str, attrs: dict, depth: int):
+        super().__init__(attrs, depth)
+        self.kind = kind
+        self.found: dict[str, Element] = {}
+        self.options: list[Part] = []
 
+    def text_of(self, field: str, missing: str | None = None) -> str | None:
+        return self.found[field].text() if field in self.found else missing
 
-def parse_document(html: str) -> tuple[Element, list[Element]]:
-    """Parse ``html`` into a tree; also return every element in document order."""
-    builder = _TreeBuilder()
-    builder.feed(html or "")
-    builder.close()
-    return builder.root, builder.elements
 
+# What begins a part, and which element below it each field takes: (tag, class, attribute),
+# where None fits anything.
+PARTS = {
+    "card": ("div", "food-item", None),
+    "group": ("div", "modifierGrupModifierList", None),
+    "option": (None, "modifier-option", None),
+}
+FIELDS = {
+    "card": {"link": ("a", None, "data-prd-id"), "heading": ("h6", "search-el", None), "paragraph": ("p", None, None)},
+    "group": {"title": (None, "divider-h4", None), "required": (None, "required-div", None)},
+    "option": {"input": ("input", None, None), "description": (None, "custom-control-description", None)},
+}
 
-# --- landing pages -------------------------------------------------------------------------
 
-def extract_cards(root: Element) -> list[dict]:
-    """Every ``div.food-item`` card with the raw fields the snapshot needs."""
-    cards = []
-    for pos, card in enumerate(root.find_all("div", cls="food-item"), start=1):
-        link = card.find("a", attr="data-prd-id")
-        h6 = card.find("h6", cls="search-el")
-        para = card.find("p")
-        cards.append(
-            {
-                "card_pos": pos,
-                "has_link": link is not None,
-                "href": link.attrs.get("href", "") if link is not None else None,
-                "prd_id": link.attrs.get("data-prd-id") if link is not None else None,
-                "title": link.attrs.get("title", "").strip() if link is not None else None,
-                "h6_text": h6.text() if h6 is not None else None,
-                "p_text": para.text() if para is not None else None,
-                "card_text": card.spaced_text(),
-            }
-        )
-    return cards
-
-
-# --- product pages -------------------------------------------------------------------------
-
-def extract_groups(root: Element, elements: list[Element]) -> list[dict]:
-    """Every ``div.modifierGrupModifierList`` with its options, bread included.
-
-    ``group_index`` counts all groups of the page, so dropping bread later leaves gaps.
-    The rule text is the first ``span`` after the group title in document order, wherever
-    it sits in the page.
-    """
-    spans = [e for e in elements if e.tag == "span"]
-    groups = []
-    for index, group in enumerate(root.find_all("div", cls="modifierGrupModifierList"), start=1):
-        title = group.find(cls="divider-h4")
-        rule = None
-        if title is not None:
-            rule = next((s for s in spans if s.order > title.order), None)
-        options = []
-        n_all = 0
-        for opt in group.find_all(cls="modifier-option"):
-            n_all += 1
-            inp = opt.find("input")
-            if inp is None:
-                continue
-            desc = opt.find(cls="custom-control-description")
-            options.append(
-                {
-                    "option_pos": len(options) + 1,
-                    "option_id": inp.attrs.get("value"),
-                    "option_type": inp.attrs.get("type", ""),
-                    "price_raw": inp.attrs.get("data-price"),
-                    "option_name": desc.text() if desc is not None else "",
-                }
-            )
-        groups.append(
+class PageReader(HTMLParser):
+    """Collects the parts of a page while reading it."""
+
+    def __init__(self, html: str | None):
+        super().__init__(convert_charrefs=True)
+        self.parts: dict[str, list[Part]] = {kind: [] for kind in PARTS}
+        self._tags: list[str] = []
+        self._listening: list[Element] = []
+        self._untold: list[Part] = []  # groups whose title has come, but no span since
+        self.feed(html or "")
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self._start(tag, attrs, tag not in VOID_TAGS)
+
+    def handle_startendtag(self, tag, attrs):
+        self._start(tag, attrs, False)
+
+    def _start(self, tag: str, pairs: list, has_content: bool) -> None:
+        if tag in P_CLOSERS:
+            self.handle_endtag("p")
+        attrs = {name: value or "" for name, value in reversed(pairs)}  # of repeated names the first counts
+        classes = (attrs.get("class") or "").split()
+        depth = len(self._tags) + 1
+
+        def fits(wanted: tuple) -> bool:
+            name, cls, attr = wanted
+            return (name is None or name == tag) and (cls is None or cls in classes) and (attr is None or attr in attrs)
+
+        element = Element(attrs, depth)
+        used = tag == "span" and bool(self._untold)
+        if used:
+            for group in self._untold:
+                group.found["rule"] = element
+            self._untold = []
+        for part in [e for e in self._listening if isinstance(e, Part)]:
+            for field, wanted in FIELDS[part.kind].items():
+                if field not in part.found and fits(wanted):
+                    part.found[field] = element
+                    used = True
+                    if field == "title":
+                        self._untold.append(part)
+        opened = [element] if used else []
+        for kind, wanted in PARTS.items():
+            if fits(wanted):
+                part = Part(kind, attrs, depth)
+                if kind == "option":
+                    for group in self._listening:
+                        if isinstance(group, Part) and group.kind == "group":
+                            group.options.append(part)
+                self.parts[kind].append(part)
+                opened.append(part)
+        if has_content:
+            self._tags.append(tag)
+            self._listening += opened
+
+    def handle_endtag(self, tag):
+        if tag in self._tags:
+            while self._tags.pop() != tag:
+                pass
+            self._listening = [e for e in self._listening if e.depth <= len(self._tags)]
+
+    def handle_data(self, data):
+        hidden = max((depth for depth, tag in enumerate(self._tags, 1) if tag in RAW_TEXT_TAGS), default=0)
+        for element in self._listening:
+            if element.depth > hidden:
+                element.nodes.append(data)
+
+    # -- results ----------------------------------------------------------------------
+    def cards(self) -> list[dict]:
+        """Every menu card of a landing page with the raw fields the snapshot needs."""
+        return [_card(place, card) for place, card in enumerate(self.parts["card"], start=1)]
+
+    def groups(self) -> list[dict]:
+        """Every option group of a product page, bread included.
+
+        ``group_index`` counts all groups of the page, so dropping bread later leaves gaps.
+        The rule is the text of the first ``span`` that begins after the group's title, wherever
+        it sits in the page. Options without an ``input`` can't be ordered and are left out.
+        """
+        return [
             {
-                "group_index": index,
-                "group_name": title.text() if title is not None else "",
-                "group_rule": rule.text() if rule is not None else "",
+                "group_index": place,
+                "group_name": group.text_of("title", ""),
+                "group_rule": group.text_of("rule", ""),
                 "choose_raw": group.attrs.get("data-choose"),
-                "group_required": group.find(cls="required-div") is not None,
-                "options": options,
+                "group_required": "required" in group.found,
+                "options": [
+                    _option(number, option)
+                    for number, option in enumerate((o for o in group.options if "input" in o.found), start=1)
+                ],
             }
-        )
-    return groups
+            for place, group in enumerate(self.parts["group"], start=1)
+        ]
+
+
+def _card(place: int, card: Part) -> dict:
+    link = card.found["link"].attrs if "link" in card.found else None
+    return {
+        "card_pos": place,
+        "has_link": link is not None,
+        "href": link and link.get("href", ""),
+        "prd_id": link and link["data-prd-id"],
+        "title": link and link.get("title", "").strip(),
+        "h6_text": card.text_of("heading"),
+        "p_text": card.text_of("paragraph"),
+        "card_text": card.text(" "),
+    }
+
+
+def _option(number: int, option: Part) -> dict:
+    attrs = option.found["input"].attrs
+    return {
+        "option_pos": number,
+        "option_id": attrs.get("value"),
+        "option_type": attrs.get("type", ""),
+        "price_raw": attrs.get("data-price"),
+        "option_name": option.text_of("description", ""),
+    }
 
 
 CARD_TYPE = (
@@ -224,13 +219,10 @@ def parse_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cards_out = []
         groups_out = []
         for slug, html in zip(pdf["menu_slug"], pdf["html"]):
-            root, elements = parse_document(html if isinstance(html, str) else "")
-            if slug is None or (isinstance(slug, float) and pd.isna(slug)):
-                cards_out.append(extract_cards(root))
-                groups_out.append([])
-            else:
-                cards_out.append([])
-                groups_out.append(extract_groups(root, elements))
+            page = PageReader(html if isinstance(html, str) else None)
+            is_landing = pd.isna(slug)
+            cards_out.append(page.cards() if is_landing else [])
+            groups_out.append([] if is_landing else page.groups())
         out = pdf.drop(columns=["html"])
         out["cards"] = cards_out
         out["groups"] = groups_out

@@ -2,7 +2,7 @@
 
 Plan shape, per run over all branches and days:
 
-  page_captures --(narrow: broadcast branch facts, token test, SHA-256 of html, HTML parse
+  page_captures --(narrow: branch facts, token test, SHA-256 of html, HTML parse
   in mapInPandas)--> every capture parsed (compact, no html)
   --(max-aggregate by page; html reread only for pages whose winning key is tied)-->
   latest parsed pages (staged once) --> day checks, cards, groups, options
@@ -22,6 +22,7 @@ from tabldot.functions.constants import BREAD_GROUP, TARGET_SLUGS
 from tabldot.functions.parsing import parse_choose, parse_price, parse_surcharge, product_url, slug_of
 from tabldot.operators.html_pages import parse_pages, parsed_schema
 from tabldot.plans.checks import table_checks
+from tabldot.session import checkpointed
 from tabldot.sources.schemas import MENU_COLUMNS
 
 PAGE = ["branch_id", "menu_date", "menu_slug"]
@@ -38,16 +39,6 @@ PASS_THROUGH = (
 # (slug NULL) apart from any product slug, so NULL never has to match in a join.
 PAGE_KEY = ["branch_id", "menu_date", "is_landing", "_slug"]
 WIN_KEY = ["scraped_at", "status", "final_url"]
-# Dimensions up to this many rows are broadcast; larger ones are joined by shuffle. Their
-# rows hold a few ids, a URL and a token (about 150 bytes), so this bounds a copy near 30 MB.
-BROADCAST_ROWS = 200_000
-
-
-def dimension(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a small side only after counting it; beyond ``max_rows`` it is shuffled."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def latest_pages(captures: DataFrame) -> DataFrame:
     """The capture that counts for every page: greatest scraped_at, then status, final_url,
     html. A max-aggregate, so repeated captures of a page combine before the shuffle."""
@@ -74,9 +65,9 @@ def _checked(joined: DataFrame, *extra) -> DataFrame:
 
 
 def validated(pages: DataFrame, branches: DataFrame) -> DataFrame:
-    """Pages with their branch checks (see :func:`_checked`); branches is broadcast after a
-    size check, so pages that carry html are not shuffled again for the join."""
-    return _checked(pages.join(dimension(_branch_info(branches)), "branch_id", "left"))
+    """Pages with their branch checks (see :func:`_checked`). Spark broadcasts the branches
+    while they fit its size limit; then no page is shuffled for the join."""
+    return _checked(pages.join(_branch_info(branches), "branch_id", "left"))
 
 
 def latest_captures(captures: DataFrame, branches: DataFrame) -> DataFrame:
@@ -84,41 +75,24 @@ def latest_captures(captures: DataFrame, branches: DataFrame) -> DataFrame:
 
 
 def parse(pages: DataFrame) -> DataFrame:
-    """Parse the html of every page; the result carries no html."""
+    """Parse the html of every page; the result carries no html. A failed page holds back its
+    whole branch day, so it has nothing to read."""
     if "html_sha" not in pages.columns:
         pages = pages.withColumn("html_sha", F.sha2("html", 256))
     cols = [c.split()[0] for c in PASS_THROUGH.split(", ")]
-    return pages.select(*cols, "html").mapInPandas(parse_pages, parsed_schema(PASS_THROUGH))
+    html = F.when(F.col("status") < 400, F.col("html")).alias("html")
+    return pages.select(*cols, html).mapInPandas(parse_pages, parsed_schema(PASS_THROUGH))
 
 
 def capture_facts(captures: DataFrame, branches: DataFrame) -> DataFrame:
-    """Every capture row with its branch checks, joined map-side (branches is a dimension
-    broadcast after a size check), and a SHA-256 digest of its html."""
-    joined = captures.join(dimension(_branch_info(branches)), "branch_id", "left")
+    """Every capture row with its branch checks, and a SHA-256 digest of its html."""
+    joined = captures.join(_branch_info(branches), "branch_id", "left")
     return _checked(joined, F.sha2("html", 256).alias("html_sha"))
 
 
-# An input read in at most this many splits (about 8 GB at the default 128 MB split size)
-# counts as small enough to move before the parse.
-SPREAD_MAX_SPLITS = 64
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input read in fewer splits than the session has cores over all of them.
-
-    Parquet splits follow row groups, so a small table can arrive in one task and leave
-    the HTML parse on one core. Only an input of at most ``SPREAD_MAX_SPLITS`` splits is
-    moved (round-robin, cheap at that size); a large one is parsed where it lies, and no
-    shuffle carries its html.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    return df.repartition(cores) if splits < cores and splits <= SPREAD_MAX_SPLITS else df
-
-
 def parse_captures(captures: DataFrame, branches: DataFrame) -> DataFrame:
     """Every capture row checked and parsed where it is read; the result carries no html."""
-    return parse(capture_facts(spread(captures), branches)).withColumn("_slug", F.coalesce("menu_slug", F.lit("")))
+    return parse(capture_facts(captures, branches)).withColumn("_slug", F.coalesce("menu_slug", F.lit("")))
 
 
 # Hexadecimal digits and the same digits mapped in reverse: translating a SHA-256 hex digest
@@ -136,10 +110,9 @@ def latest_parsed(captures: DataFrame, branches: DataFrame, keep=None) -> DataFr
     also tells whether different htmls share that key (their greatest and least digests
     differ). The result is kept once (``keep(df, name)`` materialises it; by default a
     checkpoint), so the Python parse runs a single time. Only tied pages -- among which the
-    greater html wins -- reread their captures, selected map-side by a size-checked
-    broadcast of the tied keys, and parse the chosen html again.
+    greater html wins -- reread their captures and parse the chosen html again.
     """
-    keep = keep or (lambda df, name: df.checkpoint())
+    keep = keep or (lambda df, name: checkpointed(df))
     parsed = parse_captures(captures, branches)
     fields = [c for c in parsed.columns if c not in PAGE_KEY]
     rest = [c for c in fields if c not in WIN_KEY + ["html_sha"]]
@@ -155,7 +128,7 @@ def latest_parsed(captures: DataFrame, branches: DataFrame, keep=None) -> DataFr
         return winners.select(*columns)
     # Null-safe matching: a tied key may hold a NULL final_url (or other NULL part).
     keys = PAGE_KEY + WIN_KEY
-    tied_keys = dimension(winners.where("_tied").select(*[F.col(k).alias(f"_t_{k}") for k in keys]))
+    tied_keys = (winners.where("_tied").select(*[F.col(k).alias(f"_t_{k}") for k in keys]))
     facts = capture_facts(captures, branches).withColumn("_slug", F.coalesce("menu_slug", F.lit("")))
     candidates = facts.join(tied_keys, [facts[k].eqNullSafe(tied_keys[f"_t_{k}"]) for k in keys], "left_semi")
     others = [c for c in facts.columns if c not in PAGE_KEY + ["html"]]
@@ -166,7 +139,7 @@ def latest_parsed(captures: DataFrame, branches: DataFrame, keep=None) -> DataFr
 
 def parse_all(captures: DataFrame) -> DataFrame:
     """Parse every capture row (duplicates included), for format audits."""
-    rows = spread(captures).select(
+    rows = captures.select(
         *CAPTURE_COLUMNS[:5], "scraped_at", F.col("menu_slug").isNull().alias("is_landing"),
         F.lit(None).cast("boolean").alias("known"), F.lit(None).cast("boolean").alias("token_ok"),
         F.lit(None).cast("boolean").alias("ok"), F.lit(None).cast("string").alias("base_url"),
@@ -266,7 +239,7 @@ class CaptureRun:
                 df.write.mode("overwrite").parquet(path)
                 df = df.sparkSession.read.parquet(path)
             else:
-                df = df.checkpoint()
+                df = checkpointed(df)
             self._memo[name] = df
         return self._memo[name]
 

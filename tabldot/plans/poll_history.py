@@ -117,19 +117,18 @@ def winner_history(votes: DataFrame) -> DataFrame:
         pf.decode_menus(F.col("menus")).alias("meals"),
         pf.decode_tally(F.col("tally")).alias("tally"),
     ).where(F.col("tally").isNotNull())
-    meals = F.coalesce(F.col("meals"), F.array())
+    # Every meal is a candidate, even one that the tally leaves out.
     candidates = F.transform(
-        "tally",
-        lambda t: F.struct(
-            t["votes"].alias("votes"),
-            F.coalesce(F.get(F.filter(meals, lambda m: m["index"] == t["index"]), 0)["default"],
-                       F.lit(False)).alias("is_default"),
-            t["index"].alias("index"),
+        "meals",
+        lambda m: F.struct(
+            F.get(F.filter("tally", lambda t: t["index"] == m["index"]), 0)["votes"].alias("votes"),
+            F.coalesce(m["default"], F.lit(False)).alias("is_default"),
+            m["index"].alias("index"),
         ),
     )
     total = F.aggregate("tally", F.lit(0).cast("bigint"), lambda acc, t: acc + F.coalesce(t["votes"], F.lit(0)))
     with_winner = rows.withColumn("w", winner_of(candidates)).withColumn("total_votes", total)
-    meal = F.get(F.filter(meals, lambda m: m["index"] == F.col("w")["index"]), 0)
+    meal = F.get(F.filter("meals", lambda m: m["index"] == F.col("w")["index"]), 0)
     return with_winner.select(
         *POLL, "menu_date",
         F.col("w")["index"].alias("winner_index"),

@@ -13,6 +13,14 @@ ITEM = ["branch_id", "created_at", "index"]
 MENU = ["branch_id", "menu_date", "menu_slug"]
 
 
+def _matched(items: DataFrame, options: DataFrame, dish: list[str]) -> DataFrame:
+    """``items`` left-joined to the options of their menu; a missing option id equals a missing one."""
+    keys = [*MENU, *dish]
+    other = options.select(*[F.col(k).alias(f"_{k}") for k in keys], *[c for c in options.columns if c not in keys])
+    same = [items[k].eqNullSafe(other[f"_{k}"]) for k in keys]
+    return items.join(other, same, "left").drop(*[f"_{k}" for k in keys])
+
+
 def poll_snapshot_mismatches(votes: DataFrame, menus: DataFrame) -> DataFrame:
     """Stored meals whose main, side or price no longer match that day's snapshot.
 
@@ -30,14 +38,16 @@ def poll_snapshot_mismatches(votes: DataFrame, menus: DataFrame) -> DataFrame:
     sides = available.where(F.col("group_name") == SIDE_GROUP).select(
         *MENU, F.col("option_id").alias("side_option_id"), F.col("option_name").alias("side_name"),
         F.lit(True).alias("_s")).distinct()
-    priced = F.abs(F.col("menu_base_price") + F.coalesce("main_extra_price", F.lit(0.0))
-                   + F.coalesce("side_extra_price", F.lit(0.0)) - F.col("total_price")) < 1e-6
-    with_main = items.join(mains, [*MENU, "main_option_id", "main_name"], "left")
+    # Without a base price a meal has no total either.
+    unpriced = F.col("menu_base_price").isNull() & F.col("total_price").isNull()
+    priced = unpriced | (F.abs(F.col("menu_base_price") + F.coalesce("main_extra_price", F.lit(0.0))
+                   + F.coalesce("side_extra_price", F.lit(0.0)) - F.col("total_price")) < 1e-6)
+    with_main = _matched(items, mains, ["main_option_id", "main_name"])
     per_item = with_main.groupBy(*ITEM, *MENU, "side_option_id", "side_name").agg(
         F.max(F.col("_m").isNotNull()).alias("main_found"),
         F.max(F.col("_m").isNotNull() & F.coalesce(priced, F.lit(False))).alias("price_ok"),
     )
-    checked = per_item.join(sides, [*MENU, "side_option_id", "side_name"], "left")
+    checked = _matched(per_item, sides, ["side_option_id", "side_name"])
     problem = (
         F.when(~F.col("main_found"), F.lit("main"))
         .when(F.col("_s").isNull(), F.lit("side"))

@@ -6,6 +6,7 @@ only used over already-aggregated rows and are partitioned by branch, menu or da
 
 from __future__ import annotations
 
+import math
 import unicodedata
 import re
 
@@ -201,40 +202,22 @@ def approx_distinct_dishes(menus: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
-def _heavy_hitter_summary(capacity: int):
-    """Per partition: exact local counts reduced to a Misra-Gries summary of ``capacity``
-    counters (each count lowered by the (capacity+1)-th largest), plus the partition size."""
-
-    def summarise(batches):
-        counts = None
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            vc = pdf["dish"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        rows = []
-        if counts is not None and len(counts):
-            counts = counts.sort_values(ascending=False)
-            cut = counts.iloc[capacity] if len(counts) > capacity else 0
-            kept = counts[counts > cut] - cut
-            rows = [(name, int(n)) for name, n in kept.items()]
-        rows.append((None, -int(total)))
-        yield pd.DataFrame(rows, columns=["dish", "n"])
-
-    return summarise
-
-
-def approx_hot_dishes(menus: DataFrame, share: float = 0.01, capacity: int = 2000) -> DataFrame:
-    """Dish names filling at least ``share`` of all snapshot rows, found with mergeable
-    Misra-Gries summaries: each partition keeps ``capacity`` counters, so a name's estimate
-    is low by at most N / (capacity + 1) overall and no exact per-name count is shuffled."""
-    names = menus.where(F.col("option_name").isNotNull()).select(F.col("option_name").alias("dish"))
-    summaries = names.mapInPandas(_heavy_hitter_summary(capacity), "dish string, n bigint")
-    merged = summaries.groupBy("dish").agg(F.sum("n").alias("n"))
-    total = merged.where(F.col("dish").isNull()).select((-F.col("n")).alias("total"))
-    estimates = merged.where(F.col("dish").isNotNull())
-    threshold = F.lit(0.75 * share) * total.scalar()
-    return estimates.where(F.col("n") >= threshold).select("dish", F.col("n").cast("bigint").alias("approx_rows"))
+def approx_hot_dishes(menus: DataFrame, share: float = 0.01) -> DataFrame:
+    """Dish names filling at least ``share`` of all snapshot rows, with estimated row counts.
+
+    Uses a frequent-items sketch: no count per name is kept or shuffled. The sketch's error is
+    about 3.5 rows in as many as it tracks names, so that number follows from ``share``; a count
+    is off by a tenth of the share or a thousandth of all rows, whichever is less.
+    """
+    error = min(0.1 * share, 0.001)
+    tracked = min(1_000_000, 1 << math.ceil(math.log2(3.5 / error)))
+    if 3.5 / tracked > 0.25 * share:
+        raise ValueError("share is too small for a sketch; count the names instead")
+    names = menus.where(F.col("option_name").isNotNull())
+    most = math.ceil(2 / share)  # no more names can fill half the share
+    found = names.agg(F.count("*").alias("total"), F.expr(f"approx_top_k(option_name, {most}, {tracked})").alias("top"))
+    return found.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= 0.75 * share * F.col("total")).select(
+        F.col("t.item").alias("dish"), F.col("t.count").cast("bigint").alias("approx_rows"))
 
 
 def _turkish_norm(names: pd.Series) -> pd.Series:

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -53,6 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        # A folder set with setCheckpointDir; Spark adds a random folder of its own below it.
+        configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master
@@ -65,6 +68,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return _LOCAL_ROOT
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and cut from its lineage, through the shared folder."""
+    path = work_dir(df.sparkSession, "checkpoint")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder ``<checkpoint root>/tabldot/<name>-<random>`` for one run."""
     return f"{checkpoint_root(spark)}/tabldot/{name}-{uuid.uuid4().hex[:12]}"
@@ -83,10 +93,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_local_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make ``tabldot`` importable in Python workers of a local master.
 

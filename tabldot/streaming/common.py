@@ -9,12 +9,13 @@ from tabldot.sources import schemas, tables
 
 
 def file_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` below ``root`` (new files arrive over time)."""
+    """Stream the Parquet files of table ``name`` below ``root`` (new files arrive over time).
+
+    ``<name>*.parquet`` may be files or folders of files, as Spark writes them."""
     return (
         spark.readStream.schema(schemas.TABLES[name])
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(root)
+        .parquet(f"{root.rstrip('/')}/{name}*.parquet")
     )
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabldot.functions.parsing import parse_choose, parse_price, parse_surcharge, slug_of
-from tabldot.operators.html_pages import extract_cards, extract_groups, parse_document
+from tabldot.operators.html_pages import PageReader
 from tabldot.plans import captures as cap
 from tabldot.sources import schemas, tables
 
@@ -30,17 +30,17 @@ PRODUCT = """<div class="modifierGrupModifierList" data-choose="1">
 
 
 def test_landing_card_fields():
-    root, _ = parse_document(LANDING)
-    (card,) = extract_cards(root)
+    page = PageReader(LANDING)
+    (card,) = page.cards()
     assert card["prd_id"] == "101" and card["href"] == "/product/online-ozel-menu/"
     assert card["h6_text"] == "Online Özel Menü" and card["p_text"] == "Ana yemek ve yan ürün"
     assert card["card_text"] == "Online Özel Menü Ana yemek ve yan ürün 275,00 ₺"
 
 
 def test_card_without_h6_or_with_empty_h6():
-    root, _ = parse_document('<div class="food-item"><a data-prd-id="7" href="/product/x" title=" T "></a></div>'
+    page = PageReader('<div class="food-item"><a data-prd-id="7" href="/product/x" title=" T "></a></div>'
                              '<div class="food-item"><a data-prd-id="8" href="/product/y"></a><h6 class="search-el"></h6></div>')
-    first, second = extract_cards(root)
+    first, second = page.cards()
     assert first["h6_text"] is None and first["title"] == "T"
     assert second["h6_text"] == ""
 
@@ -53,8 +53,7 @@ def test_group_fields_and_bread_numbering():
             "<div class='modifierGrupModifierList' data-choose='2'><h4 class='divider-h4'>Yan Ürün Seçimi</h4>"
             "<span>r3</span><label class='modifier-option'><input type='radio' value='b'>"
             "<span class='custom-control-description'>  Pilav  </span></label></div>")
-    root, elements = parse_document(html)
-    groups = extract_groups(root, elements)
+    groups = PageReader(html).groups()
     assert [g["group_index"] for g in groups] == [1, 2, 3]
     main = groups[0]
     # No span of its own: the rule is the next span in the page (inside the option).
@@ -69,8 +68,7 @@ def test_unclosed_label_keeps_each_option():
             "<label class='modifier-option'><input value='a'><span class='custom-control-description'>A</span>"
             "<label class='modifier-option'><input value='b'><span class='custom-control-description'>B</span>"
             "</div>")
-    root, elements = parse_document(html)
-    (group,) = extract_groups(root, elements)
+    (group,) = PageReader(html).groups()
     assert [(o["option_id"], o["option_name"]) for o in group["options"]] == [("a", "A"), ("b", "B")]
 
 
@@ -180,10 +178,19 @@ def test_latest_parse_matches_parsing_the_latest_pages(spark, data_dir, scale):
     assert direct.exceptAll(chosen).count() == 0 and chosen.exceptAll(direct).count() == 0
 
 
-def test_spread_moves_only_small_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 100, numPartitions=1)
-    assert cap.spread(one).rdd.getNumPartitions() == cores
-    many = spark.range(0, 100, numPartitions=cores)
-    assert cap.spread(many).rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in cap.spread(one).collect()) == list(range(100))
+def test_repeated_attributes_and_nested_parts():
+    html = ("<div class='modifierGrupModifierList' data-choose='1' data-choose='2'><h4 class='divider-h4'>Ana</h4>"
+            "<label class='modifier-option'><label class='modifier-option'><input value='x'>"
+            "<i class='custom-control-description'>In<script>no text</script>ner</i></div><p>after<span>rule</span>")
+    (group,) = PageReader(html).groups()
+    assert group["choose_raw"] == "1" and group["group_rule"] == "rule"
+    # The unclosed outer option holds the inner one's input too.
+    assert [(o["option_id"], o["option_name"]) for o in group["options"]] == [("x", "Inner")] * 2
+
+
+def test_cards_on_one_page_keep_their_own_fields():
+    html = ("<div class='food-item'><p>one</p><a data-prd-id='1' href='/a'></a></div>"
+            "<div class='food-item'><a href='/b'></a>price<style>x</style> 5 ₺</div></div></b>")
+    first, second = PageReader(html).cards()
+    assert (first["p_text"], first["prd_id"], first["title"]) == ("one", "1", "")
+    assert second["has_link"] is False and second["href"] is None and second["card_text"] == "price 5 ₺"
