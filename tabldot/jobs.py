@@ -51,15 +51,19 @@ class Warehouse:
         return f"{self.path}/_staging/{name}-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
 
     def stored(self, name: str) -> DataFrame:
-        """The maintained table ``name``, seeded from ``root`` when it does not exist yet."""
+        """The maintained table ``name``, seeded from ``root`` when it does not exist yet.
+
+        A new deployment has no table below ``root`` either; then an empty one is created.
+        """
         path = self.table(name)
+        tables.finish_rewrites(self.spark, path)
         if not exists(self.spark, f"{path}/_SUCCESS"):
-            tables.write_partitioned(tables.read_table(self.spark, self.root, name), path)
+            if exists(self.spark, tables.table_path(self.root, name)):
+                tables.write_partitioned(tables.read_table(self.spark, self.root, name), path)
+            else:
+                tables.ensure_table(self.spark, path, name)
         return tables.read_path(self.spark, path, name)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table(name))
-
 
 # --- calories ---------------------------------------------------------------------------
 
@@ -186,15 +190,20 @@ def poll_announcements(spark, root, created_at=None, seed=0):
 
 def append_polls(wh: Warehouse, meals: DataFrame) -> None:
     """Create the votes table if missing (never wiping rows) and append one open poll per
-    branch day. A poll whose (branch, created_at) is already stored is not appended again."""
-    votes = wh.stored("votes")
-    polls = comp.poll_rows(meals).join(votes.select("branch_id", "created_at").distinct(),
-                                       ["branch_id", "created_at"], "left_anti")
+    branch day. A poll already stored for the same branch, instant and day is not appended again,
+    so a run that stopped part-way adds the days it still lacks."""
+    key = ["branch_id", "created_at", "menu_date"]
+    polls = comp.poll_rows(meals).join(wh.stored("votes").select(*key).distinct(), key, "left_anti")
     staged = wh.staging("polls")
     polls.select(*VOTE_COLUMNS).write.mode("overwrite").parquet(staged)
     tables.append_rows(wh.spark.read.parquet(staged).select(*VOTE_COLUMNS), wh.table("votes"))
 
 
+def create_votes_table(spark, root, warehouse: str | None = None):
+    """The stored votes table, created empty if there is none; a stored one is left as it is."""
+    return Warehouse(spark, root, warehouse, "votes").stored("votes").select(*VOTE_COLUMNS)
+
+
 def compose_polls(spark, root, created_at=None, days=None, seed=0, warehouse: str | None = None):
     """Compose and append one open poll per branch day; returns the composed meals."""
     wh = Warehouse(spark, root, warehouse, "compose")
@@ -229,6 +238,10 @@ def winner_history(spark, root):
     return hist.winner_history(_read(spark, root, "votes"))
 
 
+def lunch_costs(spark, root):
+    return hist.lunch_costs(_read(spark, root, "votes"))
+
+
 def menu_type_win_rates(spark, root):
     return hist.menu_type_win_rates(_read(spark, root, "votes"))
 
@@ -344,7 +357,7 @@ def result_messages(spark, root):
 def rewrite_votes(wh: Warehouse, new_votes: DataFrame, changed: DataFrame) -> DataFrame:
     """Rewrite the votes partitions of the dates in ``changed`` with ``new_votes``' rows."""
     rows = tables.on_dates(new_votes, tables.date_list(changed)).select(*VOTE_COLUMNS)
-    tables.rewrite_dates(rows, wh.table("votes"), wh.staging("votes"))
+    tables.rewrite_dates(rows, wh.table("votes"))
     return tables.read_path(wh.spark, wh.table("votes"), "votes")
 
 
@@ -352,12 +365,14 @@ def close_polls(spark, root, updated_at=None, policy="lowest", warehouse: str |
     """Collect votes for every closable poll and rewrite those polls' date partitions."""
     wh = Warehouse(spark, root, warehouse, "close")
     stored = wh.stored("votes")
-    dupes = vote.duplicate_poll_keys(stored).take(5)
+    posted = tables.read_table(spark, root, "posted")
+    # Polls without a message stay open, so it doesn't matter whether they can be told apart.
+    closable = vote.closable_polls(stored, posted).select(*vote.POLL).distinct()
+    dupes = vote.duplicate_poll_keys(stored.join(closable, vote.POLL, "left_semi")).take(5)
     if dupes:
         raise ValueError(f"open polls share a key, refusing to update: {dupes}")
     updated_at = updated_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    collection = vote.Collection(stored, tables.read_table(spark, root, "posted"),
-                                 tables.read_table(spark, root, "reactions"),
+    collection = vote.Collection(stored, posted, tables.read_table(spark, root, "reactions"),
                                  tables.read_table(spark, root, "users"), policy, stage=staged_in(wh))
     results = collection.results(updated_at)
     changed = collection.polls().select("menu_date")
@@ -437,12 +452,13 @@ def write_quarantine(wh: Warehouse, rejected: DataFrame, considered: DataFrame)
     staged = wh.staging("quarantine")
     rejected.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(staged)
     rows = wh.spark.read.parquet(staged).select(*QUARANTINE_COLUMNS)
+    tables.finish_rewrites(wh.spark, path)
     if exists(wh.spark, f"{path}/_SUCCESS"):
         old = tables.read_path(wh.spark, path, "capture_quarantine")
         carried = tables.on_dates(old, tables.date_list(considered)).join(
             considered, ["branch_id", "menu_date"], "left_anti")
         rows = carried.unionByName(rows)
-        tables.rewrite_dates(rows, path, wh.staging("quarantine-merge"))
+        tables.rewrite_dates(rows, path)
     else:
         rows.write.mode("overwrite").partitionBy("menu_date").parquet(path)
 
@@ -469,7 +485,7 @@ def snapshot_menus(spark, root, warehouse: str | None = None):
     snapshot = build_snapshot(wh, tables.read_table(spark, root, "page_captures"),
                               tables.read_table(spark, root, "branches"))
     stored = wh.stored("menus")
-    tables.rewrite_dates(cap.refreshed_dates(stored, snapshot), wh.table("menus"), wh.staging("menus"))
+    tables.rewrite_dates(cap.refreshed_dates(stored, snapshot), wh.table("menus"))
     return snapshot
 
 
@@ -492,11 +508,11 @@ def captures_to_winners(spark, root, created_at=None, updated_at=None, seed=0, w
     return run(Warehouse(spark, root, warehouse, "end-to-end"), created_at, updated_at, seed)
 
 
-def stream_snapshot_menus(spark, root, warehouse: str | None = None):
+def stream_snapshot_menus(spark, root, warehouse: str | None = None, files_per_batch: int = 200):
     from tabldot.streaming.snapshot_stream import run_snapshot_stream
-    return run_snapshot_stream(Warehouse(spark, root, warehouse, "snapshot-stream"))
+    return run_snapshot_stream(Warehouse(spark, root, warehouse, "snapshot-stream"), files_per_batch)
 
 
-def stream_close_polls(spark, root, updated_at=None, warehouse: str | None = None):
+def stream_close_polls(spark, root, updated_at=None, warehouse: str | None = None, files_per_batch: int = 200):
     from tabldot.streaming.close_stream import run_close_stream
-    return run_close_stream(Warehouse(spark, root, warehouse, "close-stream"), updated_at)
+    return run_close_stream(Warehouse(spark, root, warehouse, "close-stream"), updated_at, files_per_batch)

@@ -13,6 +13,8 @@ from tabldot.plans import compose as comp
 from tabldot.plans import voting as vote
 from tabldot.sources import tables
 
+DAY = ["branch_id", "menu_date"]
+
 
 def _instant(value):
     return value or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
@@ -24,8 +26,8 @@ def daily_lunch_run(wh, created_at=None, seed=0) -> DataFrame:
     whose pages yield no rows keeps its stored rows); returns the composed meals.
 
     Each step stages its output before the next reads it, so a re-run after a stop redoes
-    the same work: the snapshot replaces the same branch days and a poll whose
-    (branch, created_at) already exists is not appended twice.
+    the same work: the snapshot replaces the same branch days and a poll stored for the same
+    branch, instant and day is not appended twice.
     """
     from tabldot.jobs import append_polls, build_snapshot
 
@@ -35,7 +37,7 @@ def daily_lunch_run(wh, created_at=None, seed=0) -> DataFrame:
     branches = tables.read_table(spark, wh.root, "branches")
     snapshot, accepted = build_snapshot(wh, captures, branches, with_accepted=True)
     stored = wh.stored("menus")
-    tables.rewrite_dates(cap.refreshed_dates(stored, snapshot), wh.table("menus"), wh.staging("menus"))
+    tables.rewrite_dates(cap.refreshed_dates(stored, snapshot), wh.table("menus"))
     menus = tables.read_path(spark, wh.table("menus"), "menus")
 
     lookup = cal_plan.calorie_lookup(menus)
@@ -61,21 +63,35 @@ def _has(wh, name) -> bool:
 
 
 def captures_to_winners(wh, created_at=None, updated_at=None, seed=0) -> DataFrame:
-    """Compose polls from the captures, then collect every closable poll and return the
-    winners decided in this run. Polls composed here have no chat message id until they are
-    posted, so they stay open; polls already posted are closed and reported."""
-    from tabldot.jobs import rewrite_votes
+    """Compose the captured days' polls, collect the votes on them and return their winners.
 
-    spark = wh.spark
-    daily_lunch_run(wh, created_at, seed)
-    stored = tables.read_path(spark, wh.table("votes"), "votes")
-    posted = tables.read_table(spark, wh.root, "posted")
+    The message of a day's poll is the greatest one in ``day_posts``, its votes lie in
+    ``day_reactions``. Polls without a message stay open. Polls stored before are untouched.
+    """
     from tabldot.jobs import staged_in
-    collection = vote.Collection(stored, posted, tables.read_table(spark, wh.root, "reactions"),
-                                 tables.read_table(spark, wh.root, "users"), stage=staged_in(wh))
-    winners = collection.poll_winners()
-    staged = wh.staging("winners")
-    winners.write.mode("overwrite").parquet(staged)
-    results = collection.results(_instant(updated_at))
-    rewrite_votes(wh, vote.apply_results(stored, results), collection.polls().select("menu_date"))
-    return spark.read.parquet(staged)
+
+    spark = wh.spark
+    created_at = _instant(created_at)
+    days = daily_lunch_run(wh, created_at, seed).select(*DAY).distinct()
+    stored = wh.stored("votes")
+    is_new = (F.col("created_at") == F.lit(created_at)) & F.col("updated_at").isNull()
+    # The polls of a run share their instant; a microsecond for each day tells them apart.
+    apart = F.timestamp_micros(F.unix_micros(F.lit(created_at).cast("timestamp")) + F.unix_date("menu_date"))
+    polls = stored.where(is_new).join(days, DAY, "left_semi").withColumn("created_at", apart)
+    posts = tables.read_table(spark, wh.root, "day_posts").withColumn("created_at", apart)
+    collection = vote.Collection(
+        polls, posts.select("branch_id", "created_at", "message_ts"), tables.read_table(spark, wh.root, "day_reactions"),
+        tables.read_table(spark, wh.root, "users"), stage=staged_in(wh))
+    w = F.col("winner")
+    winners = staged_in(wh)(collection.per_poll().select(
+        *DAY, F.size("meals").cast("bigint").alias("n_menus"), w["index"].alias("winner_index"),
+        *[w[c].alias(c) for c in ("menu_slug", "type", "main_name", "main_option_id", "side_name", "side_option_id",
+                                  "total_price", "menu_url")],
+        w["votes"].alias("winner_votes"), "total_votes", (F.col("total_votes") == 0).alias("no_votes")), "winners")
+    closed = vote.apply_results(polls, collection.results(_instant(updated_at))).withColumn(
+        "created_at", F.lit(created_at).cast("timestamp"))
+    touched = tables.on_dates(stored, tables.date_list(days))
+    others = touched.join(days.withColumn("_new", F.lit(True)), DAY, "left").where(
+        ~(is_new & F.coalesce("_new", F.lit(False)))).select(stored.columns)
+    tables.rewrite_dates(others.unionByName(closed.select(stored.columns)), wh.table("votes"))
+    return winners

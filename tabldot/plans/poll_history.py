@@ -138,6 +138,22 @@ def winner_history(votes: DataFrame) -> DataFrame:
     )
 
 
+def lunch_costs(votes: DataFrame) -> DataFrame:
+    """Per branch and month, what the winning lunches cost one person.
+
+    Of several polls for one day the newest counts. A winner without a stored price is
+    counted in ``n_unpriced`` and left out of the prices.
+    """
+    prices = poll_menu_items(closed(votes), distinct=True).select(
+        *POLL, "menu_date", F.col("index").alias("winner_index"), "total_price").distinct()
+    won = winner_history(votes).distinct().join(prices, [*POLL, "menu_date", "winner_index"], "left")
+    day = won.groupBy("branch_id", "menu_date").agg(F.max(F.struct("created_at", "total_price"))["total_price"].alias("price"))
+    return day.groupBy("branch_id", F.trunc("menu_date", "month").alias("month")).agg(
+        F.count("*").alias("n_days"), F.count_if(F.col("price").isNull()).alias("n_unpriced"),
+        F.avg("price").alias("mean_price"), F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"), F.sum("price").alias("sum_price"))
+
+
 def menu_type_win_rates(votes: DataFrame) -> DataFrame:
     """Per branch and menu: closed polls offering it, polls it won, its votes."""
     winners = winner_history(votes).select(*POLL, "winner_index")

@@ -85,14 +85,34 @@ def local_path(path: str) -> str:
     return path[5:] if path.startswith("file:") else path
 
 
+def _located(spark: SparkSession, path: str):
+    """``path`` and its file system, through Hadoop so that any file system works."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked through Hadoop so any file system works."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _located(spark, path)
     return bool(fs.exists(hpath))
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """What lies directly in ``path``, in order; nothing if it does not exist."""
+    fs, hpath = _located(spark, path)
+    return sorted(s.getPath().toString() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    fs, hpath = _located(spark, path)
+    fs.create(hpath, True).close()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    fs, hpath = _located(spark, path)
+    fs.delete(hpath, True)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``tabldot`` importable in Python workers of a local master.
 

@@ -76,6 +76,8 @@ REACTIONS = _schema(
     ("branch_id", _L), ("message_ts", _S), ("emoji", _S), ("users", T.ArrayType(_S, True))
 )
 
+DAY_POSTS = _schema(("branch_id", _L), ("menu_date", T.DateType()), ("message_ts", _S))
+
 USERS = _schema(("user_id", _S), ("real_name", _S), ("name", _S), ("is_bot", _B))
 
 CALORIES = _schema(
@@ -94,6 +96,8 @@ TABLES = {
     "posted": POSTED,
     "reactions": REACTIONS,
     "users": USERS,
+    "day_posts": DAY_POSTS,
+    "day_reactions": REACTIONS,
     "calories": CALORIES,
     "capture_quarantine": CAPTURE_QUARANTINE,
 }

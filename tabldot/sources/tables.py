@@ -9,10 +9,13 @@ opened for writing.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabldot.session import exists
+from tabldot.session import exists, folders_in, remove_own, touch
 from tabldot.sources import schemas
 
 PARTITION_COLUMN = "menu_date"
@@ -68,20 +71,33 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
-def rewrite_dates(new_rows: DataFrame, path: str, staging: str) -> None:
+def rewrite_dates(new_rows: DataFrame, path: str) -> None:
     """Replace only the ``menu_date`` partitions present in ``new_rows``.
 
     ``new_rows`` must hold the complete new contents of each date it mentions (including
-    rows carried over unchanged). The rows are written to ``staging`` first, which
-    finishes every read of ``path`` before any partition of it is replaced; the copy then
-    overwrites exactly the staged dates. An empty frame replaces nothing.
+    rows carried over unchanged). The rows are first written beside the table, which
+    finishes every read of ``path`` before any partition of it is replaced. If the run stops
+    while partitions are replaced, that copy is still whole, and the next run puts it in place
+    with :func:`finish_rewrites`. An empty frame replaces nothing.
     """
     spark = new_rows.sparkSession
-    columns = new_rows.columns
-    new_rows.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staging)
-    staged = spark.read.schema(new_rows.schema).parquet(staging).select(*columns)
+    staged = f"{path.rstrip('/')}_rewrites/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    new_rows.write.parquet(staged)
+    _replace_dates(spark, staged, path)
+    remove_own(spark, staged)
+
+
+def finish_rewrites(spark: SparkSession, path: str) -> None:
+    """Put in place what a stopped run had written beside the table, oldest first."""
+    for staged in folders_in(spark, f"{path.rstrip('/')}_rewrites"):
+        if exists(spark, f"{staged}/_SUCCESS") and not exists(spark, f"{staged}/_DONE"):
+            _replace_dates(spark, staged, path)
+            touch(spark, f"{staged}/_DONE")
+
+
+def _replace_dates(spark: SparkSession, staged: str, path: str) -> None:
     (
-        by_date(staged)
+        by_date(spark.read.parquet(staged))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
@@ -89,11 +105,6 @@ def rewrite_dates(new_rows: DataFrame, path: str, staging: str) -> None:
     )
 
 
-def dates_of(df: DataFrame) -> DataFrame:
-    """Distinct ``menu_date`` values of ``df``."""
-    return df.select(PARTITION_COLUMN).distinct()
-
-
 def date_list(df: DataFrame) -> list:
     """The distinct ``menu_date`` values of ``df`` on the Spark driver.
 
@@ -106,22 +117,3 @@ def date_list(df: DataFrame) -> list:
 
 def on_dates(df: DataFrame, dates: list) -> DataFrame:
     return df.where(F.col(PARTITION_COLUMN).isin(dates)) if dates else df.limit(0)
-
-
-def carry_over(stored: DataFrame, replaced_keys: DataFrame, touched_dates: DataFrame) -> DataFrame:
-    """Stored rows on touched dates whose key is not being replaced.
-
-    ``replaced_keys`` holds the key columns (which include ``menu_date``) of the rows that
-    are rewritten; everything else on the same dates must survive the partition rewrite.
-    """
-    keys = replaced_keys.columns
-    touched = on_dates(stored, date_list(touched_dates))
-    return touched.join(replaced_keys.distinct(), keys, "left_anti")
-
-
-def null_safe_equal(left: DataFrame, right: DataFrame, columns: list[str]):
-    """Join condition comparing ``columns`` with NULL equal to NULL."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond

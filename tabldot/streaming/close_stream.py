@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabldot.plans import voting as vote
 from tabldot.sources import tables
 from tabldot.sources.schemas import REACTIONS, VOTE_COLUMNS
-from tabldot.streaming.common import file_stream, log_batch, read_log, seed_copy
+from tabldot.streaming.common import file_stream, log_batch, seed_copy
 
 POLL = ["branch_id", "created_at"]
 
@@ -33,23 +33,29 @@ def run_close_stream(wh, updated_at=None, files_per_trigger: int = 1, source_roo
     base = tables.read_path(spark, base_path, "votes")
     no_reactions = spark.createDataFrame([], REACTIONS)
     seed_copy(spark, vote.close_polls(base, posted, no_reactions, users, updated_at), wh.table("votes"))
+    tables.finish_rewrites(spark, wh.table("votes"))
     log_path = wh.table("reactions_log")
     polls = vote.closable_polls(base, posted).select(*POLL, "menu_date", F.col("message_id").alias("message_ts"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        log_batch(batch, log_path, batch_id)
         messages = batch.select("branch_id", "message_ts").distinct()
         touched = polls.join(messages, ["branch_id", "message_ts"], "left_semi")
         keys = touched.select(*POLL)
         dates = tables.date_list(touched)
-        reactions = read_log(spark, log_path, "reactions").join(messages, ["branch_id", "message_ts"], "left_semi")
+        if not dates:
+            return  # no reaction of this batch belongs to a poll that can be closed
+        # Logged by the poll's day, so that a batch reads no more than the days it touches.
+        days = polls.select("branch_id", "message_ts", "menu_date").distinct()
+        log_batch(batch.join(days, ["branch_id", "message_ts"]), log_path, batch_id, partition="menu_date")
+        logged = tables.on_dates(spark.read.parquet(log_path), dates).select(*REACTIONS.fieldNames())
+        reactions = logged.join(messages, ["branch_id", "message_ts"], "left_semi")
         base_rows = tables.on_dates(base, dates).join(keys, POLL, "left_semi")
         results = vote.Collection(base_rows, posted, reactions, users).results(updated_at)
         recollected = vote.apply_results(base_rows, results)
         current = tables.on_dates(tables.read_path(spark, wh.table("votes"), "votes"), dates)
         others = current.join(keys, POLL, "left_anti")
         rows = others.select(*VOTE_COLUMNS).unionByName(recollected.select(*VOTE_COLUMNS))
-        tables.rewrite_dates(rows, wh.table("votes"), wh.staging("votes"))
+        tables.rewrite_dates(rows, wh.table("votes"))
 
     query = (
         file_stream(spark, root, "reactions", files_per_trigger)

@@ -31,8 +31,7 @@ def refresh_days(wh, captures: DataFrame, branches: DataFrame, base: DataFrame,
     fallback = base.join(days, DAY, "left_semi").join(produced, DAY, "left_anti")
     new_days = snapshot.select(*MENU_COLUMNS).unionByName(fallback.select(*MENU_COLUMNS))
     others = current.join(days, DAY, "left_anti")
-    tables.rewrite_dates(others.select(*MENU_COLUMNS).unionByName(new_days), wh.table("menus"),
-                         wh.staging("menus"))
+    tables.rewrite_dates(others.select(*MENU_COLUMNS).unionByName(new_days), wh.table("menus"))
 
 
 def run_snapshot_stream(wh, files_per_trigger: int = 1, source_root: str | None = None) -> DataFrame:
@@ -42,6 +41,7 @@ def run_snapshot_stream(wh, files_per_trigger: int = 1, source_root: str | None
     base_path = wh.table("menus_base")
     seed_copy(spark, tables.read_table(spark, wh.root, "menus"), base_path)
     seed_copy(spark, tables.read_path(spark, base_path, "menus"), wh.table("menus"))
+    tables.finish_rewrites(spark, wh.table("menus"))
     log_path = wh.table("captures_log")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:

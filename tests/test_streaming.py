@@ -49,3 +49,12 @@ def test_snapshot_stream_equals_batch(spark, data_dir, scratch):
     _split(captures, source, "page_captures", 3, ["scraped_at"])
     wh = Warehouse(spark, root, f"{scratch}/stream")
     assert _rows(run_snapshot_stream(wh, files_per_trigger=1, source_root=source)) == batch
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_dir, scratch):
+    root, folder = f"{data_dir}/sf0.01", f"{scratch}/root"
+    for name in ("votes", "posted", "reactions", "users"):
+        tables.read_table(spark, root, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    stamp = dt.datetime(2026, 7, 1, 11, 30)
+    batch = _rows(jobs.close_polls(spark, root, updated_at=stamp, warehouse=f"{scratch}/batch"))
+    assert _rows(jobs.stream_close_polls(spark, folder, stamp, f"{scratch}/stream")) == batch
