@@ -53,6 +53,13 @@ class TokenTable:
                 self.ends.setdefault(token[start:], -1)
             self.ends[token] = rank
         self.valid: dict[tuple[int, int], bool] = {}
+        self._encoder: TextEncoder | None = None
+
+    def encoder(self) -> TextEncoder:
+        """One encoder for all tasks of a worker process, so that each profits from the ones before."""
+        if self._encoder is None:
+            self._encoder = TextEncoder(self)
+        return self._encoder
 
     def _merge_below(self, token: bytes, limit: int) -> list[int]:
         """The token's bytes after all merges of a lower rank than ``limit``."""
@@ -96,29 +103,31 @@ class PrefixEncoding:
         self.table, self.text, self.last = table, b"", []
         self.append(text)
 
-    def _last_token(self, end: int) -> int:
-        """The token that ends the encoding of the first ``end`` bytes."""
-        known, valid, last, text = self.table.ends.get, self.table.valid.get, self.last, self.text
-        fitting, start = [], end - 1
-        while start >= 0 and (token := known(text[start:end])) is not None:
-            if token >= 0:
-                fitting.append((start, token))
-            start -= 1
-        for start, token in reversed(fitting):
-            if not start:
-                return token
-            before = last[start - 1]
-            if (fits := valid((before, token))) is None:
-                fits = self.table.adjoins(before, token)
-            if fits:
-                return token
-        raise ValueError("the vocabulary lacks a single byte")
+    def _extend(self, start: int, stop: int) -> None:
+        """Store the last token of each prefix that ends behind ``start``, up to ``stop``."""
+        known, valid, adjoins = self.table.ends.get, self.table.valid.get, self.table.adjoins
+        last, text = self.last, self.text
+        for end in range(start + 1, stop + 1):
+            # Every token that ends here, shortest first; a long one is likelier to be right.
+            fitting, begin = [], end - 1
+            while begin >= 0 and (token := known(text[begin:end])) is not None:
+                if token >= 0:
+                    fitting.append((begin, token))
+                begin -= 1
+            while True:
+                begin, token = fitting.pop()
+                if not begin:
+                    break
+                pair = (last[begin - 1], token)
+                fits = valid(pair)
+                if adjoins(*pair) if fits is None else fits:
+                    break
+            last.append(token)
 
     def append(self, more: bytes) -> None:
         start = len(self.text)
         self.text += more
-        for end in range(start + 1, len(self.text) + 1):
-            self.last.append(self._last_token(end))
+        self._extend(start, len(self.text))
 
     def replace(self, start: int, stop: int, new: bytes) -> None:
         """Put ``new`` in place of the bytes from ``start`` up to ``stop``.
@@ -131,7 +140,7 @@ class PrefixEncoding:
         del self.last[start:]
         same = 0
         for end in range(start + 1, len(self.text) + 1):
-            self.last.append(self._last_token(end))
+            self._extend(end - 1, end)
             behind = end - 1 - start - len(new)
             same = same + 1 if behind >= 0 and old[behind] == self.last[-1] else 0
             if same >= longest:
@@ -196,7 +205,7 @@ _SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 
 
 def _encode(table: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = TextEncoder(table.value)
+    encoder = table.value.encoder()
     for rows, texts in text_slices(batches, "text", 4 << 20):
         packed = [encoder.encode(t.decode()) for t in texts]
         offsets = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
