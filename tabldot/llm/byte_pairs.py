@@ -11,11 +11,14 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +44,7 @@ class TokenTable:
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.parts: dict[int, tuple[int, int]] = {}
         self.merged: dict[tuple[int, int], int] = {}
-        self.ends: dict[bytes, int] = {}
+        self.longest = max(map(len, ranks))
         for token, rank in sorted(ranks.items(), key=lambda x: x[1]):
             if len(token) > 1:
                 parts = self._merge_below(token, rank)
@@ -49,12 +52,24 @@ class TokenTable:
                     continue  # no sequence of merges ends in this token
                 self.parts[rank] = (parts[0], parts[1])
                 self.merged[parts[0], parts[1]] = rank
-            for start in range(1, len(token)):
-                self.ends.setdefault(token[start:], -1)
-            self.ends[token] = rank
-        self.valid: dict[tuple[int, int], bool] = {}
+        self.valid = _ValidPairs(self)
         self._encoder: TextEncoder | None = None
 
+    @cached_property
+    def finder(self) -> ahocorasick.Automaton:
+        """Finds all tokens in a text (a character for each byte) by where they end, longest first."""
+        found = ahocorasick.Automaton()
+        for token, rank in self.ranks.items():
+            if len(token) == 1 or rank in self.parts:
+                found.add_word(token.decode("latin-1"), (len(token), rank))
+        found.make_automaton()
+        return found
+
+    @cached_property
+    def token_bytes(self) -> pa.Array:
+        """Each token's bytes at the place of its rank; null where there is no such rank."""
+        return pa.array(map(self.bytes_of.get, range(max(self.bytes_of) + 1)), pa.binary())
+
     def encoder(self) -> TextEncoder:
         """One encoder for all tasks of a worker process, so that each profits from the ones before."""
         if self._encoder is None:
@@ -92,10 +107,19 @@ class TokenTable:
                 undone, b = b + 1, b_parts[0]
             else:
                 break
-        self.valid[left, right] = valid
         return valid
 
 
+class _ValidPairs(dict):
+    """Pair of tokens -> whether they may stand side by side."""
+
+    def __init__(self, table: TokenTable):
+        self.table = table
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        self[pair] = valid = self.table.adjoins(*pair)
+        return valid
+
 class PrefixEncoding:
     """The encoding of a text that grows or changes: ``last[i]`` ends the prefix of i + 1 bytes."""
 
@@ -105,24 +129,13 @@ class PrefixEncoding:
 
     def _extend(self, start: int, stop: int) -> None:
         """Store the last token of each prefix that ends behind ``start``, up to ``stop``."""
-        known, valid, adjoins = self.table.ends.get, self.table.valid.get, self.table.adjoins
-        last, text = self.last, self.text
-        for end in range(start + 1, stop + 1):
-            # Every token that ends here, shortest first; a long one is likelier to be right.
-            fitting, begin = [], end - 1
-            while begin >= 0 and (token := known(text[begin:end])) is not None:
-                if token >= 0:
-                    fitting.append((begin, token))
-                begin -= 1
-            while True:
-                begin, token = fitting.pop()
-                if not begin:
-                    break
-                pair = (last[begin - 1], token)
-                fits = valid(pair)
-                if adjoins(*pair) if fits is None else fits:
-                    break
-            last.append(token)
+        last, valid, done = self.last, self.table.valid, start
+        begin = max(0, start + 1 - self.table.longest)
+        for at, (length, token) in self.table.finder.iter(self.text[begin:stop].decode("latin-1")):
+            at += begin
+            if at >= done and (length > at or valid[last[at - length], token]):
+                last.append(token)
+                done = at + 1
 
     def append(self, more: bytes) -> None:
         start = len(self.text)
@@ -135,7 +148,7 @@ class PrefixEncoding:
         Behind the edit, computing ends once as many last tokens in a row are as before as
         the longest token has bytes: all later ones depend on these alone.
         """
-        old, longest = self.last[stop:], max(map(len, self.table.ranks))
+        old = self.last[stop:]
         self.text = self.text[:start] + new + self.text[stop:]
         del self.last[start:]
         same = 0
@@ -143,7 +156,7 @@ class PrefixEncoding:
             self._extend(end - 1, end)
             behind = end - 1 - start - len(new)
             same = same + 1 if behind >= 0 and old[behind] == self.last[-1] else 0
-            if same >= longest:
+            if same >= self.table.longest:
                 self.last.extend(old[behind + 1 :])
                 break
 
@@ -165,7 +178,7 @@ class _Pieces(dict):
         data = piece.encode()
         whole = self.table.ranks.get(data)
         tokens = [whole] if whole is not None else PrefixEncoding(self.table, data).tokens()
-        self[piece] = packed = np.array(tokens, np.int32).tobytes()
+        self[piece] = packed = array("i", tokens).tobytes()
         return packed
 
 
@@ -217,12 +230,18 @@ def _encode(table: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _decode(table: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bytes_of = table.value.bytes_of
+    token_bytes = table.value.token_bytes
     for rows in batches:
-        for start in range(0, rows.num_rows, 500):
-            part = rows.slice(start, 500)
-            decoded = [b"".join(map(bytes_of.__getitem__, x.values.to_pylist())) if x.is_valid else None for x in part.column("ids")]
-            yield part.append_column("decoded", pa.array(decoded, pa.binary()))
+        for start in range(0, rows.num_rows, 64):
+            part = rows.slice(start, 64)
+            ids = part.column("ids")
+            # Through the flat values, as a slice keeps those of all rows.
+            sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+            tokens = pa.ListArray.from_arrays(
+                np.cumsum([0, *sizes], dtype=np.int32), token_bytes.take(ids.flatten())
+            )
+            decoded = pc.if_else(ids.is_valid(), pc.binary_join(tokens, b""), None)
+            yield part.append_column("decoded", decoded)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
