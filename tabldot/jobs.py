@@ -478,6 +478,12 @@ def build_snapshot(wh: Warehouse, captures: DataFrame, branches: DataFrame,
     return snapshot
 
 
+def recapture_changes(spark, root):
+    """What the captured days would change in the stored menus; nothing is written to them."""
+    run = _capture_run(spark, root, work_dir(spark, "recapture") + "/parsed")
+    return cap.recapture_changes(_read(spark, root, "menus"), run.snapshot())
+
+
 def snapshot_menus(spark, root, warehouse: str | None = None):
     """Captured pages to snapshot rows, written partitioned by menu_date, replacing only
     the written branch days of the stored snapshot."""

@@ -442,3 +442,27 @@ def refreshed_dates(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
     produced = snapshot.select(*DAY).distinct()
     others = on_dates(stored, date_list(produced)).join(produced, DAY, "left_anti")
     return others.select(*MENU_COLUMNS).unionByName(snapshot.select(*MENU_COLUMNS))
+
+
+def recapture_changes(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """What ``snapshot`` would change in each stored menu of the branch days that both hold.
+
+    An option counts once however often its row repeats; only available rows offer options.
+    """
+    old = stored.join(snapshot.select(*DAY).distinct(), DAY, "left_semi")
+    new = snapshot.join(stored.select(*DAY).distinct(), DAY, "left_semi")
+    rows = old.withColumn("_side", F.lit("old")).unionByName(new.withColumn("_side", F.lit("new")), True)
+    available = F.coalesce(F.col("is_available"), F.lit(False))
+    facts = {"available": available, "price": F.col("menu_base_price"),
+             "extra": F.when(available, F.col("option_extra_price"))}
+    options = rows.groupBy(*MENU, "group_name", "option_id", "option_name").agg(*[
+        F.max(F.when(F.col("_side") == side, value)).alias(f"{side}_{name}")
+        for side in ("old", "new") for name, value in (facts | {"option": available}).items()
+    ])
+    had, has = (F.coalesce(F.col(f"{side}_option"), F.lit(False)) for side in ("old", "new"))
+    return options.groupBy(*MENU).agg(
+        *[F.max(f"{side}_{name}").alias(f"{side}_{name}") for name in ("available", "price") for side in ("old", "new")],
+        F.count_if(had & has).alias("n_kept"), F.count_if(~had & has).alias("n_added"),
+        F.count_if(had & ~has).alias("n_removed"),
+        F.count_if(had & has & ~F.col("old_extra").eqNullSafe(F.col("new_extra"))).alias("n_repriced"),
+    )

@@ -99,27 +99,30 @@ def meal_calories(menus: DataFrame, seed=0, calories: DataFrame | None = None) -
 
 
 def meal_ranges(menus: DataFrame) -> DataFrame:
-    """Per complete menu: calorie and price range over every main x side combination."""
+    """Per complete menu: calorie and price range over every main x side combination.
+
+    Rows are first reduced to the distinct dishes of each menu, and each name is scored once.
+    """
     orderable = F.col("is_available") & F.col("group_name").isin(MAIN_GROUP, SIDE_GROUP)
-    is_main = orderable & (F.col("group_name") == MAIN_GROUP)
-    is_side = orderable & (F.col("group_name") == SIDE_GROUP)
-    kcal = dish_kcal(F.col("option_name"))
     extra = F.coalesce(F.col("option_extra_price"), F.lit(0.0))
-    agg = menus.withColumn("_kcal", kcal).groupBy(*MENU).agg(
-        F.count_if(is_main).alias("n_main"),
-        F.count_if(is_side).alias("n_side"),
-        F.min(F.when(is_main, F.col("_kcal"))).alias("main_lo"),
-        F.max(F.when(is_main, F.col("_kcal"))).alias("main_hi"),
-        F.min(F.when(is_side, F.col("_kcal"))).alias("side_lo"),
-        F.max(F.when(is_side, F.col("_kcal"))).alias("side_hi"),
-        F.min(F.when(is_main, extra)).alias("main_xlo"),
-        F.max(F.when(is_main, extra)).alias("main_xhi"),
-        F.min(F.when(is_side, extra)).alias("side_xlo"),
-        F.max(F.when(is_side, extra)).alias("side_xhi"),
-        F.countDistinct(F.when(is_main, F.col("option_name"))).alias("main_names"),
-        F.countDistinct(F.when(is_side, F.col("option_name"))).alias("side_names"),
-        F.max("menu_base_price").alias("base"),
-    )
+    dishes = menus.select(
+        *MENU, "menu_base_price", extra.alias("_extra"),
+        F.when(orderable, F.col("group_name")).alias("_part"), F.when(orderable, F.col("option_name")).alias("_name"),
+    ).groupBy(*MENU, "_part", "_name").agg(
+        F.min("_extra").alias("_least"), F.max("_extra").alias("_most"), F.max("menu_base_price").alias("_base"))
+    names = dishes.select(F.col("_name").alias("_scored")).distinct().withColumn("_kcal", dish_kcal(F.col("_scored")))
+    scored = dishes.join(names, F.col("_name").eqNullSafe(F.col("_scored")), "left")
+    parts = []
+    for part, group in (("main", MAIN_GROUP), ("side", SIDE_GROUP)):
+        def of_part(column, group=group):
+            return F.when(F.col("_part") == group, F.col(column))
+
+        parts += [
+            F.count(of_part("_part")).alias(f"n_{part}"), F.count(of_part("_name")).alias(f"{part}_names"),
+            F.min(of_part("_kcal")).alias(f"{part}_lo"), F.max(of_part("_kcal")).alias(f"{part}_hi"),
+            F.min(of_part("_least")).alias(f"{part}_xlo"), F.max(of_part("_most")).alias(f"{part}_xhi"),
+        ]
+    agg = scored.groupBy(*MENU).agg(*parts, F.max("_base").alias("base"))
     return agg.where((F.col("n_main") > 0) & (F.col("n_side") > 0)).select(
         *MENU,
         (F.col("main_lo") + F.col("side_lo")).cast("bigint").alias("min_kcal"),
