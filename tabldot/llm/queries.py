@@ -56,7 +56,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity; a quarter of the labelled documents is held out of the training."""
     documents = _table(spark, root, "documents").withColumn("held_out", fold("doc_id", 4) == 2)
     labels = _table(spark, root, "labels").where(fold("doc_id", 4) != 2).select("doc_id", "toxic")
-    model = learn_toxicity(spark, documents.join(labels, "doc_id"))
+    model = learn_toxicity(spark, documents, labels)
     rows = documents.select(F.struct("doc_id", "held_out").alias("doc_id"), "text")
     return score_toxicity(spark, rows, model).select(
         "doc_id.*", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "n_windows"

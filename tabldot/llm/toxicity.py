@@ -241,24 +241,27 @@ def fit_toxicity(
 
 
 def learn_toxicity(
-    spark: SparkSession, labelled: DataFrame, texts_per_label: int = 2500, longest: int = 20_000
+    spark: SparkSession, documents: DataFrame, labels: DataFrame, texts_per_label: int = 2500, longest: int = 20_000
 ) -> ToxicityModel | None:
-    """A model from ``labelled`` (doc_id, text, toxic 0 or 1); None without both labels.
+    """A model from ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) marks; None without both labels.
 
-    About ``texts_per_label`` texts of each label, of at most ``longest`` bytes each, are
-    picked by a hash and trained on at the Spark driver; that bounds what it holds.
+    About ``texts_per_label`` documents of each label are picked by a hash before any text is
+    read; those of at most ``longest`` bytes are trained on at the Spark driver. Both bound what
+    it holds. Documents that share a doc_id teach by one text.
     """
-    usable = labelled.where(F.col("toxic").isin(0, 1) & (F.octet_length("text") <= longest))
+    usable = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
     sizes = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return None
     share = F.when(F.col("toxic") == 1, min(1.0, texts_per_label / sizes[1])).otherwise(min(1.0, texts_per_label / sizes[0]))
-    rows = usable.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < share * (1 << 20))
-    sample = rows.select("toxic", "text").orderBy(F.xxhash64("text"), "text", "toxic").collect()
-    labels = np.array([r["toxic"] for r in sample], np.int64)
-    if not 0 < labels.sum() < len(labels):
+    picked = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    short = documents.where(F.octet_length("text") <= longest).select("doc_id", "text")
+    texts = short.join(F.broadcast(picked), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    sample = texts.orderBy(F.xxhash64("text"), "text", "toxic").collect()
+    marks = np.array([r["toxic"] for r in sample], np.int64)
+    if not 0 < marks.sum() < len(marks):
         return None
-    return fit_toxicity([r["text"].encode() for r in sample], labels, sizes[1] / (sizes[0] + sizes[1]))
+    return fit_toxicity([r["text"].encode() for r in sample], marks, sizes[1] / (sizes[0] + sizes[1]))
 
 
 def _score(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -180,15 +180,26 @@ def test_a_text_unlike_all_languages_is_rejected():
 
 
 def test_toxicity_of_held_out_texts(spark, data_dir):
-    documents = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").withColumn("fold", languages.fold("doc_id", 4))
-    labelled = documents.join(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").select("doc_id", "toxic"), "doc_id")
-    model = toxicity.learn_toxicity(spark, labelled.where("fold != 2"), 400)
-    found = toxicity.score_toxicity(spark, labelled.where("fold = 2"), model).join(labelled.select("doc_id", "toxic"), "doc_id")
+    documents = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").withColumn("fold", languages.fold("doc_id", 4))
+    model = toxicity.learn_toxicity(spark, documents, labels.where("fold != 2"), 400)
+    held_out = documents.join(labels.where("fold = 2").select("doc_id", "toxic"), "doc_id")
+    found = toxicity.score_toxicity(spark, held_out, model).join(held_out.select("doc_id", "toxic"), "doc_id")
     right = found.where("(score >= 0.3) = (toxic = 1)").count()
     assert right >= 0.97 * found.count()
     odd = toxicity.score_toxicity(spark, _documents(spark, [None, "", "..", "word"]), model).orderBy("doc_id").collect()
     assert [(r["score"], r["n_windows"]) for r in odd[:3]] == [(0.0, 0)] * 3 and odd[3]["n_windows"] == 1
-    assert toxicity.learn_toxicity(spark, labelled.where("toxic = 0")) is None
+    assert toxicity.learn_toxicity(spark, documents, labels.where("toxic = 0")) is None
+
+
+def test_toxicity_is_learnt_from_one_text_of_each_labelled_document(spark):
+    texts = {0: "you fool", 1: "good soup", 2: None, 3: "x" * 50, 4: "no label"}
+    documents = _documents(spark, [texts[i] for i in range(5)])
+    documents = documents.union(documents)  # every doc_id twice
+    labels = spark.createDataFrame([(0, 1), (0, 1), (1, 0), (2, 1), (3, 0), (None, 1), (4, None), (9, 1)], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(spark, documents, labels, longest=40)
+    taught = {w: (model.words.toxic[b], model.words.clean[b]) for w in ("fool", "soup", "label") for b in toxicity.word_buckets([w.encode()])}
+    assert taught == {"fool": (1, 0), "soup": (0, 1), "label": (0, 0)}
 
 
 def test_gradient_of_the_network():
