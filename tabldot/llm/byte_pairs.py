@@ -32,8 +32,27 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Encodings of pieces that a worker keeps before it starts anew.
-KEPT_PIECES = 600_000
+#: Results of each kind that a worker gathers before it drops those of before that it hasn't used since.
+KEPT_RESULTS = 120_000
+
+
+class _Remembered(dict):
+    """Makes missing values, and holds at most twice KEPT_RESULTS: new ones, and older ones until they are used again."""
+
+    older: dict = {}
+
+    def make(self, key):
+        raise NotImplementedError
+
+    def __missing__(self, key):
+        if len(self) >= KEPT_RESULTS:
+            self.older = dict(self)
+            self.clear()
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
+        return value
 
 
 class TokenTable:
@@ -110,15 +129,15 @@ class TokenTable:
         return valid
 
 
-class _ValidPairs(dict):
+class _ValidPairs(_Remembered):
     """Pair of tokens -> whether they may stand side by side."""
 
     def __init__(self, table: TokenTable):
         self.table = table
 
-    def __missing__(self, pair: tuple[int, int]) -> bool:
-        self[pair] = valid = self.table.adjoins(*pair)
-        return valid
+    def make(self, pair: tuple[int, int]) -> bool:
+        return self.table.adjoins(*pair)
+
 
 class PrefixEncoding:
     """The encoding of a text that grows or changes: ``last[i]`` ends the prefix of i + 1 bytes."""
@@ -168,21 +187,20 @@ class PrefixEncoding:
         return found[::-1]
 
 
-class _Pieces(dict):
+class _Pieces(_Remembered):
     """Match of the split pattern -> its token ids as packed 32-bit integers."""
 
     def __init__(self, table: TokenTable):
         self.table = table
 
-    def __missing__(self, piece: str) -> bytes:
+    def make(self, piece: str) -> bytes:
         data = piece.encode()
         whole = self.table.ranks.get(data)
         tokens = [whole] if whole is not None else PrefixEncoding(self.table, data).tokens()
-        self[piece] = packed = array("i", tokens).tobytes()
-        return packed
+        return array("i", tokens).tobytes()
 
 
-class TextEncoder(dict):
+class TextEncoder(_Remembered):
     """Encodes texts, and remembers what stands between two spaces and its packed ids.
 
     A space before a character that isn't white space always begins a match of the split
@@ -192,12 +210,17 @@ class TextEncoder(dict):
     def __init__(self, table: TokenTable):
         self.pieces, self.split = _Pieces(table), regex.compile(SPLIT_PATTERN).findall
 
-    def __missing__(self, stretch: str) -> bytes:
-        self[stretch] = packed = self._packed(" " + stretch)
-        return packed
+    def make(self, stretch: str) -> bytes:
+        text = " " + stretch
+        found = self.split(text)
+        return self.pieces.make(text) if len(found) == 1 else b"".join(map(self._piece, found))
+
+    def _piece(self, piece: str) -> bytes:
+        """A match that begins with a space is kept as the stretch behind it, so nothing is kept twice."""
+        return self[piece[1:]] if piece[0] == " " else self.pieces[piece]
 
     def _packed(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+        return b"".join(map(self._piece, self.split(text)))
 
     def encode(self, text: str) -> bytes:
         """Packed ids of the whole text."""
@@ -206,27 +229,19 @@ class TextEncoder(dict):
         first, *others = text.split(" ")
         return self._packed(first) + b"".join(map(self.__getitem__, others))
 
-    def trim(self) -> None:
-        """Forget everything once it takes too much memory."""
-        if len(self) + len(self.pieces) > KEPT_PIECES:
-            self.clear()
-            self.pieces.clear()
-            self.pieces.table.valid.clear()
-
 
 _SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 
 
 def _encode(table: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = table.value.encoder()
-    for rows, texts in text_slices(batches, "text", 4 << 20):
+    for rows, texts in text_slices(batches, "text", 1 << 20):
         packed = [encoder.encode(t.decode()) for t in texts]
         offsets = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
         ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
         yield pa.RecordBatch.from_arrays(
             [rows.column(0), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)], ["doc_id", "ids"]
         )
-        encoder.trim()
 
 
 def _decode(table: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,6 +55,15 @@ def test_random_texts_encode_alike(ranks, table):
         assert np.frombuffer(encoder.encode(text), np.int32).tolist() == library.encode_ordinary(text), repr(text)
 
 
+def test_forgotten_results_are_made_again(ranks, table, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "KEPT_RESULTS", 3)
+    encoder, library = byte_pairs.TextEncoder(table), _library(ranks)
+    texts = ["one two, three  four's 5", "two two one, six seven\n eight", "one two, three  four's 5", " , , ", "nine ten one"]
+    for text in texts * 2:
+        assert np.frombuffer(encoder.encode(text), np.int32).tolist() == library.encode(text)
+        assert len(encoder) + len(encoder.older) <= 8
+
+
 def test_appends_and_edits_give_the_same_tokens(table):
     draw = random.Random(4)
     text = b"internationalisation of the unbelievable counterrevolutionaries" * 6
