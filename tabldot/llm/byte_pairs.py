@@ -33,7 +33,7 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Results of each kind that a worker gathers before it drops those of before that it hasn't used since.
-KEPT_RESULTS = 120_000
+KEPT_RESULTS = 180_000
 
 
 class _Remembered(dict):
