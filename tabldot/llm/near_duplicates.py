@@ -2,7 +2,9 @@
 
 Two fingerprints that differ in at most three of 64 bits agree on at least one of their
 four 16-bit blocks. So every distinct fingerprint is dealt out four times, each time
-rotated to begin with another block, and fingerprints that share the block meet. They
+rotated to begin with another block, and fingerprints that share the block meet. If too
+many share it, the same argument holds for four parts of the bits behind it: such a group is
+dealt out again, until every group is small enough for one task. Fingerprints
 arrive sorted by Gray rank. There the fingerprints that share leading bits stand
 together: each such run is a node of a tree that holds the shared bits once. Pairs of
 nodes are compared from the top, adding up differences, and a pair of nodes is given up
@@ -12,7 +14,7 @@ with all that lies below it as soon as the sum exceeds the limit.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,14 @@ from tabldot.llm.components import connected_components
 from tabldot.llm.texts import ASCII_LOWER, text_slices, with_id
 from tabldot.session import ship_package, work_dir
 
-BLOCK_BITS = 16
+PARTS = 4
 NODE_BITS = 4
-#: Fingerprints searched at once; a group that shares a block is never divided.
+#: Fingerprints that may share leading bits in one task; larger groups are dealt out again.
+GROUP_ROWS = 1 << 14
+#: Fingerprints searched at once, besides the rest of a group.
 ROWS_AT_ONCE = 100_000
+#: Pairs of nodes compared at once.
+PAIRS_AT_ONCE = 1 << 20
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -71,69 +77,126 @@ def _joined(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return parent[labels]
 
 
-def near_groups(bits: np.ndarray, max_distance: int) -> np.ndarray:
-    """A label for each fingerprint; those linked within a shared first block have the same.
+def near_groups(bits: np.ndarray, max_distance: int, shared: int = 64 // PARTS) -> np.ndarray:
+    """A label for each fingerprint; those linked that share their first ``shared`` bits have the same.
 
     ``bits`` are distinct unsigned patterns in Gray order.
     """
-    size = len(bits)
     step = np.bitwise_count(bits[1:] ^ bits[:-1]) <= max_distance
     labels = np.concatenate([[0], np.cumsum(~step)])
-    starts = np.flatnonzero(np.concatenate([[True], np.diff(bits >> np.uint64(64 - BLOCK_BITS)) != 0]))
-    left = right = np.arange(len(starts))
-    apart = np.zeros(len(starts), np.int64)
-    for depth in range(BLOCK_BITS, 65, NODE_BITS):
+    depths = [*range(shared, 64, NODE_BITS), 64]
+    prefixes = [bits >> np.uint64(64 - depth) for depth in depths]
+    starts = [np.flatnonzero(np.concatenate([[True], p[1:] != p[:-1]])) for p in prefixes]
+    top = np.arange(len(starts[0]))
+    # The deepest pairs come first, so that few wait and links found spare later comparisons.
+    waiting = [(0, top, top, np.zeros(len(top), np.int64))]
+    while waiting:
+        level, left, right, apart = waiting.pop()
+        if depths[level] == 64:
+            labels = _joined(labels, left, right)
+            continue
         # A node whose rows are all linked already needs no look inside, nor at its equals.
-        ends = np.append(starts[1:], size)
-        low, high = np.minimum.reduceat(labels, starts), np.maximum.reduceat(labels, starts)
+        low, high = np.minimum.reduceat(labels, starts[level]), np.maximum.reduceat(labels, starts[level])
         open_ = (low[left] != high[left]) | (low[right] != high[right]) | (low[left] != low[right])
         left, right, apart = left[open_], right[open_], apart[open_]
-        if depth == 64 or not len(left):
-            break
-        prefix = bits >> np.uint64(64 - depth - NODE_BITS)
-        below = np.flatnonzero(np.concatenate([[True], prefix[1:] != prefix[:-1]]))
-        first, last = np.searchsorted(below, starts), np.searchsorted(below, ends)
-        n_left, n_right = (last - first)[left], (last - first)[right]
-        pairs = np.repeat(np.arange(len(left)), n_left * n_right)
-        place = np.arange(len(pairs)) - np.repeat(np.cumsum(n_left * n_right) - n_left * n_right, n_left * n_right)
-        a = first[left][pairs] + place // n_right[pairs]
-        b = first[right][pairs] + place % n_right[pairs]
-        apart = apart[pairs] + np.bitwise_count((prefix[below[a]] ^ prefix[below[b]]) & np.uint64(2**NODE_BITS - 1))
+        if not len(left):
+            continue
+        prefix, below = prefixes[level + 1], starts[level + 1]
+        first = np.append(np.searchsorted(below, starts[level]), len(below))
+        n_left, n_right = np.diff(first)[left], np.diff(first)[right]
+        ends = np.cumsum(n_left * n_right)
+        now = max(1, int(np.searchsorted(ends, PAIRS_AT_ONCE, "right")))
+        if now < len(left):
+            waiting.append((level, left[now:], right[now:], apart[now:]))
+        pairs = np.repeat(np.arange(now), (n_left * n_right)[:now])
+        place = np.arange(len(pairs)) - (ends - n_left * n_right)[pairs]
+        a = first[left[pairs]] + place // n_right[pairs]
+        b = first[right[pairs]] + place % n_right[pairs]
+        new_bits = np.uint64(2 ** (depths[level + 1] - depths[level]) - 1)
+        apart = apart[pairs] + np.bitwise_count((prefix[below[a]] ^ prefix[below[b]]) & new_bits)
         near = (apart <= max_distance) & (a <= b)
-        left, right, apart, starts = a[near], b[near], apart[near], below
-    return _joined(labels, left, right) if len(left) else labels
+        waiting.append((level + 1, a[near], b[near], apart[near]))
+    return labels
 
 
 def _links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links each fingerprint to the first of its group; rows come in order of block and Gray rank."""
+    """Links each fingerprint to the first of its group; rows come in order of ``shared``, ``way`` and Gray rank."""
 
-    def search(block: np.ndarray, bits: np.ndarray) -> pa.RecordBatch:
+    def search(rows: np.ndarray) -> pa.RecordBatch:
+        shared, way, turned, bits = rows
+        starts = np.flatnonzero(np.concatenate([[True], (shared[1:] != shared[:-1]) | (way[1:] != way[:-1])]))
         pairs = []
-        for k in np.unique(block):
-            own = bits[block == k]
-            turn = np.uint64(BLOCK_BITS * k)
-            turned = (own << turn) | (own >> (np.uint64(64) - turn)) if k else own
-            labels = near_groups(turned, max_distance)
+        for start, end in zip(starts, [*starts[1:], len(bits)]):
+            own = bits[start:end]
+            labels = near_groups(turned[start:end].view(np.uint64), max_distance, int(shared[start]))
             _, first, group = np.unique(labels, return_index=True, return_inverse=True)
             pairs.append(np.stack([own, own[first[group]]]))
-        a, b = np.concatenate(pairs, axis=1).view(np.int64)
+        a, b = np.concatenate(pairs, axis=1)
         return pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
 
-    block, bits = np.empty(0, np.int64), np.empty(0, np.uint64)
+    rows = np.empty((4, 0), np.int64)
     for batch in batches:
-        block = np.concatenate([block, batch.column(0).to_numpy()])
-        bits = np.concatenate([bits, batch.column(1).to_numpy().view(np.uint64)])
-        if len(bits) < ROWS_AT_ONCE:
+        rows = np.concatenate([rows, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        if rows.shape[1] < ROWS_AT_ONCE:
             continue
-        shift = (np.uint64(64 - BLOCK_BITS) - (block * BLOCK_BITS).astype(np.uint64))
-        shared = (bits >> shift) & np.uint64(2**BLOCK_BITS - 1)
-        same = (shared == shared[-1]) & (block == block[-1])
+        shared, way, turned, _ = rows
+        prefix = turned.view(np.uint64) >> (64 - shared).astype(np.uint64)
+        same = (shared == shared[-1]) & (way == way[-1]) & (prefix == prefix[-1])
         cut = len(same) - int(np.argmin(same[::-1])) if not same.all() else 0
         if cut:
-            yield search(block[:cut], bits[:cut])
-            block, bits = block[cut:], bits[cut:]
-    if len(bits):
-        yield search(block, bits)
+            yield search(rows[:, :cut])
+            rows = rows[:, cut:]
+    if rows.shape[1]:
+        yield search(rows)
+
+
+def deal_out(spark: SparkSession, distinct: DataFrame) -> DataFrame:
+    """(shared, way, prefix, turned, bits): groups in which all near pairs of ``distinct`` (bits) meet.
+
+    Rows of a group have ``shared``, ``way`` and ``prefix`` in common, the latter being the first
+    ``shared`` bits of ``turned``. ``turned`` has the fingerprint's bits in an order that ``way``
+    stands for. No group has more than ``GROUP_ROWS`` rows.
+    """
+    folder = work_dir(spark, "groups")
+    rows = distinct.select("bits", F.lit(0).cast("long").alias("way"), F.col("bits").alias("turned"))
+    small, shared = [], 0
+    while True:
+        free = 64 - shared
+        width, behind = free // PARTS, F.lit((1 << free) - 1 if shared else -1).cast("long")
+        own = F.col("turned").bitwiseAND(behind)
+        turns = [
+            F.col("turned").bitwiseAND(F.bitwise_not(behind))
+            .bitwiseOR(F.shiftleft(own, k * width).bitwiseAND(behind))
+            .bitwiseOR(F.shiftrightunsigned(own, free - k * width) if k else F.lit(0).cast("long"))
+            for k in range(PARTS)
+        ]
+        shared += width
+        rows = rows.select("bits", "way", F.posexplode(F.array(*turns)).alias("part", "turned")).select(
+            F.lit(shared).cast("long").alias("shared"),
+            (F.col("way") * PARTS + F.col("part")).alias("way"),
+            F.shiftrightunsigned("turned", 64 - shared).alias("prefix"),
+            "turned", "bits",
+        )
+        sizes = rows.groupBy("way", "prefix").agg(F.count("*").alias("n"))
+        sizes.where(F.col("n") > GROUP_ROWS).select("way", "prefix").write.parquet(f"{folder}/{shared}")
+        large = spark.read.parquet(f"{folder}/{shared}")
+        if not large.take(1):
+            return reduce(DataFrame.unionByName, small, rows)
+        # Broadcast, as a join by key would gather each large group in one task.
+        small.append(rows.join(F.broadcast(large), ["way", "prefix"], "left_anti"))
+        rows = rows.join(F.broadcast(large), ["way", "prefix"], "left_semi")
+
+
+def near_links(spark: SparkSession, distinct: DataFrame, max_distance: int) -> DataFrame:
+    """(a, b): links that connect all of ``distinct`` (bits) at most ``max_distance`` bits apart."""
+    return (
+        deal_out(spark, distinct)
+        .repartition("shared", "way", "prefix")
+        .withColumn("rank", gray_rank(F.col("turned")))
+        .sortWithinPartitions("shared", "way", "rank")
+        .select("shared", "way", "turned", "bits")
+        .mapInArrow(partial(_links, max_distance), "a long, b long")
+    )
 
 
 def near_duplicates(
@@ -147,7 +210,7 @@ def near_duplicates(
     Repeated rows each get their row. A null doc_id is never a component's id unless
     all its members are null. Other columns are ignored.
     """
-    if not 0 <= max_distance < 64 // BLOCK_BITS:
+    if not 0 <= max_distance < PARTS:
         raise ValueError("max_distance must be 0 to 3: four blocks find at most three differing bits")
     ship_package(spark)
     rows = documents.select("doc_id", F.col("text").cast("string").alias("text"))
@@ -155,19 +218,10 @@ def near_duplicates(
     rows.mapInArrow(partial(_fingerprints, shingle_words), with_id(rows, "bits long")).write.parquet(folder)
     marked = spark.read.parquet(folder)
 
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    blocks = distinct.select("bits", F.explode(F.expr(f"sequence(0L, {64 // BLOCK_BITS - 1}L)")).alias("block"))
-    turned = F.expr(f"shiftleft(bits, cast(block * {BLOCK_BITS} as int))").bitwiseOR(
-        F.expr(f"if(block = 0, 0L, shiftrightunsigned(bits, cast(64 - block * {BLOCK_BITS} as int)))")
-    )
-    links = (
-        blocks.withColumn("turned", turned)
-        .repartition("block", F.shiftrightunsigned("turned", 64 - BLOCK_BITS))
-        .withColumn("rank", gray_rank(F.col("turned")))
-        .sortWithinPartitions("block", "rank")
-        .select("block", "bits")
-        .mapInArrow(partial(_links, max_distance), "a long, b long")
-    )
+    folder = work_dir(spark, "distinct")
+    marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")).write.parquet(folder)
+    distinct = spark.read.parquet(folder)
+    links = near_links(spark, distinct, max_distance)
     groups = connected_components(spark, links).withColumnRenamed("node", "bits")
     members = distinct.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     ids = members.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -154,6 +155,33 @@ def test_index_finds_all_links():
         assert len(set(labels)) >= len(set(whole.values()))
 
 
+def test_comparing_a_large_group_takes_little_memory():
+    bits = np.unique(np.random.default_rng(9).integers(0, 1 << 48, 16_000, np.uint64))
+    rank = bits.copy()
+    for shift in (1, 2, 4, 8, 16, 32):
+        rank ^= rank >> np.uint64(shift)
+    tracemalloc.start()
+    near_duplicates.near_groups(bits[np.argsort(rank)], 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
+
+
+def test_large_groups_are_dealt_out_again(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_ROWS", 100)
+    draw = random.Random(10)
+    # All share their first 16 bits, and most share many more.
+    own = sorted({sum(1 << b for b in draw.sample(range(48), draw.randint(2, 7))) for _ in range(1500)})
+    distinct = spark.createDataFrame([(x,) for x in own], "bits long")
+    sizes = near_duplicates.deal_out(spark, distinct).groupBy("shared", "way", "prefix").count()
+    assert sizes.agg({"count": "max"}).first()[0] <= 100
+    place = {x: i for i, x in enumerate(own)}
+    found = [(place[r["a"]], place[r["b"]]) for r in near_duplicates.near_links(spark, distinct, 3).collect()]
+    near = [(a, b) for a in range(len(own)) for b in range(a) if (own[a] ^ own[b]).bit_count() <= 3]
+    nodes = list(range(len(own)))
+    assert brute_force.components(found, nodes) == brute_force.components(near, nodes)
+
+
 def test_components(spark):
     draw = random.Random(8)
     links = [(draw.randint(0, 300), draw.randint(0, 300)) for _ in range(170)] + [(1000 + i, 1001 + i) for i in range(60)]
