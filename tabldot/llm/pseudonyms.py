@@ -146,9 +146,30 @@ KINDS: list[tuple[str, str, Callable[[re.Match, bytes], str | None]]] = [
     ("card", r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)", _card),
 ]
 _FINDERS = [(kind, re.compile(pattern), new) for kind, pattern, new in KINDS]
+_NUMBER = re.compile(r"\d+")
 _ANY = re.compile(r"@|\d[\d ().\-/]{5,}\d|[0-9a-fA-F]{32}")
 
 
+def _valid(finder: re.Pattern, new: Callable, text: str, key: bytes) -> Iterator[tuple[int, int, str]]:
+    """Start, end and replacement of what ``finder`` finds and ``new`` accepts, from left to right.
+
+    Other numbers may stand right before or behind a value. So if a match fails its check,
+    shorter ones are tried that end with an earlier number in it, then those from its next number on.
+    """
+    at = 0
+    while found := finder.search(text, at):
+        start, at = found.span()
+        if (value := new(found, key)) is None:
+            ends = [n.end() for n in _NUMBER.finditer(text, start, at)]
+            for at in reversed(ends):
+                shorter = finder.fullmatch(text, start, at)
+                if shorter and (value := new(shorter, key)) is not None:
+                    break
+            else:
+                continue
+        yield start, at, value
+
+
 def pseudonymise(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     """The text with every valid value replaced, and how many of each kind there were."""
     counts: dict[str, int] = {}
@@ -160,13 +181,11 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, dict[str, int]]:
         next_parts, next_done = [], []
         for part, is_done in zip(parts, done):
             start = 0
-            for found in [] if is_done else finder.finditer(part):
-                if (value := new(found, key)) is None:
-                    continue
-                next_parts += [part[start : found.start()], value]
+            for first, end, value in [] if is_done else _valid(finder, new, part, key):
+                next_parts += [part[start:first], value]
                 next_done += [False, True]
                 counts[kind] = counts.get(kind, 0) + 1
-                start = found.end()
+                start = end
             next_parts.append(part[start:])
             next_done.append(is_done)
         parts, done = next_parts, next_done

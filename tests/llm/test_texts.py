@@ -297,6 +297,24 @@ def test_pseudonyms_keep_their_format(spark):
     assert [rows[i]["text"] for i in (3, 4, 5)] == [None, "", "nothing here"]
 
 
+@pytest.mark.parametrize(
+    "text, value",
+    # All personal data here is made up for the test.
+    [
+        ("12 4550997810720808", "4550997810720808"),
+        ("4550997810720808 17", "4550997810720808"),
+        ("3-4550997810720808-21 pieces", "4550997810720808"),
+        ("1235 4550 9978 1072 0808", "4550 9978 1072 0808"),
+        ("call +1 2025550100 123", "+1 2025550100"),
+    ],
+)
+def test_values_beside_other_numbers_are_replaced(text, value):
+    alone, _ = pseudonyms.pseudonymise(value, KEY)
+    assert alone != value
+    new, counts = pseudonyms.pseudonymise(text, KEY)
+    assert new == text.replace(value, alone) and sum(counts.values()) == 1
+
+
 def test_tool_calls(spark):
     # Conversations and tools are made up for the test.
     schema = {
