@@ -80,7 +80,7 @@ def parse(pages: DataFrame) -> DataFrame:
     if "html_sha" not in pages.columns:
         pages = pages.withColumn("html_sha", F.sha2("html", 256))
     cols = [c.split()[0] for c in PASS_THROUGH.split(", ")]
-    html = F.when(F.col("status") < 400, F.col("html")).alias("html")
+    html = F.when(F.coalesce("status", F.lit(0)) < 400, F.col("html")).alias("html")
     return pages.select(*cols, html).mapInPandas(parse_pages, parsed_schema(PASS_THROUGH))
 
 

@@ -131,6 +131,15 @@ def test_round_trip_snapshot(spark):
     assert option.option_name == "İzmir Köfte" and option.group_rule == "(1 Adet seçiniz)"
 
 
+def test_pages_of_unknown_status_are_read(spark):
+    captures = _captures(spark, [
+        (None, "https://s.example/", None, LANDING),
+        ("online-ozel-menu", "https://s.example/product/online-ozel-menu", None, PRODUCT),
+    ])
+    (row,) = cap.CaptureRun(captures, _branches(spark)).snapshot().collect()
+    assert (row.menu_id, row.option_id) == (101, "1-1")
+
+
 def test_day_without_token_is_quarantined(spark):
     captures = _captures(spark, [(None, "https://s.example/", 200, LANDING.replace("Branch 0", "Other"))])
     run = cap.CaptureRun(captures, _branches(spark))
