@@ -3,7 +3,8 @@
 A text is a vector of hashed letter n-grams, weighted by TF-IDF and scaled to length 1.
 Each language has a few centroids, found by spherical k-means among its labelled texts.
 The language of the centroid with the largest cosine wins. A text is rejected if it lies
-much farther from every centroid than labelled texts of about its length do.
+much farther from every centroid than labelled texts of about its length do, measured on
+texts that the centroids were not fitted on.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from tabldot.session import ship_package
 
 N_GRAMS = 1 << 13
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
-#: Share of the distance scale that a text may lie below the worst labelled ones.
+#: Part of the labelled texts taken for odd ones, whose cosines say nothing about their length.
+ODD = 0.02
+#: Share of the least cosine of the other labelled texts that a text must reach.
 SLACK = 0.7
 
 
@@ -69,7 +72,8 @@ def scaled(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def fit_centroids(counts: np.ndarray, languages: np.ndarray, per_language: int = 4) -> Centroids:
+def _fitted(counts: np.ndarray, languages: np.ndarray, per_language: int) -> Centroids:
+    """Centroids that accept every text."""
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
     vectors, names, centres = scaled(counts, idf), [], []
     for name in np.unique(languages):
@@ -82,12 +86,25 @@ def fit_centroids(counts: np.ndarray, languages: np.ndarray, per_language: int =
             centre = sums[kept] / np.linalg.norm(sums[kept], axis=1, keepdims=True)
         names += [name] * len(centre)
         centres.append(centre)
-    model = Centroids(np.array(names, object), np.concatenate(centres), idf, np.zeros(32, np.float32))
-    cosine, sizes = model.predict(counts)[1], size_class(counts)
+    return Centroids(np.array(names, object), np.concatenate(centres), idf, np.zeros(32, np.float32))
+
+
+def fit_centroids(counts: np.ndarray, languages: np.ndarray, per_language: int = 4) -> Centroids:
+    model = _fitted(counts, languages, per_language)
+    # Half of each language is measured against centroids of the other half, if there are two texts.
+    cosine, half = np.full(len(counts), np.nan), np.full(len(counts), -1)
+    for name in np.unique(languages):
+        own = np.flatnonzero(languages == name)
+        if len(own) > 1:
+            half[own] = np.arange(len(own)) % 2
+    for k in (0, 1) if (half >= 0).any() else ():
+        other = half == 1 - k
+        cosine[half == k] = _fitted(counts[other], languages[other], per_language).predict(counts[half == k])[1]
+    sizes = size_class(counts)
     for k in range(32):
-        near = cosine[abs(sizes - k) <= 1]
+        near = cosine[(abs(sizes - k) <= 1) & ~np.isnan(cosine)]
         # Too few labelled texts of this length tell nothing: accept all.
-        model.floors[k] = SLACK * near.min() if len(near) >= 20 else 0
+        model.floors[k] = SLACK * np.quantile(near, ODD) if len(near) >= 20 else 0
     return model
 
 

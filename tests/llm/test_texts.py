@@ -216,6 +216,17 @@ def test_a_text_unlike_all_languages_is_rejected():
     assert names[:2].tolist() == ["one", "two"] and rejected.tolist() == [False, False, True]
 
 
+def test_an_odd_labelled_text_is_rejected_itself():
+    draw = random.Random(11)
+    words = ["".join(draw.choices("aeinrst", k=draw.randint(2, 6))) for _ in range(80)]
+    texts = [" ".join(draw.choices(words, k=60)) for _ in range(200)]
+    # Made up for the test: letters that no other text has, under the same label.
+    texts.insert(77, " ".join("".join(draw.choices("qxzwvkj", k=5)) for _ in range(50)))
+    counts = np.stack([languages.gram_counts(t.encode()) for t in texts])
+    rejected = languages.fit_centroids(counts, np.array(["a"] * len(texts), object), 1).predict(counts)[2]
+    assert np.flatnonzero(rejected).tolist() == [77]
+
+
 def test_toxicity_of_held_out_texts(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").withColumn("fold", languages.fold("doc_id", 4))
