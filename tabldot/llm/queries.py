@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabldot.llm.archives import read_archives, write_archives
 from tabldot.llm.byte_pairs import decode_ids, encode_texts, multilingual_ranks, token_table
+from tabldot.llm.collocations import collocations
 from tabldot.llm.decontaminate import find_passages
 from tabldot.llm.languages import fold, identify_languages, learn_languages
 from tabldot.llm.line_quality import rate_documents
@@ -14,6 +16,7 @@ from tabldot.llm.near_duplicates import near_duplicates
 from tabldot.llm.pseudonyms import pseudonymise_texts
 from tabldot.llm.shards import shuffle_into_shards
 from tabldot.llm.toxicity import learn_toxicity, score_toxicity
+from tabldot.session import work_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -90,3 +93,18 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(spark, _table(spark, root, "documents")).select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of every language whose words belong together."""
+    return collocations(spark, _table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as found in archives that were written from the table."""
+    pages, folder = _table(spark, root, "pages"), work_dir(spark, "archives")
+    write_archives(spark, pages.select(F.col("page_id").alias("record_id"), F.col("url").alias("uri"), F.col("html").alias("payload")), folder)
+    as_id = lambda name: F.col(name).cast(pages.schema["page_id"].dataType)
+    return read_archives(spark, folder, with_payload=False).select(
+        as_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", as_id("refers_to").alias("refers_to"), "problem"
+    )

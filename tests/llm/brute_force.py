@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
+from collections import Counter
 
 import xxhash
 
@@ -90,3 +92,47 @@ def without_repeats(texts: list[str | None], least_words: int = 50) -> list[set[
                     if sum(len(x.split()) for _, x in later[j : j + n]) >= least_words:
                         deleted[b] |= {at for at, _ in later[j : j + n]}
     return deleted
+
+
+def collocations(
+    rows: list[tuple[str | None, str | None]], least: int = 100, most_words: int = 5, absorbed_percent: int = 100, per_language: int = 2000
+) -> list[tuple]:
+    times: dict[str, Counter] = {}
+    for text, lang in rows:
+        own = times.setdefault(lang or "und", Counter())
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", _lower(text or "")):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            own[()] += len(words)
+            own.update(tuple(words[i : i + k]) for k in range(1, most_words + 1) for i in range(len(words) - k + 1))
+    found = []
+    for lang, own in times.items():
+        frequent = {p: a for p, a in own.items() if len(p) > 1 and a >= least}
+        inside = lambda p: {p[i : i + k] for k in range(2, len(p)) for i in range(len(p) - k + 1)}
+        absorbed = {q for p, a in frequent.items() for q in inside(p) if 100 * a >= absorbed_percent * own[q]}
+        scored = []
+        for p, a in frequent.items():
+            if p not in absorbed:
+                score, k = min((1000 * a * own[()] // (own[p[:k]] * own[p[k:]]), k) for k in range(1, len(p)))
+                scored.append((-score, -a, " ".join(p).encode(), own[p[:k]], own[p[k:]]))
+        for rank, (score, a, phrase, left, right) in enumerate(sorted(scored)[:per_language], start=1):
+            found.append((lang, rank, phrase.decode(), -a, left, right, own[()], -score))
+    return found
+
+
+def trie(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    members: dict[tuple, list[int]] = {}
+    for c, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(c)
+    children, leaves, saved = Counter(n[:-1] for n in members if n), Counter(), Counter()
+    for node in sorted(members, key=len, reverse=True):
+        leaves[node] += not children[node]
+        if node:
+            saved[node] += (len(members[node]) - 1) * len(node[-1][1].encode())
+            leaves[node[:-1]] += leaves[node]
+            saved[node[:-1]] += saved[node]
+    ends = lambda node: ",".join(str(c) for c in sorted(members[node]) if len(conversations[c]) == len(node))
+    return [
+        (min(m), len(n), min(members[n[:-1]]) if n else None, len(m), children[n], leaves[n], saved[n], hashlib.sha256(ends(n).encode()).hexdigest())
+        for n, m in members.items()
+    ]
