@@ -22,6 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -34,7 +35,7 @@ from tabldot.session import ship_package, work_dir
 END = b"\xff"
 NORMAL = bytes(END[0] if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Bytes of text split into words at once.
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 #: Bytes of text for each part in which keys are compared; such a part holds some 10 million keys at most.
 BYTES_PER_PART = 16 << 20
 
@@ -78,6 +79,15 @@ class Numbers(dict):
         return number
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Few bits for small numbers, as the shards pass through Spark's memory and shuffles."""
+    return zstandard.ZstdCompressor(1).compress(np.ascontiguousarray(values))
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
+
+
 def _keys(numbers: np.ndarray, names: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit keys of every word by number, and of every pair of neighbours, 0 if a piece ends between."""
     words = np.fromiter(map(xxhash.xxh3_64_intdigest, names), np.uint64, len(names))
@@ -102,12 +112,12 @@ def _count_keys(shard: Shard, number: int, part_bits: int, least: int) -> Iterat
     order = np.argsort(keys)
     keys, times = keys[order], np.minimum(times[order], least).astype(np.int32)
     yield pa.RecordBatch.from_pylist(
-        [{"kind": "text", "shard": number, "part": 0, "a": numbers.tobytes(), "b": b"\n".join(shard.names)}], SHARD_ROWS
+        [{"kind": "text", "shard": number, "part": 0, "a": _packed(numbers), "b": b"\n".join(shard.names)}], SHARD_ROWS
     )
     cuts = np.searchsorted(keys, np.arange((1 << part_bits) + 1, dtype=np.uint64) << np.uint64(32))
     low = keys.astype(np.uint32)
     rows = [
-        {"kind": "keys", "shard": number, "part": part, "a": low[start:stop].tobytes(), "b": times[start:stop].tobytes()}
+        {"kind": "keys", "shard": number, "part": part, "a": low[start:stop].tobytes(), "b": _packed(times[start:stop])}
         for part, (start, stop) in enumerate(zip(cuts, cuts[1:])) if start < stop
     ]
     if rows:
@@ -129,7 +139,7 @@ def _make_shards(shard_bytes: int, part_bits: int, least: int, batches: Iterator
 def _frequent_keys(least: int, rows: pa.Table) -> pa.Table:
     """For each shard, those of its keys in this part that all shards together hold ``least`` times or more."""
     keys = [np.frombuffer(x, np.uint32) for x in rows["a"].to_pylist()]
-    times = np.concatenate([np.frombuffer(x, np.int32) for x in rows["b"].to_pylist()])
+    times = np.concatenate([_unpacked(x, np.int32) for x in rows["b"].to_pylist()])
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     enough = (np.bincount(place, times) >= least)[place]
     ends = np.cumsum([len(k) for k in keys])
@@ -172,7 +182,7 @@ def _count_phrases(part_bits: int, most_words: int, text: pa.Table, frequent: pa
     """Counts in a shard of its frequent words and of all phrases made of frequent pairs, and of all words of each language."""
     if not text.num_rows:
         return PHRASES.empty_table()
-    numbers, names = np.frombuffer(text["a"][0].as_py(), np.int32), text["b"][0].as_py().split(b"\n")
+    numbers, names = _unpacked(text["a"][0].as_py(), np.int32), text["b"][0].as_py().split(b"\n")
     keys = [np.frombuffer(x, np.uint32).astype(np.uint64) | np.uint64(part << 32)
             for part, x in zip(frequent["part"].to_pylist(), frequent["a"].to_pylist())]
     known = np.sort(np.concatenate([np.zeros(0, np.uint64), *keys]))
@@ -207,7 +217,7 @@ def _count_phrases(part_bits: int, most_words: int, text: pa.Table, frequent: pa
 
 
 def frequent_phrases(
-    spark: SparkSession, documents: DataFrame, least: int = 100, most_words: int = 5, shard_bytes: int = 16 << 20
+    spark: SparkSession, documents: DataFrame, least: int = 100, most_words: int = 5, shard_bytes: int = 8 << 20
 ) -> DataFrame:
     """(lang, phrase, n_words, times): every phrase of up to ``most_words`` words that ``documents`` hold ``least`` times or more.
 
