@@ -10,7 +10,8 @@ What is left of a shard is indexed: its suffixes are sorted, and the words befor
 form the Burrows-Wheeler transform. Suffixes that begin with the same phrase form an
 interval. All intervals are extended to the left at once, word by word up to the
 longest phrase, which gives every phrase with its count. The counts are
-summed over the shards, and phrases are scored from them.
+summed over the shards by longer keys, one shard that holds a frequent phrase spells it
+out, and phrases are scored from the sums.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ from pyspark.sql import functions as F
 from tabldot.llm.decontaminate import suffix_order
 from tabldot.session import ship_package, work_dir
 
-#: Lower-cases A-Z; marks what ends a piece of text with a byte that no UTF-8 text holds.
-END = b"\xff"
+#: Bytes that no UTF-8 text holds: the first ends a piece of text and a language, the second a name.
+END, BETWEEN = b"\xff", b"\xfe"
+#: Lower-cases A-Z and marks what ends a piece.
 NORMAL = bytes(END[0] if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Bytes of text split into words at once.
 CHUNK = 1 << 20
@@ -112,7 +114,7 @@ def _count_keys(shard: Shard, number: int, part_bits: int, least: int) -> Iterat
     order = np.argsort(keys)
     keys, times = keys[order], np.minimum(times[order], least).astype(np.int32)
     yield pa.RecordBatch.from_pylist(
-        [{"kind": "text", "shard": number, "part": 0, "a": _packed(numbers), "b": b"\n".join(shard.names)}], SHARD_ROWS
+        [{"kind": "text", "shard": number, "part": 0, "a": _packed(numbers), "b": BETWEEN.join(shard.names)}], SHARD_ROWS
     )
     cuts = np.searchsorted(keys, np.arange((1 << part_bits) + 1, dtype=np.uint64) << np.uint64(32))
     low = keys.astype(np.uint32)
@@ -175,14 +177,56 @@ def phrase_intervals(numbers: np.ndarray, most_words: int) -> Iterator[tuple[int
         yield length, order[found[starts]], np.diff(np.append(starts, len(found)))
 
 
-PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n_words", pa.int32()), ("times", pa.int64())])
+def _phrase_keys(words: np.ndarray, numbers: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit key of the phrase of ``length`` words at each place, from the keys of the words."""
+    keys = words[numbers[places]]
+    for ahead in range(1, length):
+        keys = (keys * np.uint64(0x9E3779B97F4A7C15)) ^ words[numbers[places + ahead]]
+        keys ^= keys >> np.uint64(29)
+    return keys
+
+
+class Vocabulary:
+    """Two independent keys of the words of a shard, and of its languages behind them.
+
+    One key tells phrases apart. The other deals them out to parts, whose number grows with
+    the texts, so that more texts do not bring more phrases with the same keys.
+    """
+
+    def __init__(self, names: list[bytes], part_bits: int):
+        self.part_bits = part_bits
+        languages = sorted({n.split(END)[0] for n in names[1:]})
+        self.names = [*names, *[language + END for language in languages]]
+        self.n_words = len(names)
+        self.keys, self.parts = (
+            np.fromiter((xxhash.xxh3_64_intdigest(n, seed) for n in self.names), np.uint64, len(self.names)) for seed in (1, 2)
+        )
+
+    def of(self, numbers: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Key and part of the phrases at the places."""
+        spread = _phrase_keys(self.parts, numbers, places, length) * np.uint64(0xD6E8FEB86659FD93)
+        part = spread >> np.uint64(64 - self.part_bits) if self.part_bits else np.zeros(len(places), np.uint64)
+        return _phrase_keys(self.keys, numbers, places, length), part.astype(np.int64)
+
+
+def _by_part(shard: int, parts: np.ndarray, keys: np.ndarray, times: np.ndarray) -> list[dict]:
+    order = np.lexsort((keys, parts))
+    parts, keys, times = parts[order], keys[order], times[order]
+    starts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])) if len(parts) else []
+    return [
+        {"shard": shard, "part": int(parts[start]), "a": keys[start:stop].tobytes(), "b": _packed(times[start:stop])}
+        for start, stop in zip(starts, [*starts[1:], len(parts)])
+    ]
+
+
+KEY_ROWS = pa.schema([("shard", pa.int64()), ("part", pa.int64()), ("a", pa.binary()), ("b", pa.binary())])
 
 
 def _count_phrases(part_bits: int, most_words: int, text: pa.Table, frequent: pa.Table) -> pa.Table:
     """Counts in a shard of its frequent words and of all phrases made of frequent pairs, and of all words of each language."""
     if not text.num_rows:
-        return PHRASES.empty_table()
-    numbers, names = _unpacked(text["a"][0].as_py(), np.int32), text["b"][0].as_py().split(b"\n")
+        return KEY_ROWS.empty_table()
+    numbers, names = _unpacked(text["a"][0].as_py(), np.int32), text["b"][0].as_py().split(BETWEEN)
     keys = [np.frombuffer(x, np.uint32).astype(np.uint64) | np.uint64(part << 32)
             for part, x in zip(frequent["part"].to_pylist(), frequent["a"].to_pylist())]
     known = np.sort(np.concatenate([np.zeros(0, np.uint64), *keys]))
@@ -193,27 +237,75 @@ def _count_phrases(part_bits: int, most_words: int, text: pa.Table, frequent: pa
         return known[np.minimum(place, len(known) - 1)] == own >> short if len(known) else np.zeros(len(own), bool)
 
     words, pairs = _keys(numbers, names)
-    times = np.bincount(numbers, minlength=len(names))
-    languages, own_words = zip(*(n.split(END) for n in names[1:])) if len(names) > 1 else ((), ())
-    kinds, kind_of = np.unique(np.array(languages, object), return_inverse=True) if languages else ((), np.zeros(0, int))
-    totals = np.bincount(kind_of, times[1:], len(kinds)).astype(np.int64)
-    single = np.flatnonzero(is_frequent(words[1:]))
-    found = [(kinds.tolist() if len(kinds) else [], [b""] * len(kinds), 0, totals),
-             ([languages[i] for i in single], [own_words[i] for i in single], 1, times[single + 1])]
+    times, vocabulary = np.bincount(numbers, minlength=len(names)), Vocabulary(names, part_bits)
+    every = np.arange(len(vocabulary.names))
+    language = {name: i for i, name in enumerate(vocabulary.names[len(names) :])}
+    totals = np.bincount([language[n.split(END)[0] + END] for n in names[1:]], times[1:], len(language)).astype(np.int64)
+    single = np.append(np.flatnonzero(is_frequent(words[1:])) + 1, every[len(names) :])
+    found = [(*vocabulary.of(every, single, 1), np.append(times, totals)[single])]
 
     goes_on = (pairs != 0) & is_frequent(pairs)
     kept = np.flatnonzero(goes_on | np.append(False, goes_on[:-1]))
     if len(kept):
         left = np.insert(numbers[kept], np.flatnonzero(~goes_on[kept]) + 1, 0)
         for length, places, counts in phrase_intervals(left, most_words):
-            rows = (left[places[:, None] + np.arange(length)] - 1).tolist()
-            phrases = [b" ".join([own_words[i] for i in row]) for row in rows]
-            found.append(([languages[row[0]] for row in rows], phrases, length, counts))
-    return pa.concat_tables([
-        pa.table([pa.array(lang, pa.binary()).cast(pa.string()), pa.array(phrase, pa.binary()).cast(pa.string()),
-                  pa.array(np.full(len(lang), n), pa.int32()), pa.array(counts, pa.int64())], schema=PHRASES)
-        for lang, phrase, n, counts in found
-    ])
+            found.append((*vocabulary.of(left, places, length), counts))
+    keys, parts, times = (np.concatenate(x) for x in zip(*found))
+    return pa.Table.from_pylist(_by_part(text["shard"][0].as_py(), parts, keys, times.astype(np.int64)), KEY_ROWS)
+
+
+def _sum_phrases(least: int, rows: pa.Table) -> pa.Table:
+    """The phrases of a part that all shards together hold ``least`` times or more, each with its count for one of its shards."""
+    keys = [np.frombuffer(x, np.uint64) for x in rows["a"].to_pylist()]
+    times = np.concatenate([_unpacked(x, np.int64) for x in rows["b"].to_pylist()])
+    distinct, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    totals = np.zeros(len(distinct), np.int64)
+    np.add.at(totals, place, times)
+    enough = totals >= least
+    holder = np.repeat(np.arange(len(keys)), [len(k) for k in keys])[first]
+    found = []
+    for row, shard in enumerate(rows["shard"].to_pylist()):
+        own = enough & (holder == row)
+        if own.any():
+            found += _by_part(shard, np.full(own.sum(), rows["part"][0].as_py()), distinct[own], totals[own])
+    return pa.Table.from_pylist(found, KEY_ROWS)
+
+
+PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n_words", pa.int32()), ("times", pa.int64())])
+
+
+def _name_phrases(part_bits: int, most_words: int, text: pa.Table, wanted: pa.Table) -> pa.Table:
+    """The words of the phrases whose keys are wanted of this shard."""
+    if not text.num_rows or not wanted.num_rows:
+        return PHRASES.empty_table()
+    numbers, names = _unpacked(text["a"][0].as_py(), np.int32), text["b"][0].as_py().split(BETWEEN)
+    keys = [np.frombuffer(x, np.uint64) for x in wanted["a"].to_pylist()]
+    parts = np.repeat(wanted["part"].to_numpy(), [len(k) for k in keys])
+    keys, times = np.concatenate(keys), np.concatenate([_unpacked(x, np.int64) for x in wanted["b"].to_pylist()])
+    order = np.lexsort((parts, keys))
+    keys, parts, times = keys[order], parts[order], times[order]
+    vocabulary, open_, rows = Vocabulary(names, part_bits), np.ones(len(keys), bool), []
+
+    def look_up(own: np.ndarray, places: np.ndarray, length: int) -> None:
+        own_keys, own_parts = vocabulary.of(own, places, length)
+        at = np.minimum(np.searchsorted(keys, own_keys), len(keys) - 1)
+        # Two parts may hold the same key.
+        for at in (at, np.minimum(at + 1, len(keys) - 1)):
+            same = np.flatnonzero((keys[at] == own_keys) & (parts[at] == own_parts) & open_[at])
+            found, first = np.unique(at[same], return_index=True)
+            open_[found] = False
+            for key, place in zip(found, places[same[first]]):
+                language, *_ = vocabulary.names[own[place]].split(END)
+                phrase = b" ".join(vocabulary.names[n].split(END)[1] for n in own[place : place + length])
+                rows.append((language.decode(), phrase.decode(), length if phrase else 0, int(times[key])))
+
+    look_up(np.arange(len(vocabulary.names)), np.arange(1, len(vocabulary.names)), 1)
+    inside = numbers != 0
+    for length in range(2, most_words + 1):
+        # Places from which so many words follow in the same piece.
+        inside = inside[:-1] & (numbers[length - 1 :] != 0)
+        look_up(numbers, np.flatnonzero(inside), length)
+    return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), PHRASES)], schema=PHRASES) if rows else PHRASES.empty_table()
 
 
 def frequent_phrases(
@@ -235,17 +327,13 @@ def frequent_phrases(
         partial(_make_shards, shard_bytes, part_bits, least), "kind string, shard long, part long, a binary, b binary"
     ).write.partitionBy("kind").parquet(f"{folder}/shards")
     shards = spark.read.schema("shard long, part long, a binary, b binary, kind string").parquet(f"{folder}/shards")
-    frequent = shards.where("kind = 'keys'").groupBy("part").applyInArrow(
-        lambda rows: _frequent_keys(least, rows), "shard long, part long, a binary"
-    )
-    counted = (
-        shards.where("kind = 'text'").groupBy("shard").cogroup(frequent.groupBy("shard"))
-        .applyInArrow(
-            lambda text, keys: _count_phrases(part_bits, most_words, text, keys), "lang string, phrase string, n_words int, times long"
-        )
-    )
-    counted.groupBy("lang", "phrase", "n_words").agg(F.sum("times").alias("times")).where(
-        (F.col("times") >= least) | (F.col("n_words") == 0)
+    texts = shards.where("kind = 'text'").groupBy("shard")
+    schema = "shard long, part long, a binary, b binary"
+    frequent = shards.where("kind = 'keys'").groupBy("part").applyInArrow(lambda rows: _frequent_keys(least, rows), "shard long, part long, a binary")
+    counted = texts.cogroup(frequent.groupBy("shard")).applyInArrow(lambda text, keys: _count_phrases(part_bits, most_words, text, keys), schema)
+    summed = counted.groupBy("part").applyInArrow(lambda rows: _sum_phrases(least, rows), schema)
+    texts.cogroup(summed.groupBy("shard")).applyInArrow(
+        lambda text, keys: _name_phrases(part_bits, most_words, text, keys), "lang string, phrase string, n_words int, times long"
     ).write.parquet(f"{folder}/counts")
     return spark.read.parquet(f"{folder}/counts")
 
@@ -271,7 +359,10 @@ def collocations(
     columns are ignored.
     """
     found = frequent_phrases(spark, documents, least, most_words, **options)
-    totals = found.where("n_words = 0").select("lang", F.col("times").alias("n"))
+    # Written on its own, so that Spark sees how small it is: one row for each language.
+    path = work_dir(spark, "languages")
+    found.where("n_words = 0").select("lang", F.col("times").alias("n")).write.parquet(path)
+    totals = spark.read.parquet(path)
     phrases = found.where("n_words > 1").select("lang", "phrase", "n_words", F.col("times").alias("a"))
     words = F.split("phrase", " ")
     parts = found.where("n_words > 0")

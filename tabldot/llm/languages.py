@@ -15,11 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabldot.llm.texts import text_slices, with_id
+from tabldot.llm.texts import in_share, text_slices, with_id
 from tabldot.session import ship_package
 
 N_GRAMS = 1 << 13
@@ -72,25 +73,50 @@ def scaled(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def _fitted(counts: np.ndarray, languages: np.ndarray, per_language: int) -> Centroids:
-    """Centroids that accept every text."""
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
-    vectors, names, centres = scaled(counts, idf), [], []
-    for name in np.unique(languages):
-        own = vectors[languages == name]
+class GramCounts:
+    """Gram counts of several texts without their zeros; indexing by rows gives these in full."""
+
+    def __init__(self, grams: pa.ListArray, times: pa.ListArray):
+        self.ends = np.append(0, np.cumsum(pc.list_value_length(grams).to_numpy(zero_copy_only=False)))
+        self.grams, self.times = (x.flatten().to_numpy(zero_copy_only=False).astype(np.int32) for x in (grams, times))
+
+    def __len__(self) -> int:
+        return len(self.ends) - 1
+
+    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
+        counts = np.zeros((len(rows), N_GRAMS), np.int32)
+        for own, row in zip(counts, rows):
+            part = slice(self.ends[row], self.ends[row + 1])
+            own[self.grams[part]] = self.times[part]
+        return counts
+
+
+def _slices(rows: np.ndarray) -> list[np.ndarray]:
+    """Rows in groups small enough to be held in full."""
+    return [rows[k : k + 256] for k in range(0, len(rows), 256)]
+
+
+def _fitted(counts: np.ndarray | GramCounts, languages: np.ndarray, rows: np.ndarray, per_language: int) -> Centroids:
+    """Centroids of some rows that accept every text. Only one language's vectors are held at a time."""
+    texts_with = sum((counts[part] > 0).sum(0) for part in _slices(rows))
+    idf = np.log((1 + len(rows)) / (1 + texts_with)).astype(np.float32) + 1
+    names, centres = [], []
+    for name in np.unique(languages[rows]):
+        own = np.concatenate([scaled(counts[part], idf) for part in _slices(rows[languages[rows] == name])])
         centre = own[np.linspace(0, len(own) - 1, min(per_language, len(own))).astype(int)]
         for _ in range(15):
             nearest = (own @ centre.T).argmax(1)
-            sums = np.stack([own[nearest == k].sum(0) for k in range(len(centre))])
-            kept = np.bincount(nearest, minlength=len(centre)) > 0
-            centre = sums[kept] / np.linalg.norm(sums[kept], axis=1, keepdims=True)
+            kept = np.unique(nearest)
+            sums = np.stack([(nearest == k).astype(np.float32) @ own for k in kept])
+            centre = sums / np.linalg.norm(sums, axis=1, keepdims=True)
         names += [name] * len(centre)
         centres.append(centre)
     return Centroids(np.array(names, object), np.concatenate(centres), idf, np.zeros(32, np.float32))
 
 
-def fit_centroids(counts: np.ndarray, languages: np.ndarray, per_language: int = 4) -> Centroids:
-    model = _fitted(counts, languages, per_language)
+def fit_centroids(counts: np.ndarray | GramCounts, languages: np.ndarray, per_language: int = 4) -> Centroids:
+    everything = np.arange(len(counts))
+    model = _fitted(counts, languages, everything, per_language)
     # Half of each language is measured against centroids of the other half, if there are two texts.
     cosine, half = np.full(len(counts), np.nan), np.full(len(counts), -1)
     for name in np.unique(languages):
@@ -98,9 +124,10 @@ def fit_centroids(counts: np.ndarray, languages: np.ndarray, per_language: int =
         if len(own) > 1:
             half[own] = np.arange(len(own)) % 2
     for k in (0, 1) if (half >= 0).any() else ():
-        other = half == 1 - k
-        cosine[half == k] = _fitted(counts[other], languages[other], per_language).predict(counts[half == k])[1]
-    sizes = size_class(counts)
+        other = _fitted(counts, languages, np.flatnonzero(half == 1 - k), per_language)
+        for part in _slices(np.flatnonzero(half == k)):
+            cosine[part] = other.predict(counts[part])[1]
+    sizes = np.concatenate([size_class(counts[part]) for part in _slices(everything)])
     for k in range(32):
         near = cosine[(abs(sizes - k) <= 1) & ~np.isnan(cosine)]
         # Too few labelled texts of this length tell nothing: accept all.
@@ -114,36 +141,39 @@ def _sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = [None if c is None else np.flatnonzero(c) for c in found]
         times = [None if c is None else c[g] for c, g in zip(found, grams)]
         yield pa.RecordBatch.from_arrays(
-            [rows.column("lang"), pa.array(grams, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64()))],
-            ["lang", "grams", "times"],
+            [rows.column("lang"), rows.column("place"), pa.array(grams, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64()))],
+            ["lang", "place", "grams", "times"],
         )
 
 
 def learn_languages(
-    spark: SparkSession, labelled: DataFrame, texts_per_language: int = 800, per_language: int = 4
+    spark: SparkSession, labelled: DataFrame, texts_per_language: int = 800, per_language: int = 4, most_texts: int = 20_000
 ) -> Centroids | None:
     """Centroids from ``labelled`` (doc_id, text, lang); None if no text has a letter and a label.
 
     About ``texts_per_language`` texts of each language, picked by a hash of doc_id and text, are
-    fitted. The gram counts of these reach the driver, nothing else.
+    fitted; fewer if there are so many languages that they would be more than ``most_texts``. The gram
+    counts of these reach the driver, nothing else. So what it holds depends on these numbers only.
     """
     ship_package(spark)
     usable = labelled.where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not sizes:
         return None
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_language / n))])
-    picked = usable.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    wanted = min(texts_per_language, most_texts / len(sizes))
+    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, wanted / n))])
+    place = F.xxhash64("doc_id", "text")
     sample = (
-        picked.select("lang", "text").mapInArrow(_sparse, "lang string, grams array<long>, times array<long>")
-        .where("grams is not null").orderBy("lang", F.hash("grams", "times")).collect()
+        usable.where(in_share(place, share[F.col("lang")])).select("lang", "text", place.alias("place"))
+        .mapInArrow(_sparse, "lang string, place long, grams array<long>, times array<long>")
+        .where("grams is not null").toArrow().sort_by([("lang", "ascending"), ("place", "ascending")]).combine_chunks()
     )
-    if not sample:
+    if not sample.num_rows:
         return None
-    counts = np.zeros((len(sample), N_GRAMS), np.int32)
-    for row, text in zip(counts, sample):
-        row[text["grams"]] = text["times"]
-    return fit_centroids(counts, np.array([r["lang"] for r in sample], object), per_language)
+    languages = np.array(sample["lang"].to_pylist(), object)
+    counts = GramCounts(*(sample[c].chunk(0) for c in ("grams", "times")))
+    del sample
+    return fit_centroids(counts, languages, per_language)
 
 
 def _predict(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -224,7 +224,10 @@ def near_duplicates(
     links = near_links(spark, distinct, max_distance)
     groups = connected_components(spark, links).withColumnRenamed("node", "bits")
     members = distinct.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
-    ids = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # Written first, so that the join can split a group of very many fingerprints.
+    folder = work_dir(spark, "components")
+    members.groupBy("component").agg(F.min("first_id").alias("component_id")).write.parquet(folder)
+    ids = spark.read.parquet(folder)
     return marked.join(members.join(ids, "component").select("bits", "component_id"), "bits").select(
         "doc_id", "bits", "component_id"
     )

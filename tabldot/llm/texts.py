@@ -50,6 +50,15 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0null")) for c in columns])
 
 
+def in_share(hashed: Column, share: Column | float) -> Column:
+    """Whether a 64-bit hash falls in the first ``share`` of all hashes, however small the share.
+
+    The lowest 20 bits decide first, then the others.
+    """
+    others = F.shiftrightunsigned(hashed, 20) / 2.0**44
+    return F.pmod(hashed, F.lit(1 << 20)) + others < share * F.lit(2.0**20)
+
+
 def keep_lines(text: Column, deleted: Column) -> Column:
     """``text`` without the lines whose 0-based numbers stand, in order, in ``deleted``."""
 

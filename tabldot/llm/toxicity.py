@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabldot.llm.texts import ASCII_WORDS, text_slices, with_id
+from tabldot.llm.texts import ASCII_WORDS, in_share, text_slices, with_id
 from tabldot.session import ship_package
 
 WINDOW, STRIDE = 32, 16
@@ -254,7 +254,7 @@ def learn_toxicity(
     if len(sizes) < 2:
         return None
     share = F.when(F.col("toxic") == 1, min(1.0, texts_per_label / sizes[1])).otherwise(min(1.0, texts_per_label / sizes[0]))
-    picked = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    picked = usable.where(in_share(F.xxhash64("doc_id"), share))
     short = documents.where(F.octet_length("text") <= longest).select("doc_id", "text")
     texts = short.join(F.broadcast(picked), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     sample = texts.orderBy(F.xxhash64("text"), "text", "toxic").collect()
