@@ -48,7 +48,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     found = near_duplicates(spark, docs.select(key.alias("doc_id"), "text"))
     first = found.select(F.col("component_id").alias("key")).distinct()
     # Rows equal in doc_id and text share the key; one of them stays.
-    return docs.withColumn("key", key).join(first, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
