@@ -40,12 +40,13 @@ class _Remembered(dict):
     """Makes missing values, and holds at most twice KEPT_RESULTS: new ones, and older ones until they are used again."""
 
     older: dict = {}
+    kept: int | None = None
 
     def make(self, key):
         raise NotImplementedError
 
     def __missing__(self, key):
-        if len(self) >= KEPT_RESULTS:
+        if len(self) >= (self.kept or KEPT_RESULTS):
             self.older = dict(self)
             self.clear()
         value = self.older.get(key)
@@ -233,8 +234,9 @@ class TextEncoder(_Remembered):
 _SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 
 
-def _encode(table: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(table: Broadcast, kept: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = table.value.encoder()
+    encoder.kept = encoder.pieces.kept = kept
     for rows, texts in text_slices(batches, "text", 1 << 20):
         packed = [encoder.encode(t.decode()) for t in texts]
         offsets = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
@@ -276,14 +278,15 @@ def token_table(spark: SparkSession, ranks_path: str) -> Broadcast:
     return spark.sparkContext.broadcast(TokenTable(read_ranks(ranks_path)))
 
 
-def encode_texts(documents: DataFrame, table: Broadcast) -> DataFrame:
+def encode_texts(documents: DataFrame, table: Broadcast, kept_results: int | None = None) -> DataFrame:
     """(doc_id, ids) for every row of ``documents`` (doc_id, text).
 
     ``ids`` are the token ids of the whole text without special tokens; a null text has
     none, as an empty one. Repeated rows each get their row. Other columns are ignored.
+    ``kept_results``, by default ``KEPT_RESULTS``, trades a worker's memory for time.
     """
     rows = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(partial(_encode, table), with_id(rows, "ids array<int>"))
+    return rows.mapInArrow(partial(_encode, table, kept_results), with_id(rows, "ids array<int>"))
 
 
 def decode_ids(encoded: DataFrame, table: Broadcast) -> DataFrame:

@@ -139,22 +139,33 @@ class FmIndex:
 
 
 class Phrases:
-    """The distinct windows of a block of benchmark items, as word numbers."""
+    """The distinct windows of a block of benchmark items, as word numbers; ``lengths`` counts their words."""
 
-    def __init__(self, items: list[tuple[str | None, str | None]], window: int):
+    def __init__(self, items: Iterator[tuple[str | None, str | None]], window: int):
         self.vocabulary: dict[bytes, int] = {}
-        self.items = [i for i, _ in items]
-        windows: dict[tuple[int, ...], set[int]] = {}
-        for item, (_, text) in enumerate(items):
+        self.items, texts = [], [np.zeros(window, np.int32)]
+        for item, text in items:
             words = (text or "").encode().translate(ASCII_WORDS).split()
-            numbers = tuple(self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words)
-            for start in range(max(1, len(numbers) - window + 1) if numbers else 0):
-                windows.setdefault(numbers[start : start + window], set()).add(item)
-        self.lengths = np.array([len(w) for w in windows], np.int64)
-        self.windows = np.zeros((len(windows), window), np.int64)
-        for row, numbers in enumerate(windows):
-            self.windows[row, : len(numbers)] = numbers
-        self.owners = [np.array(sorted(o)) for o in windows.values()]
+            self.items.append(item)
+            texts.append(np.fromiter((self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words), np.int32, len(words)))
+        sizes = np.array([len(t) for t in texts[1:]], np.int64)
+        n_windows = np.where(sizes > 0, np.maximum(1, sizes - window + 1), 0)
+        owners = np.repeat(np.arange(len(sizes)), n_windows)
+        numbers = np.concatenate([*texts[1:], texts[0]])
+        begin = np.cumsum(sizes) - sizes
+        starts = begin[owners] + np.arange(len(owners)) - (np.cumsum(n_windows) - n_windows)[owners]
+        lengths = np.minimum(window, sizes[owners])
+        windows = np.lib.stride_tricks.sliding_window_view(numbers, window)[starts]
+        windows[np.arange(window) >= lengths[:, None]] = 0
+        rows = np.ascontiguousarray(windows).view(np.dtype((np.void, 4 * window))).ravel()
+        _, first, which = np.unique(rows, return_index=True, return_inverse=True)
+        self.windows, self.lengths = windows[first], lengths[first]
+        pairs = np.unique(which * max(1, len(sizes)) + owners)
+        self._owners, self._ends = pairs % max(1, len(sizes)), np.searchsorted(pairs, np.arange(1, len(first) + 1) * max(1, len(sizes)))
+
+    def owners(self, window: int) -> np.ndarray:
+        """Numbers of the items that hold a window."""
+        return self._owners[self._ends[window - 1] if window else 0 : self._ends[window]]
 
 
 def _cut(text: bytes, spans: list[dict]) -> str:
@@ -173,13 +184,16 @@ def _scan(
     known: Phrases = phrases.value
     number = known.vocabulary.get
     for rows, texts in text_slices(batches, "text", shard_bytes):
-        split = [t.translate(ASCII_WORDS).split() for t in texts]
-        n_words = np.array([len(w) for w in split], np.int64)
+        parts = []
+        for text in texts:
+            words = text.translate(ASCII_WORDS).split()
+            parts.append(np.fromiter((number(w, 0) for w in words), np.int64, len(words)))
+        n_words = np.array([len(p) for p in parts], np.int64)
         starts = np.cumsum(n_words + 1) - n_words - 1
         sequence = np.zeros(int((n_words + 1).sum()), np.int64)
-        for start, words in zip(starts, split):
-            sequence[start : start + len(words)] = [number(w, 0) for w in words]
-        del split
+        for start, part in zip(starts, parts):
+            sequence[start : start + len(part)] = part
+        del parts
         spans = rows.column("spans").to_pylist()
         items = rows.column("items").to_pylist()
         hit_docs = np.empty(0, np.int64)
@@ -192,7 +206,7 @@ def _scan(
             docs = np.searchsorted(starts, at, side="right") - 1
             hit_docs = np.unique(docs)
             for doc, window in np.unique(np.stack([docs, which]), axis=1).T:
-                items[doc].extend(known.items[i] for i in known.owners[window] if known.items[i] is not None)
+                items[doc].extend(known.items[i] for i in known.owners(window) if known.items[i] is not None)
             change = np.zeros(len(sequence) + 1, np.int64)
             np.add.at(change, at, 1)
             np.add.at(change, at + known.lengths[which], -1)
@@ -217,7 +231,7 @@ def find_passages(
     window: int = 10,
     cut: bool = False,
     shard_bytes: int = 12 << 20,
-    block_bytes: int = 16 << 20,
+    block_bytes: int = 4 << 20,
 ) -> DataFrame:
     """(doc_id, text, n_words, spans, items) for every row of ``documents`` (doc_id, text).
 
@@ -246,7 +260,7 @@ def find_passages(
     )
     for block in range(n_blocks):
         part = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        phrases = spark.sparkContext.broadcast(Phrases([tuple(r) for r in part.toLocalIterator()], window))
+        phrases = spark.sparkContext.broadcast(Phrases(map(tuple, part.toLocalIterator()), window))
         found = found.mapInArrow(
             partial(_scan, phrases, shard_bytes),
             with_id(documents, "text string, n_words long, spans array<struct<start: long, stop: long>>, items array<string>"),
