@@ -63,7 +63,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids): the token ids of every document."""
-    encoded = encode_texts(docs, token_table(spark, multilingual_ranks()))
+    # The workers still hold memory of the stages before.
+    encoded = encode_texts(docs, token_table(spark, multilingual_ranks()), kept_results=80_000)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
