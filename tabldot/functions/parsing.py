@@ -21,12 +21,15 @@ def parse_price(text: Column) -> Column:
     return F.when(found != "", number.try_cast("double"))
 
 
-def parse_surcharge(raw: Column) -> Column:
-    """A ``data-price`` attribute as lira; missing, empty or unreadable (``'12,5'``) is 0.0."""
+def read_surcharge(raw: Column) -> Column:
+    """A ``data-price`` attribute as lira; NULL when missing, empty or unreadable (``'12,5'``)."""
     trimmed = F.regexp_replace(raw, f"^{_WS}+|{_WS}+$", "")
-    return F.coalesce(
-        F.when(trimmed.rlike(SURCHARGE_PATTERN), trimmed.try_cast("double")), F.lit(0.0)
-    )
+    return F.when(trimmed.rlike(SURCHARGE_PATTERN), trimmed.try_cast("double"))
+
+
+def parse_surcharge(raw: Column) -> Column:
+    """A ``data-price`` attribute as lira; one that can't be read is 0.0."""
+    return F.coalesce(read_surcharge(raw), F.lit(0.0))
 
 
 def parse_choose(raw: Column) -> Column:

@@ -19,7 +19,7 @@ from tabldot.plans import compose as comp
 from tabldot.plans import poll_history as hist
 from tabldot.plans import snapshot_reports as rep
 from tabldot.plans import voting as vote
-from tabldot.plans.checks import require_passed
+from tabldot.plans.checks import column_checks, write_checked
 from tabldot.session import apply_job_settings, exists, ship_package, work_dir
 from tabldot.sources import tables
 from tabldot.sources.schemas import MENU_COLUMNS, VOTE_COLUMNS
@@ -73,9 +73,9 @@ def calorie_lookup(spark, root, warehouse: str | None = None) -> DataFrame:
     wh = Warehouse(spark, root, warehouse, "calories")
     lookup = cal_plan.calorie_lookup(tables.read_table(spark, root, "menus"))
     staged = wh.staging("calories")
-    lookup.write.mode("overwrite").parquet(staged)
+    failed = write_checked(lookup, staged, column_checks(cal_plan.REQUIRED))
     result = spark.read.parquet(staged)
-    if not cal_plan.calorie_checks(result).where(~F.col("passed")).take(1):
+    if not failed:
         tables.replace_table(result, wh.table("calories"))
     return result
 
@@ -404,6 +404,11 @@ def branch_guard_failures(spark, root):
     return cap.branch_guard_failures(_read(spark, root, "page_captures"), _read(spark, root, "branches"))
 
 
+def missing_markup(spark, root):
+    """How often captured pages lack what the extractor reads, per day and element."""
+    return cap.missing_markup(_capture_run(spark, root).parsed())
+
+
 def capture_run_report(spark, root):
     return cap.capture_run_report(_read(spark, root, "page_captures"))
 
@@ -464,15 +469,16 @@ def write_quarantine(wh: Warehouse, rejected: DataFrame, considered: DataFrame)
 
 
 def build_snapshot(wh: Warehouse, captures: DataFrame, branches: DataFrame,
-                   with_accepted: bool = False):
-    """Quarantine rejected days, check the snapshot, stage it; returns the staged rows
-    (and, with ``with_accepted``, the accepted branch days as well)."""
-    run = cap.CaptureRun(captures, branches, wh.staging("parsed"))
+                   with_accepted: bool = False, find_pages=None):
+    """Quarantine rejected days, stage the snapshot and check it on the way; returns the staged
+    rows (and, with ``with_accepted``, the accepted branch days as well). ``find_pages``: see
+    :class:`CaptureRun`; then only the days of ``captures`` are used."""
+    run = cap.CaptureRun(captures, branches, wh.staging("parsed"), find_pages)
     write_quarantine(wh, run.quarantine(), captures.select("branch_id", "menu_date").distinct())
     staged = wh.staging("snapshot")
-    run.snapshot().write.mode("overwrite").parquet(staged)
+    if failed := write_checked(run.snapshot(), staged, cap.snapshot_checks()):
+        raise ValueError(f"snapshot: quality checks failed, stored menus left as they are: {failed}")
     snapshot = tables.read_path(wh.spark, staged, "menus")
-    require_passed(cap.snapshot_checks(snapshot), "snapshot")
     if with_accepted:
         return snapshot, run.accepted_days().select("branch_id", "menu_date")
     return snapshot

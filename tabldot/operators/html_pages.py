@@ -153,7 +153,8 @@ class PageReader(HTMLParser):
 
         ``group_index`` counts all groups of the page, so dropping bread later leaves gaps.
         The rule is the text of the first ``span`` that begins after the group's title, wherever
-        it sits in the page. Options without an ``input`` can't be ordered and are left out.
+        it sits in the page. Options without an ``input`` can't be ordered and are left out;
+        ``n_listed`` counts them as well, and ``n_unnamed`` all without a description.
         """
         return [
             {
@@ -162,6 +163,9 @@ class PageReader(HTMLParser):
                 "group_rule": group.text_of("rule", ""),
                 "choose_raw": group.attrs.get("data-choose"),
                 "group_required": "required" in group.found,
+                "has_name": "title" in group.found,
+                "n_listed": len(group.options),
+                "n_unnamed": sum("description" not in o.found for o in group.options),
                 "options": [
                     _option(number, option)
                     for number, option in enumerate((o for o in group.options if "input" in o.found), start=1)
@@ -202,7 +206,7 @@ CARD_TYPE = (
 )
 GROUP_TYPE = (
     "array<struct<group_index:bigint, group_name:string, group_rule:string, choose_raw:string, "
-    "group_required:boolean, options:array<struct<option_pos:bigint, option_id:string, "
+    "group_required:boolean, has_name:boolean, n_listed:bigint, n_unnamed:bigint, options:array<struct<option_pos:bigint, option_id:string, "
     "option_type:string, price_raw:string, option_name:string>>>>"
 )
 

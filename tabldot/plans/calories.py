@@ -47,9 +47,13 @@ def calorie_lookup(menus: DataFrame) -> DataFrame:
     return score(dishes).select("menu_date", "dish", "group_name", "approx_calories")
 
 
+# Columns of the lookup that may not be NULL.
+REQUIRED = ["menu_date", "dish", "approx_calories"]
+
+
 def calorie_checks(calories: DataFrame) -> DataFrame:
     """The lookup's declared not-null checks, one row per checked column."""
-    return not_null_checks(calories, ["menu_date", "dish", "approx_calories"])
+    return not_null_checks(calories, REQUIRED)
 
 
 def dish_calorie_components(menus: DataFrame) -> DataFrame:

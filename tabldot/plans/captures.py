@@ -15,13 +15,15 @@ landing page lacks the branch token, or a target card has no captured product pa
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabldot.functions.constants import BREAD_GROUP, TARGET_SLUGS
-from tabldot.functions.parsing import parse_choose, parse_price, parse_surcharge, product_url, slug_of
+from tabldot.functions.parsing import parse_choose, parse_price, parse_surcharge, product_url, read_surcharge, slug_of
 from tabldot.operators.html_pages import parse_pages, parsed_schema
-from tabldot.plans.checks import table_checks
+from tabldot.plans.checks import Check, column_checks
 from tabldot.session import checkpointed
 from tabldot.sources.schemas import MENU_COLUMNS
 
@@ -102,18 +104,28 @@ HEX_DIGITS = "0123456789abcdef"
 HEX_REVERSED = "fedcba9876543210"
 
 
-def latest_parsed(captures: DataFrame, branches: DataFrame, keep=None) -> DataFrame:
+Keep = Callable[[DataFrame, str], DataFrame]
+
+
+def latest_parsed(captures: DataFrame, branches: DataFrame, keep: Keep | None = None) -> DataFrame:
     """The parse of the capture that counts for every page, without shuffling html.
 
-    Every capture is parsed where it is read. The winner per page is the greatest
-    (scraped_at, status, final_url), one max-aggregate over the compact parse output that
-    also tells whether different htmls share that key (their greatest and least digests
-    differ). The result is kept once (``keep(df, name)`` materialises it; by default a
-    checkpoint), so the Python parse runs a single time. Only tied pages -- among which the
-    greater html wins -- reread their captures and parse the chosen html again.
+    Every capture is parsed where it is read; only pages whose tie html must settle are read again.
+    """
+    return latest_of(parse_captures(captures, branches), lambda tied: capture_facts(captures, branches), keep)
+
+
+def latest_of(parsed: DataFrame, reread: Callable[[DataFrame], DataFrame], keep: Keep | None = None) -> DataFrame:
+    """Of captures parsed by :func:`parse_captures`, the one that counts for every page.
+
+    The winner per page is the greatest (scraped_at, status, final_url), one max-aggregate over
+    the compact parse output that also tells whether different htmls share that key (their
+    greatest and least digests differ). The result is kept once (``keep(df, name)`` materialises
+    it; by default a checkpoint), so the Python parse runs a single time. Only tied pages --
+    among which the greater html wins -- need their html: ``reread`` gets their keys and returns
+    captures with :func:`capture_facts` that hold them, and the chosen html is parsed again.
     """
     keep = keep or (lambda df, name: checkpointed(df))
-    parsed = parse_captures(captures, branches)
     fields = [c for c in parsed.columns if c not in PAGE_KEY]
     rest = [c for c in fields if c not in WIN_KEY + ["html_sha"]]
     reversed_sha = F.translate("html_sha", HEX_DIGITS, HEX_REVERSED)
@@ -126,17 +138,21 @@ def latest_parsed(captures: DataFrame, branches: DataFrame, keep=None) -> DataFr
     columns = [c for c in parsed.columns if c != "_slug"]
     if not winners.where("_tied").take(1):
         return winners.select(*columns)
-    # Null-safe matching: a tied key may hold a NULL final_url (or other NULL part).
-    keys = PAGE_KEY + WIN_KEY
-    tied_keys = (winners.where("_tied").select(*[F.col(k).alias(f"_t_{k}") for k in keys]))
-    facts = capture_facts(captures, branches).withColumn("_slug", F.coalesce("menu_slug", F.lit("")))
-    candidates = facts.join(tied_keys, [facts[k].eqNullSafe(tied_keys[f"_t_{k}"]) for k in keys], "left_semi")
+    tied_keys = winners.where("_tied").select(*PAGE_KEY, *WIN_KEY)
+    facts = reread(tied_keys).withColumn("_slug", F.coalesce("menu_slug", F.lit("")))
     others = [c for c in facts.columns if c not in PAGE_KEY + ["html"]]
-    chosen = candidates.groupBy(*PAGE_KEY).agg(F.max(F.struct("html", *others)).alias("c")).select(*PAGE_KEY, "c.*")
+    chosen = with_keys(facts, tied_keys).groupBy(*PAGE_KEY).agg(
+        F.max(F.struct("html", *others)).alias("c")).select(*PAGE_KEY, "c.*")
     settled = parse(chosen).select(*columns)
     return keep(winners.where(~F.col("_tied")).select(*columns).unionByName(settled), "settled")
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose page and winning key are in ``keys``. NULL equals NULL, as a key may hold a NULL final_url."""
+    other = keys.select(*[F.col(k).alias(f"_t_{k}") for k in keys.columns])
+    return rows.join(other, [rows[k].eqNullSafe(other[f"_t_{k}"]) for k in keys.columns], "left_semi")
+
+
 def parse_all(captures: DataFrame) -> DataFrame:
     """Parse every capture row (duplicates included), for format audits."""
     rows = captures.select(
@@ -150,22 +166,52 @@ def parse_all(captures: DataFrame) -> DataFrame:
 
 def branch_guard_failures(captures: DataFrame, branches: DataFrame) -> DataFrame:
     """Landing captures whose page does not show the expected branch (or whose branch is
-    unknown). The html is only scanned in place; the latest-capture test joins a small
-    per-day aggregate without html."""
+    unknown); a missing html shows none. ``is_latest`` marks the capture that counts for the day,
+    chosen as in :func:`latest_pages`. One row per distinct capture."""
     landing = captures.where(F.col("menu_slug").isNull())
     tokens = branches.select("branch_id", "branch_token")
-    joined = landing.join(tokens, "branch_id", "left")
-    lacks = F.col("branch_token").isNull() | ~F.col("html").contains(F.col("branch_token"))
+    identity = F.struct("scraped_at", "status", "final_url", F.sha2("html", 256).alias("html_sha"))
+    has_token = F.coalesce(F.col("html").contains(F.col("branch_token")), F.lit(False))
     other_case = F.coalesce(F.lower(F.col("html")).contains(F.lower(F.col("branch_token"))), F.lit(False))
-    failures = joined.where(lacks).select(
-        "branch_id", "menu_date", "scraped_at", other_case.alias("token_other_case"),
-        "final_url", "status", F.sha2("html", 256).alias("_h"),
-    ).distinct()
-    newest = landing.groupBy(*DAY).agg(F.max("scraped_at").alias("_newest"))
-    return failures.join(newest, DAY).select(
-        "branch_id", "menu_date", "scraped_at", "token_other_case",
-        (F.col("scraped_at") == F.col("_newest")).alias("is_latest"),
-    )
+    failures = landing.join(tokens, "branch_id", "left").where(~has_token).select(
+        *DAY, identity.alias("capture"), other_case.alias("token_other_case")).distinct()
+    latest = latest_pages(landing).select(*DAY, identity.alias("latest"))
+    return failures.join(latest, DAY).select(
+        *DAY, "capture.scraped_at", "token_other_case", F.col("capture").eqNullSafe(F.col("latest")).alias("is_latest"))
+
+
+def missing_markup(pages: DataFrame) -> DataFrame:
+    """Per day and element, how many places of the parsed ``pages`` should hold it and how many lack it.
+
+    Only pages that can be trusted count: those with ``ok``, and of product pages those that were not
+    redirected. An element without text is there; a price or number that can't be read is not.
+    """
+    on_product = F.coalesce(F.col("final_url").contains(F.concat(F.lit("/product/"), F.col("menu_slug"))), F.lit(False))
+    sound = pages.where(F.col("ok") & (F.col("is_landing") | on_product))
+    size = lambda places: F.size(places).cast("bigint")
+    lacking = lambda places, has: size(F.filter(places, lambda x: ~F.coalesce(has(x), F.lit(False))))
+    total = lambda field: F.aggregate("groups", F.lit(0).cast("bigint"), lambda n, g: n + g[field])
+    page = lambda own: own.cast("bigint")
+    options = F.flatten(F.transform("groups", lambda g: g["options"]))
+    counts = {
+        "landing_page": (page(F.col("is_landing")), page(F.col("is_landing") & (F.size("cards") == 0))),
+        "product_page": (page(~F.col("is_landing")), page(~F.col("is_landing") & (F.size("groups") == 0))),
+        "card_link": (size("cards"), lacking("cards", lambda c: c["has_link"])),
+        "card_name": (size("cards"), lacking("cards", lambda c: c["h6_text"].isNotNull())),
+        "card_description": (size("cards"), lacking("cards", lambda c: c["p_text"].isNotNull())),
+        "card_price": (size("cards"), lacking("cards", lambda c: parse_price(c["card_text"]).isNotNull())),
+        "group_name": (size("groups"), lacking("groups", lambda g: g["has_name"])),
+        "group_choose": (size("groups"), lacking("groups", lambda g: g["choose_raw"].rlike(r"^[0-9]+\z"))),
+        "option_input": (total("n_listed"), total("n_listed") - size(options)),
+        "option_name": (total("n_listed"), total("n_unnamed")),
+        "option_price": (size(options), lacking(options, lambda o: read_surcharge(o["price_raw"]).isNotNull())),
+    }
+    rows = F.array(*[
+        F.struct(F.lit(element).alias("element"), n_total.alias("n_total"), n_missing.alias("n_missing"))
+        for element, (n_total, n_missing) in counts.items()
+    ])
+    return sound.select("menu_date", F.inline(rows)).groupBy("menu_date", "element").agg(
+        F.sum("n_total").alias("n_total"), F.sum("n_missing").alias("n_missing")).where("n_total > 0")
 
 
 def capture_run_report(captures: DataFrame) -> DataFrame:
@@ -220,9 +266,12 @@ class CaptureRun:
     ``stage`` decides how the parsed pages are kept for their several consumers: a folder
     path writes them there as Parquet (a lineage cut that survives lost executors);
     ``None`` uses ``DataFrame.checkpoint()`` into the session's checkpoint folder.
+    ``find_pages`` finds the parsed pages another way, for captures that were parsed before.
     """
 
-    def __init__(self, captures: DataFrame, branches: DataFrame, stage: str | None = None):
+    def __init__(self, captures: DataFrame, branches: DataFrame, stage: str | None = None,
+                 find_pages: Callable[[Keep], DataFrame] | None = None):
+        self.find_pages = find_pages or (lambda keep: latest_parsed(captures, branches, keep))
         self.captures = captures
         self.branches = branches
         self.stage = stage
@@ -250,7 +299,7 @@ class CaptureRun:
     def parsed(self) -> DataFrame:
         """The parse of every page's latest capture, materialised once for all steps."""
         if self._parsed is None:
-            self._parsed = latest_parsed(self.captures, self.branches, keep=lambda df, name: self._keep(name, lambda: df))
+            self._parsed = self.find_pages(lambda df, name: self._keep(name, lambda: df))
         return self._parsed
 
     # -- day checks --------------------------------------------------------------------
@@ -421,9 +470,9 @@ def null_row_type():
     ])
 
 
-def snapshot_checks(snapshot: DataFrame) -> DataFrame:
-    """The checks a snapshot must pass before it is written."""
-    return table_checks(snapshot, ["menu_date", "menu_id", "menu_slug"], {"menu_slug": TARGET_SLUGS})
+def snapshot_checks() -> list[Check]:
+    """The checks a snapshot must pass before it reaches the stored table."""
+    return column_checks(["menu_date", "menu_id", "menu_slug"], {"menu_slug": TARGET_SLUGS})
 
 
 def refresh(stored: DataFrame, snapshot: DataFrame) -> DataFrame:

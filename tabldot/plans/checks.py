@@ -6,11 +6,14 @@ job can read it on the Spark driver and refuse to write when any check fails.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+#: A check's name, its column, and what holds for a row that violates it.
+Check = tuple[str, str, Column]
 
-def _report(df: DataFrame, checks: list[tuple[str, str, F.Column]]) -> DataFrame:
+
+def _report(df: DataFrame, checks: list[Check]) -> DataFrame:
     counts = df.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])
     rows = F.array(
         *[
@@ -22,26 +25,30 @@ def _report(df: DataFrame, checks: list[tuple[str, str, F.Column]]) -> DataFrame
     return counts.select(F.inline(rows)).withColumn("passed", F.col("violations") == 0)
 
 
-def not_null_checks(df: DataFrame, columns: list[str]) -> DataFrame:
-    return _report(df, [("not_null", c, F.col(c).isNull()) for c in columns])
-
-
-def table_checks(df: DataFrame, not_null: list[str], accepted: dict[str, list[str]]) -> DataFrame:
+def column_checks(not_null: list[str], accepted: dict[str, list[str]] | None = None) -> list[Check]:
     """Not-null checks, then accepted-values checks (NULLs are left to the not-null checks)."""
     checks = [("not_null", c, F.col(c).isNull()) for c in not_null]
-    checks += [
-        ("accepted_values", c, F.col(c).isNotNull() & ~F.col(c).isin(values))
-        for c, values in accepted.items()
+    return checks + [
+        ("accepted_values", c, F.col(c).isNotNull() & ~F.col(c).isin(values)) for c, values in (accepted or {}).items()
     ]
-    return _report(df, checks)
 
 
-def failed(report: DataFrame) -> list[tuple[str, str, int]]:
-    """Failed checks of a report (a few rows, read on the Spark driver)."""
-    return [(r["check"], r["column"], r["violations"]) for r in report.where(~F.col("passed")).collect()]
+def not_null_checks(df: DataFrame, columns: list[str]) -> DataFrame:
+    return _report(df, column_checks(columns))
+
+
+def table_checks(df: DataFrame, not_null: list[str], accepted: dict[str, list[str]]) -> DataFrame:
+    return _report(df, column_checks(not_null, accepted))
+
 
+def write_checked(rows: DataFrame, path: str, checks: list[Check]) -> list[tuple[str, str, int]]:
+    """Write ``rows`` to ``path`` and return the checks that failed, with their violations.
 
-def require_passed(report: DataFrame, what: str) -> None:
-    bad = failed(report)
-    if bad:
-        raise ValueError(f"{what}: quality checks failed, nothing written: {bad}")
+    Violations are counted as the rows are written, so nothing is read again for it. A task that
+    runs twice may count twice; none are counted only if there are none.
+    """
+    seen = Observation()
+    counts = [F.count_if(condition).alias(f"c{i}") for i, (_, _, condition) in enumerate(checks)]
+    rows.observe(seen, *counts).write.mode("overwrite").parquet(path)
+    found = seen.get
+    return [(check, column, found[f"c{i}"]) for i, (check, column, _) in enumerate(checks) if found.get(f"c{i}")]

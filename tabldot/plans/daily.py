@@ -11,6 +11,7 @@ from tabldot.plans import calories as cal_plan
 from tabldot.plans import captures as cap
 from tabldot.plans import compose as comp
 from tabldot.plans import voting as vote
+from tabldot.plans.checks import column_checks, write_checked
 from tabldot.sources import tables
 
 DAY = ["branch_id", "menu_date"]
@@ -42,9 +43,9 @@ def daily_lunch_run(wh, created_at=None, seed=0) -> DataFrame:
 
     lookup = cal_plan.calorie_lookup(menus)
     staged = wh.staging("calories")
-    lookup.write.mode("overwrite").parquet(staged)
+    failed = write_checked(lookup, staged, column_checks(cal_plan.REQUIRED))
     lookup = spark.read.parquet(staged)
-    if not cal_plan.calorie_checks(lookup).where(~F.col("passed")).take(1):
+    if not failed:
         tables.replace_table(lookup, wh.table("calories"))
     calories = spark.read.parquet(wh.table("calories")) if _has(wh, "calories") else lookup
 
@@ -67,6 +68,8 @@ def captures_to_winners(wh, created_at=None, updated_at=None, seed=0) -> DataFra
 
     The message of a day's poll is the greatest one in ``day_posts``, its votes lie in
     ``day_reactions``. Polls without a message stay open. Polls stored before are untouched.
+    A run repeated with the same ``created_at`` collects its own polls again, so it returns the
+    same winners, also when the first stopped after closing them.
     """
     from tabldot.jobs import staged_in
 
@@ -74,10 +77,12 @@ def captures_to_winners(wh, created_at=None, updated_at=None, seed=0) -> DataFra
     created_at = _instant(created_at)
     days = daily_lunch_run(wh, created_at, seed).select(*DAY).distinct()
     stored = wh.stored("votes")
-    is_new = (F.col("created_at") == F.lit(created_at)) & F.col("updated_at").isNull()
+    is_new = F.col("created_at") == F.lit(created_at)
+    collected = ("message_ts", "responses", "tally", "summary", "updated_at")
     # The polls of a run share their instant; a microsecond for each day tells them apart.
     apart = F.timestamp_micros(F.unix_micros(F.lit(created_at).cast("timestamp")) + F.unix_date("menu_date"))
-    polls = stored.where(is_new).join(days, DAY, "left_semi").withColumn("created_at", apart)
+    polls = stored.where(is_new).join(days, DAY, "left_semi").withColumns(
+        {"created_at": apart} | {c: F.lit(None).cast(stored.schema[c].dataType) for c in collected})
     posts = tables.read_table(spark, wh.root, "day_posts").withColumn("created_at", apart)
     collection = vote.Collection(
         polls, posts.select("branch_id", "created_at", "message_ts"), tables.read_table(spark, wh.root, "day_reactions"),

@@ -27,11 +27,6 @@ def log_batch(batch: DataFrame, log_path: str, batch_id: int, partition: str | N
      .partitionBy(*parts).parquet(log_path))
 
 
-def read_log(spark: SparkSession, log_path: str, name: str) -> DataFrame:
-    columns = schemas.TABLES[name].fieldNames()
-    return spark.read.parquet(log_path).select(*columns)
-
-
 def seed_copy(spark: SparkSession, source: DataFrame, path: str) -> None:
     """Write ``source`` to ``path`` partitioned by menu_date, once."""
     from tabldot.session import exists
