@@ -17,6 +17,7 @@ from tabldot.plans import calories as cal_plan
 from tabldot.plans import captures as cap
 from tabldot.plans import compose as comp
 from tabldot.plans import poll_history as hist
+from tabldot.plans import repairs as fix
 from tabldot.plans import snapshot_reports as rep
 from tabldot.plans import voting as vote
 from tabldot.plans.checks import column_checks, write_checked
@@ -330,6 +331,11 @@ def multi_voters(spark, root):
     return _collection(spark, root).multi_voters()
 
 
+def vote_reminders(spark, root, day=None):
+    return vote.vote_reminders(_read(spark, root, "votes"), _read(spark, root, "posted"),
+                               _read(spark, root, "reactions"), _read(spark, root, "users"), day)
+
+
 def vote_counts(spark, root):
     return _collection(spark, root).vote_counts().select("branch_id", "created_at", "index", "label", "votes")
 
@@ -390,6 +396,30 @@ def record_message_ids(spark, root, warehouse: str | None = None):
     return rewrite_votes(wh, filled, changed)
 
 
+# --- repairs ----------------------------------------------------------------------------
+
+def clean_menu_history(spark, root, warehouse: str | None = None):
+    """A repaired copy of all stored menus, written as the table ``menu_history``."""
+    wh = Warehouse(spark, root, warehouse, "history")
+    menus, stage = tables.read_table(spark, root, "menus"), staged_in(wh)
+    # Both are small, which Spark sees once they are written.
+    spellings, usual = stage(fix.main_spellings(menus), "spellings"), stage(fix.usual_prices(menus), "usual-prices")
+    tables.write_partitioned(fix.clean_menu_history(menus, spellings, usual), wh.table("menu_history"))
+    return tables.read_path(spark, wh.table("menu_history"), "menus").select(*MENU_COLUMNS)
+
+
+def repair_open_polls(spark, root, seed=0, warehouse: str | None = None):
+    """Replace dishes of open polls that their menus no longer offer; returns the meals concerned."""
+    wh = Warehouse(spark, root, warehouse, "repairs")
+    stored, menus = wh.stored("votes"), wh.table("menus")
+    has_own = exists(spark, f"{menus}/_SUCCESS")
+    menus = tables.read_path(spark, menus, "menus") if has_own else tables.read_table(spark, root, "menus")
+    lost = staged_in(wh)(fix.lost_meals(stored, menus, seed), "lost-meals")
+    changed = lost.where("repaired").select("menu_date")
+    rewrite_votes(wh, fix.with_repairs(stored, lost), changed)
+    return fix.repair_report(lost)
+
+
 # --- captures ---------------------------------------------------------------------------
 
 def _capture_run(spark, root, stage: str | None = None) -> cap.CaptureRun:

@@ -230,19 +230,23 @@ def _turkish_norm(names: pd.Series) -> pd.Series:
     return names.map(norm)
 
 
-def dish_variants(menus: DataFrame) -> DataFrame:
-    """Dish spellings equal after NFC, Turkish lower-casing and white-space folding.
+def with_norm(names: DataFrame, column: str) -> DataFrame:
+    """``names`` with ``norm``, equal for spellings that differ in case or white space only.
 
     Unicode normalisation has no built-in Spark function, so it runs as a vectorized pandas
-    UDF -- once per distinct raw name, after the rows were aggregated to names.
+    UDF; call it once per distinct name.
     """
-    norm_udf = F.pandas_udf(_turkish_norm, "string")
-    names = (
+    return names.withColumn("norm", F.pandas_udf(_turkish_norm, "string")(F.col(column)))
+
+
+def dish_variants(menus: DataFrame) -> DataFrame:
+    """Dish spellings equal after NFC, Turkish lower-casing and white-space folding."""
+    names = with_norm(
         orderable_rows(menus)
         .where(F.col("option_name").isNotNull())
         .groupBy(F.col("option_name").alias("raw"))
-        .agg(F.count("*").alias("n"))
-        .withColumn("norm", norm_udf(F.col("raw")))
+        .agg(F.count("*").alias("n")),
+        "raw",
     )
     return (
         names.groupBy("norm")

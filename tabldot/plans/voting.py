@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabldot.functions import polls as pf
@@ -97,6 +97,35 @@ def orphan_reactions(reactions: DataFrame, votes: DataFrame, posted: DataFrame)
         "branch_id", "message_ts", "n_rows", F.coalesce("n_users", F.lit(0)).cast("bigint").alias("n_users"))
 
 
+def person_name() -> Column:
+    """The real name if there is one, else the handle, else the id."""
+    real = F.when(F.col("real_name").isNotNull() & (F.col("real_name") != ""), F.col("real_name"))
+    return F.coalesce(real, F.col("handle"), F.col("user_id"))
+
+
+def vote_reminders(votes: DataFrame, posted: DataFrame, reactions: DataFrame, users: DataFrame, day=None) -> DataFrame:
+    """Whom to remind of each poll with a message: people with a profile who voted in an earlier
+    closed poll of the branch and have no valid vote in this one. ``day`` restricts the polls."""
+    awaiting = votes.where(F.col("updated_at").isNull())
+    if day is not None:
+        awaiting = awaiting.where(F.col("menu_date") == F.lit(day).cast("date"))
+    polls = pending_polls(awaiting, posted).where("has_message").select(*POLL, "menu_date", "message_id")
+    # One row per person and branch; the days on which someone voted are as few as the calendar's.
+    voters = (
+        votes.where(F.col("updated_at").isNotNull())
+        .select("branch_id", "menu_date", F.explode(pf.decode_responses(F.col("responses"))).alias("r"))
+        .groupBy("branch_id", F.col("r.user_id").alias("user_id")).agg(F.collect_set("menu_date").alias("days"))
+    )
+    people = users.where(~F.col("is_bot")).select("user_id", "real_name", F.col("name").alias("handle"))
+    voted = Collection(awaiting, posted, reactions, users).ballots().select(*POLL, "user_id")
+    last = F.array_max(F.filter("days", lambda d: d < F.col("menu_date")))
+    return (
+        polls.join(voters.join(people, "user_id"), "branch_id").withColumn("last_voted", last)
+        .where(F.col("last_voted").isNotNull()).join(voted, [*POLL, "user_id"], "left_anti")
+        .select(*POLL, "menu_date", "message_id", "user_id", person_name().alias("name"), "last_voted")
+    )
+
+
 class Collection:
     """Every intermediate of one vote collection, built lazily from the four tables."""
 
@@ -182,10 +211,7 @@ class Collection:
         labels = self.poll_meals().select(*POLL, F.col("index").alias("choice_index"), F.col("label").alias("choice"))
         profiles = self.users.select("user_id", "real_name", F.col("name").alias("handle"))
         named = chosen.join(labels, [*POLL, "choice_index"]).join(profiles, "user_id", "left")
-        name = F.coalesce(
-            F.when(F.col("real_name").isNotNull() & (F.col("real_name") != ""), F.col("real_name")),
-            F.col("handle"), F.col("user_id"))
-        return named.select(*POLL, "user_id", name.alias("name"), "choice_index", "choice")
+        return named.select(*POLL, "user_id", person_name().alias("name"), "choice_index", "choice")
 
     def vote_counts(self) -> DataFrame:
         counts = self.ballots().groupBy(*POLL, "choice_index").agg(F.count("*").alias("n"))
