@@ -24,6 +24,8 @@ from tabldot.llm.texts import text_slices, with_id
 from tabldot.session import ship_package
 
 ROUNDS = 8
+#: Characters permuted as one number; longer runs are permuted piece by piece.
+PIECE = 128
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 
@@ -31,7 +33,8 @@ def permute(value: int, size: int, key: bytes, kind: str, back: bool = False) ->
     """A keyed permutation of the numbers from 0 up to ``size``; ``back`` undoes it.
 
     The number is split into two digits of a base of about the root of ``size``. Each round
-    adds a keyed hash of one digit to the other. Results beyond the range go round again.
+    adds a keyed hash of one digit to the other, so ``size`` may have 850 bits at most: the hash has
+    512, and needs more than a digit. Results beyond the range go round again.
     """
     base = math.isqrt(size - 1) + 1
     while True:
@@ -40,7 +43,7 @@ def permute(value: int, size: int, key: bytes, kind: str, back: bool = False) ->
             if back:
                 left, right = right, left
             seen = f"{kind}/{size}/{turn}/{right}".encode()
-            mixed = int.from_bytes(hashlib.blake2b(seen, key=key, digest_size=32).digest())
+            mixed = int.from_bytes(hashlib.blake2b(seen, key=key, digest_size=64).digest())
             left = (left - mixed if back else left + mixed) % base
             if not back:
                 left, right = right, left
@@ -115,6 +118,17 @@ _RUNS = re.compile(
 )
 
 
+def _moved(text: str, alphabet: str, key: bytes, kind: str) -> str:
+    value = 0
+    for c in text:
+        value = value * len(alphabet) + alphabet.index(c)
+    value, digits = permute(value, len(alphabet) ** len(text), key, kind), []
+    for _ in text:
+        value, digit = divmod(value, len(alphabet))
+        digits.append(alphabet[digit])
+    return "".join(reversed(digits))
+
+
 def _letters(found: re.Match, key: bytes) -> str | None:
     """Letters and digits of an e-mail address before its last dot, or of a secret, in their own alphabets."""
     text, new = found[0], []
@@ -124,21 +138,14 @@ def _letters(found: re.Match, key: bytes) -> str | None:
             new.append(run[0])
             continue
         alphabet = _ALPHABETS[run.lastgroup]
-        value = 0
-        for c in run[0]:
-            value = value * len(alphabet) + alphabet.index(c)
-        value = permute(value, len(alphabet) ** len(run[0]), key, f"{run.lastgroup}/{run.start()}")
-        digits = []
-        for _ in run[0]:
-            value, digit = divmod(value, len(alphabet))
-            digits.append(alphabet[digit])
-        new.append("".join(reversed(digits)))
+        new += [_moved(run[0][k : k + PIECE], alphabet, key, f"{run.lastgroup}/{run.start() + k}") for k in range(0, len(run[0]), PIECE)]
     return "".join(new) + text[stop:]
 
 
 #: What is looked for, in order of precedence: (kind, pattern, replacement or None if not valid).
 KINDS: list[tuple[str, str, Callable[[re.Match, bytes], str | None]]] = [
-    ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _letters),
+    # Looking behind keeps the search linear in long runs of letters.
+    ("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _letters),
     ("secret", r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])", _letters),
     ("date", r"(?<![\d.])(?:\d{4}([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?!\.?\d)", _date),
     ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),

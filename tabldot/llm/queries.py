@@ -83,8 +83,8 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def document_pseudonyms(spark: SparkSession, root: str, key: bytes = b"replace-this-key-in-production") -> DataFrame:
-    """Every document with pseudonyms in place of the personal data in its text."""
+def document_pseudonyms(spark: SparkSession, root: str, key: bytes) -> DataFrame:
+    """Every document with pseudonyms in place of the personal data in its text. Whoever has the key can undo them."""
     return pseudonymise_texts(spark, _table(spark, root, "documents"), key)
 
 

@@ -9,6 +9,8 @@ takes log n joins and no conversation is gathered in one task.
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,59 +30,139 @@ _TYPES = {
 }
 
 
+# Schema keywords that say nothing about which values are valid.
+_NOTES = {"title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly", "format", "$schema", "$id", "$comment"}
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
+
+
+def _writable(text: str) -> str:
+    """Halves of surrogate pairs, which no UTF-8 text can hold, as JSON escapes."""
+    return _HALF_PAIR.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical(value: object) -> str:
     """JSON with sorted keys and no blanks, so that equal values are equal texts."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-
-
-def problems(value: object, schema: dict, at: str = "$") -> list[str]:
-    """What in ``value`` breaks the JSON schema: type, enum, bounds, required and unknown keys, items."""
-    kind = schema.get("type")
-    if kind in _TYPES and (
-        not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("number", "integer")
-    ):
-        return [f"{at}: not of type {kind}"]
-    found = []
-    if "enum" in schema and value not in schema["enum"]:
-        found.append(f"{at}: not one of the values allowed")
-    if isinstance(value, (int, float)) and not isinstance(value, bool):
-        if value < schema.get("minimum", value) or value > schema.get("maximum", value):
-            found.append(f"{at}: out of range")
-    if isinstance(value, dict):
-        known = schema.get("properties", {})
-        found += [f"{at}.{k}: missing" for k in schema.get("required", []) if k not in value]
-        for k in sorted(value):
-            if k in known:
-                found += problems(value[k], known[k], f"{at}.{k}")
-            elif schema.get("additionalProperties") is False:
-                found.append(f"{at}.{k}: unknown")
-    if isinstance(value, list) and isinstance(schema.get("items"), dict):
-        for i, item in enumerate(value):
-            found += problems(item, schema["items"], f"{at}[{i}]")
+    return _writable(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+
+
+def _is(value: object, kind: str) -> bool:
+    if kind == "integer" and isinstance(value, float):
+        return value.is_integer()
+    return isinstance(value, _TYPES[kind]) and not (isinstance(value, bool) and kind in ("number", "integer"))
+
+
+def problems(value: object, schema: dict | bool, at: str = "$") -> list[str]:
+    """What in ``value`` breaks the JSON schema. Keywords that can't be checked are reported as well."""
+    if isinstance(schema, bool):
+        return [] if schema else [f"{at}: not allowed"]
+    if not isinstance(schema, dict):
+        return [f"{at}: the schema is not valid"]
+    found, known = [], [k for k in _CHECKS if k in schema]
+    for keyword in [*known, *(k for k in sorted(schema) if k not in _CHECKS)]:
+        rule = schema[keyword]
+        if keyword in _NOTES or keyword in ("properties", "additionalProperties") and not isinstance(value, dict):
+            continue
+        check = _CHECKS.get(keyword)
+        if check is None:
+            found.append(f"{at}: schema keyword {keyword} is not supported")
+            continue
+        try:
+            new = check(value, rule, schema, at)
+        except (TypeError, ValueError, AttributeError, KeyError, re.error):
+            new = [f"{at}: the schema's {keyword} is not valid"]
+        if keyword == "type" and new:
+            return new
+        found += new
     return found
 
 
-def _parsed(text: str | None) -> tuple[object, bool]:
+def _if(wrong: bool, at: str, text: str) -> list[str]:
+    return [f"{at}: {text}"] if wrong else []
+
+
+def _number(value: object) -> bool:
+    return _is(value, "number")
+
+
+def _kinds(value, rule, schema, at):
+    kinds = [rule] if isinstance(rule, str) else list(rule)
+    return _if(not any([_is(value, k) for k in kinds]), at, f"not of type {' or '.join(kinds)}")
+
+
+def _members(value, rule, schema, at):
+    return [p for k in sorted(value) if k in rule for p in problems(value[k], rule[k], f"{at}.{k}")]
+
+
+def _others(value, rule, schema, at):
+    unknown = [k for k in sorted(value) if k not in schema.get("properties", {})]
+    return [f"{at}.{k}: unknown" for k in unknown] if rule is False else [p for k in unknown for p in problems(value[k], rule, f"{at}.{k}")]
+
+
+def _options(value, rule, at):
+    return [not problems(value, option, at) for option in rule]
+
+
+_CHECKS = {
+    "type": _kinds,
+    "enum": lambda v, rule, s, at: _if(canonical(v) not in [canonical(x) for x in rule], at, "not one of the values allowed"),
+    "const": lambda v, rule, s, at: _if(canonical(v) != canonical(rule), at, "not the value required"),
+    "minimum": lambda v, rule, s, at: _if(_number(v) and v < rule, at, "out of range"),
+    "maximum": lambda v, rule, s, at: _if(_number(v) and v > rule, at, "out of range"),
+    "exclusiveMinimum": lambda v, rule, s, at: _if(_number(v) and v <= rule, at, "out of range"),
+    "exclusiveMaximum": lambda v, rule, s, at: _if(_number(v) and v >= rule, at, "out of range"),
+    "minLength": lambda v, rule, s, at: _if(isinstance(v, str) and len(v) < rule, at, "too short"),
+    "maxLength": lambda v, rule, s, at: _if(isinstance(v, str) and len(v) > rule, at, "too long"),
+    "pattern": lambda v, rule, s, at: _if(isinstance(v, str) and not re.search(rule, v), at, "does not fit the pattern"),
+    "required": lambda v, rule, s, at: [f"{at}.{k}: missing" for k in rule if isinstance(v, dict) and k not in v],
+    "properties": _members,
+    "additionalProperties": _others,
+    "items": lambda v, rule, s, at: [p for i, x in enumerate(v) for p in problems(x, rule, f"{at}[{i}]")] if isinstance(v, list) else [],
+    "minItems": lambda v, rule, s, at: _if(isinstance(v, list) and len(v) < rule, at, "too few items"),
+    "maxItems": lambda v, rule, s, at: _if(isinstance(v, list) and len(v) > rule, at, "too many items"),
+    "allOf": lambda v, rule, s, at: [p for option in rule for p in problems(v, option, at)],
+    "anyOf": lambda v, rule, s, at: _if(not any(_options(v, rule, at)), at, "fits none of the options"),
+    "oneOf": lambda v, rule, s, at: _if(sum(_options(v, rule, at)) != 1, at, "does not fit exactly one option"),
+    "not": lambda v, rule, s, at: _if(not problems(v, rule, at), at, "not allowed"),
+}
+
+
+def _finite(text: str) -> float:
+    number = float(text)
+    if not math.isfinite(number):
+        raise ValueError("JSON has no such number")
+    return number
+
+
+def _parsed(text: str | None) -> tuple[object, str | None]:
+    """The value of a JSON text, or the text itself and why it has none."""
     try:
-        return json.loads(text or ""), True
+        value = json.loads(text or "", parse_constant=_finite, parse_float=_finite)
+        canonical(value)  # nested too deeply to write is too deep to read
+        return value, None
     except ValueError:
-        return text, False
+        return text, "not JSON"
+    except RecursionError:
+        return text, "nested too deeply"
 
 
 def _serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         found, lines = [], []
         for row in rows.to_pylist():
-            arguments, is_json = _parsed(row["arguments"])
-            schema, has_schema = _parsed(row["parameters"])
+            arguments, wrong_arguments = _parsed(row["arguments"])
+            schema, wrong_schema = _parsed(row["parameters"])
             wrong = list(row["problems"])
             if row["has_call"]:
-                if not is_json:
-                    wrong.append("arguments are not JSON")
-                if not has_schema or not isinstance(schema, dict):
+                if wrong_arguments:
+                    wrong.append(f"arguments are {wrong_arguments}")
+                if row["parameters"] is None or wrong_schema or not isinstance(schema, (dict, bool)):
                     wrong.append("unknown tool")
-                elif is_json:
-                    wrong += problems(arguments, schema)
+                elif not wrong_arguments:
+                    try:
+                        wrong += map(_writable, problems(arguments, schema))
+                    except RecursionError:
+                        wrong.append("arguments are nested too deeply")
+                        arguments = row["arguments"]
             line = {"id": row["call_id"], "name": row["name"], "arguments": arguments, "result": row["content"]}
             found.append(wrong)
             lines.append(canonical(line))
@@ -123,7 +205,8 @@ def link_tool_calls(spark: SparkSession, calls: DataFrame, results: DataFrame, t
     conversation, calls sorted by ``step`` follow those they depend on. ``json`` holds the
     call's id, name, arguments and result.
 
-    ``problems`` says what is wrong: arguments that break the schema or aren't JSON, an unknown
+    ``problems`` says what is wrong: arguments that break the schema, aren't JSON or are nested too deeply (then they stay text), schema keywords
+    that can't be checked, an unknown
     tool, a call without a result or the reverse, an id used by different calls or results (the
     earliest counts), and calls that wait for each other, which have no step. Exact repeats
     count once. Rows with a null id are told apart by their content and never linked. Rows with

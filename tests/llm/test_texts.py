@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import time
 import tracemalloc
 
 import numpy as np
@@ -12,7 +13,7 @@ import tiktoken
 
 from tabldot.llm import byte_pairs, decontaminate, languages, near_duplicates, pseudonyms, toxicity
 from tabldot.llm.components import connected_components
-from tabldot.llm.tool_calls import link_tool_calls
+from tabldot.llm.tool_calls import link_tool_calls, problems
 from tests.llm import brute_force
 
 SCHEMA = "doc_id long, text string, ids string, spans string, bits string, component int"
@@ -360,3 +361,51 @@ def test_tool_calls(spark):
     assert rows["c", "9"]["problems"] == ["no call"]
     assert "different calls share the id" in rows["d", "1"]["problems"] and rows["d", "1"]["step"] == 0
     assert [rows["long", str(i)]["step"] for i in range(100)] == list(range(100))
+
+
+def test_no_part_of_a_long_secret_stays():
+    # A secret made up for the test.
+    secret = "".join(random.Random(12).choices("0123456789abcdef", k=512))
+    new, _ = pseudonyms.pseudonymise(f"key {secret}.", KEY)
+    assert len(new) == 517 and new == pseudonyms.pseudonymise(f"key {secret}.", KEY)[0]
+    assert not any(secret[i : i + 12] in new for i in range(501))
+
+
+def test_long_runs_of_letters_take_little_time():
+    start = time.process_time()
+    text = "a" * 1_000_000 + " ann@mail.example.com " + "f" * 300_000
+    assert "ann@" not in pseudonyms.pseudonymise(text, KEY)[0]
+    assert time.process_time() - start < 10
+
+
+@pytest.mark.parametrize(
+    "value, schema, found",
+    [
+        (None, {"type": ["string", "null"]}, []),
+        (3, {"type": ["string", "null"]}, ["$: not of type string or null"]),
+        ({"a": 1, "b": 2}, {"properties": {"a": True, "b": False}}, ["$.b: not allowed"]),
+        (2.0, {"type": "integer", "exclusiveMinimum": 2}, ["$: out of range"]),
+        (True, {"enum": [1]}, ["$: not one of the values allowed"]),
+        ("abc", {"maxLength": 2, "pattern": "^b", "const": "abc"}, ["$: too long", "$: does not fit the pattern"]),
+        ([1, "x"], {"items": {"anyOf": [{"type": "integer"}, {"const": "y"}]}, "maxItems": 1}, ["$[1]: fits none of the options", "$: too many items"]),
+        (1, {"oneOf": [{"minimum": 0}, {"maximum": 5}], "not": {"type": "null"}}, ["$: does not fit exactly one option"]),
+        ({"x": 1}, {"additionalProperties": {"type": "string"}}, ["$.x: not of type string"]),
+        (1, {"multipleOf": 2, "minimum": "a", "title": "t"}, ["$: the schema's minimum is not valid", "$: schema keyword multipleOf is not supported"]),
+        ("a", {"pattern": "("}, ["$: the schema's pattern is not valid"]),
+        (1, {"type": "whole"}, ["$: the schema's type is not valid"]),
+    ],
+)
+def test_schema_rules(value, schema, found):
+    assert problems(value, schema) == found
+
+
+def test_tool_calls_with_odd_arguments(spark):
+    # Arguments made up for the test; none may end the job.
+    texts = ['{"a": "\\ud83d"}', "NaN", "[1e999]", "[" * 100_000, "[" * 600 + "]" * 600, '{"\\udc00": 1}', "", None]
+    calls = spark.createDataFrame([("c", i, str(i), None, "t", t) for i, t in enumerate(texts)], "conv_id string, turn int, call_id string, after_id string, name string, arguments string")
+    tools = spark.createDataFrame([("t", '{"additionalProperties": false, "properties": {"a": {}}}')], "name string, parameters string")
+    found = link_tool_calls(spark, calls, spark.createDataFrame([], "conv_id string, turn int, call_id string, content string"), tools)
+    rows = {int(r["call_id"]): ([p for p in r["problems"] if p != "no result"], json.loads(r["json"])["arguments"]) for r in found.collect()}
+    assert rows[0] == ([], {"a": "\ud83d"}) and rows[5][0] == ["$.\\udc00: unknown"]
+    assert all(rows[i] == (["arguments are not JSON"], texts[i]) for i in (1, 2, 6, 7))
+    assert rows[3] == (["arguments are nested too deeply"], texts[3]) or rows[3] == (["arguments are not JSON"], texts[3])
