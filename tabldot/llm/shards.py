@@ -27,7 +27,7 @@ def communication_matrix(blocks: list[int], n_shards: int, seed: int) -> np.ndar
     left[draw.permutation(n_shards)[: total % n_shards]] += 1
     counts = np.zeros((len(blocks), n_shards), np.int64)
     for row, size in zip(counts, blocks):
-        # One shard after another: the marginal laws also hold for more than a billion rows.
+        # One shard after another, by the marginal laws.
         rest = int(left.sum())
         for shard in range(n_shards):
             rest -= int(left[shard])
@@ -38,16 +38,29 @@ def communication_matrix(blocks: list[int], n_shards: int, seed: int) -> np.ndar
 
 
 def _draw(draw: np.random.Generator, good: int, bad: int, size: int) -> int:
-    """A hypergeometric number. Urns beyond numpy's limit of a billion follow the normal law to within rounding."""
+    """A hypergeometric number, for urns of any size."""
     if size == 0 or good == 0:
         return 0
     if bad == 0:
         return size
-    if max(good, bad) < 10**9:
-        return int(draw.hypergeometric(good, bad, size))
-    share = good / (good + bad)
-    spread = math.sqrt(size * share * (1 - share) * (good + bad - size) / max(1, good + bad - 1))
-    return int(np.clip(round(draw.normal(size * share, spread)), max(0, size - bad), min(good, size)))
+    return int(draw.hypergeometric(good, bad, size)) if max(good, bad) < 10**9 else draw_around_mode(draw, good, bad, size)
+
+
+def draw_around_mode(draw: np.random.Generator, good: int, bad: int, size: int) -> int:
+    """A hypergeometric number from sums of its probabilities.
+
+    Each follows from its neighbour by a simple ratio. Those further than 12 standard deviations
+    from the mode add up to less than a double can hold beside 1.
+    """
+    total = good + bad
+    mode = (size + 1) * (good + 1) // (total + 2)
+    spread = math.sqrt(size * (good / total) * (bad / total) * (total - size) / max(1, total - 1))
+    low, high = max(0, size - bad, mode - int(12 * spread) - 12), min(good, size, mode + int(12 * spread) + 12)
+    k = np.arange(low, high, dtype=np.float64)
+    steps = np.log((good - k) / (k + 1)) + np.log((size - k) / (bad - size + k + 1))
+    weights = np.cumsum(np.append(0, steps))
+    sums = np.cumsum(np.exp(weights - weights.max()))
+    return low + min(int(np.searchsorted(sums, draw.random() * sums[-1], side="right")), high - low)
 
 
 def shuffle_into_shards(spark: SparkSession, documents: DataFrame, n_shards: int = 16, seed: int = 17) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from tabldot.llm.line_quality import frequent_lines, rate_documents, remove_frequent_lines
 from tabldot.llm.line_runs import remove_repeated_lines
-from tabldot.llm.shards import communication_matrix, shuffle_into_shards
+from tabldot.llm.shards import communication_matrix, draw_around_mode, shuffle_into_shards
 from tests.llm.brute_force import odd_texts, quality, without_repeats
 
 SCHEMA = "doc_id long, text string, source string, line int, key string, hash string"
@@ -102,3 +102,19 @@ def test_communication_matrix_follows_the_full_shuffle():
     # The variance of a hypergeometric count, not that of independent draws.
     n, share = sum(blocks), 1 / 3
     assert drawn[:, 2, 0].var() == pytest.approx(40 * share * (1 - share) * (n - 40) / (n - 1), rel=0.15)
+
+
+@pytest.mark.parametrize("good, bad, size", [(30, 50, 20), (5, 3, 7), (1, 1000, 900), (4000, 60_000, 5000)])
+def test_draws_of_large_urns_follow_the_same_law(good, bad, size):
+    own, other = np.random.default_rng(1), np.random.default_rng(2)
+    drawn = np.array([draw_around_mode(own, good, bad, size) for _ in range(20_000)])
+    expected = other.hypergeometric(good, bad, size, 200_000)
+    assert drawn.min() >= max(0, size - bad) and drawn.max() <= min(good, size)
+    for value in np.quantile(expected, [0.05, 0.3, 0.5, 0.7, 0.95]):
+        assert (drawn <= value).mean() == pytest.approx((expected <= value).mean(), abs=0.015)
+
+
+def test_urns_beyond_a_billion():
+    blocks = [3 * 10**9, 0, 10**10 + 1, 5]
+    counts = communication_matrix(blocks, 16, 3)
+    assert counts.sum(1).tolist() == blocks and np.ptp(counts.sum(0)) <= 1 and counts.min() >= 0
