@@ -46,8 +46,9 @@ def _shared_lines(spark: SparkSession, documents: DataFrame, least_words: int, f
     ).select(
         "key", "doc_id", "at", "x.line",
         F.xxhash64("x.norm").alias("hash"), F.hash("x.norm").alias("hash2"),
-        (F.length("x.norm") - F.length(F.translate("x.norm", " ", "")) + 1).alias("words"),
+        (F.length("x.norm") - F.length(F.replace("x.norm", F.lit(" "), F.lit(""))) + 1).alias("words"),
     )
+    lines = _stored(spark, lines, f"{folder}/all-lines")
     several = lines.groupBy("hash", "hash2").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     ids = _stored(spark, _in_order(several, "id"), f"{folder}/ids")
     shared = lines.join(ids, ["hash", "hash2"]).drop("hash", "hash2").dropDuplicates(["key", "at"])
@@ -90,9 +91,7 @@ def repeated_lines(spark: SparkSession, documents: DataFrame, least_words: int =
     folder = work_dir(spark, "line-runs")
     # Every line has a word, so no run needs more than least_words lines.
     rows = _with_ranks(spark, _shared_lines(spark, documents, least_words, folder), least_words, folder)
-    # Written before the join, so that Spark can split a suffix with very many copies.
-    first = _stored(spark, rows.groupBy("rank").agg(F.min(F.struct(*PLACE)).alias("first")), f"{folder}/first")
-    is_first = (F.col("first.key") == F.col("key")) & (F.col("first.at") == F.col("at"))
+    first = rows.groupBy("rank").agg(F.min(F.struct(*PLACE)).alias("first")).select("first.key", "first.at", F.lit(True).alias("first"))
 
     # Prefixes with enough words: the shortest, and longer ones that need their first line for it.
     # Together those of all suffixes cover every run, whatever its length.
@@ -109,7 +108,8 @@ def repeated_lines(spark: SparkSession, documents: DataFrame, least_words: int =
     )
     suffixes = _stored(
         spark,
-        rows.join(first, "rank").withColumn("is_first", is_first).drop("first")
+        # Joined by place: by rank, all copies of one suffix would meet in a task.
+        rows.join(first, ["key", "at"], "left").withColumn("is_first", F.col("first").isNotNull())
         .withColumn("ids", F.collect_list("id").over(ahead))
         .withColumn("ends", F.collect_list(F.col("before") + F.col("words")).over(ahead))
         .withColumn("lengths", enough)
