@@ -3,7 +3,7 @@
 Plan shape, per run over all branches and days:
 
   page_captures --(narrow: branch facts, token test, SHA-256 of html, HTML parse
-  in mapInPandas)--> every capture parsed (compact, no html)
+  in mapInArrow)--> every capture parsed (compact, no html)
   --(max-aggregate by page; html reread only for pages whose winning key is tied)-->
   latest parsed pages (staged once) --> day checks, cards, groups, options
   --> availability --> snapshot rows (one explode produces option rows and marker rows)
@@ -83,7 +83,7 @@ def parse(pages: DataFrame) -> DataFrame:
         pages = pages.withColumn("html_sha", F.sha2("html", 256))
     cols = [c.split()[0] for c in PASS_THROUGH.split(", ")]
     html = F.when(F.coalesce("status", F.lit(0)) < 400, F.col("html")).alias("html")
-    return pages.select(*cols, html).mapInPandas(parse_pages, parsed_schema(PASS_THROUGH))
+    return pages.select(*cols, html).mapInArrow(parse_pages, parsed_schema(PASS_THROUGH))
 
 
 def capture_facts(captures: DataFrame, branches: DataFrame) -> DataFrame:
@@ -161,7 +161,7 @@ def parse_all(captures: DataFrame) -> DataFrame:
         F.lit(None).cast("boolean").alias("ok"), F.lit(None).cast("string").alias("base_url"),
         F.lit(None).cast("string").alias("html_sha"), "html",
     )
-    return rows.mapInPandas(parse_pages, parsed_schema(PASS_THROUGH))
+    return rows.mapInArrow(parse_pages, parsed_schema(PASS_THROUGH))
 
 
 def branch_guard_failures(captures: DataFrame, branches: DataFrame) -> DataFrame:

@@ -203,3 +203,20 @@ def test_cards_on_one_page_keep_their_own_fields():
     first, second = PageReader(html).cards()
     assert (first["p_text"], first["prd_id"], first["title"]) == ("one", "1", "")
     assert second["has_link"] is False and second["href"] is None and second["card_text"] == "price 5 ₺"
+
+
+def test_large_batches_are_handed_on_in_parts():
+    import pyarrow as pa
+
+    from tabldot.operators.html_pages import PAGES_AT_ONCE, parse_pages
+
+    html = '<div class="food-item"><a data-prd-id="1" href="/product/a">A</a></div><div class="modifierGrupModifierList"></div>'
+    n = 3 * PAGES_AT_ONCE + 1
+    rows = pa.RecordBatch.from_pydict({
+        "branch_id": list(range(n)), "menu_slug": [None if i % 2 else "a" for i in range(n)], "html": [*[html] * (n - 1), None]})
+    parts = list(parse_pages(iter([rows])))
+    assert [part.num_rows for part in parts] == [PAGES_AT_ONCE] * 3 + [1]
+    found = pa.Table.from_batches(parts).to_pylist()
+    assert [r["branch_id"] for r in found] == list(range(n))
+    assert all((len(r["cards"]), len(r["groups"])) == ((1, 0) if r["menu_slug"] is None else (0, 1)) for r in found[:-1])
+    assert found[-1]["cards"] == found[-1]["groups"] == []
