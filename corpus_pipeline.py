@@ -16,7 +16,7 @@ from tabldot.llm.decontaminate import find_passages
 from tabldot.llm.languages import identify_languages, learn_languages
 from tabldot.llm.line_runs import remove_repeated_lines
 from tabldot.llm.near_duplicates import near_duplicates
-from tabldot.session import work_dir
+from tabldot.session import small_batches, work_dir
 
 
 def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
@@ -31,6 +31,7 @@ def _has_words(text: str) -> Column:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those unlike all languages that ``lang`` names."""
+    small_batches(spark)
     rows = docs.select(F.struct("*").alias("doc_id"), "text")
     found = identify_languages(spark, rows, learn_languages(spark, docs))
     return found.where("not rejected").select("doc_id.*")
@@ -44,6 +45,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near-duplicates."""
+    small_batches(spark)
     key = F.struct("doc_id", F.xxhash64("text"))
     found = near_duplicates(spark, docs.select(key.alias("doc_id"), "text"))
     first = found.select(F.col("component_id").alias("key")).distinct()
@@ -54,6 +56,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages of benchmark items out of the texts; drop documents of which nothing is left."""
+    small_batches(spark)
     others = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*others).alias("doc_id"), "text")
     found = find_passages(spark, rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), cut=True)
@@ -63,6 +66,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids): the token ids of every document."""
+    small_batches(spark)
     # The workers still hold memory of the stages before.
     encoded = encode_texts(docs, token_table(spark, multilingual_ranks()), kept_results=80_000)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")

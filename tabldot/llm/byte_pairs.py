@@ -236,7 +236,7 @@ _SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 
 def _encode(table: Broadcast, kept: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = table.value.encoder()
-    encoder.kept = encoder.pieces.kept = kept
+    encoder.kept = encoder.pieces.kept = table.value.valid.kept = kept
     for rows, texts in text_slices(batches, "text", 1 << 20):
         packed = [encoder.encode(t.decode()) for t in texts]
         offsets = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4

@@ -38,6 +38,8 @@ def text_slices(
                 [t or b"" for t in texts.slice(start, stop - start).to_pylist()],
             )
             start = stop
+        # Otherwise the worker keeps it, beside all that its other libraries need.
+        pa.default_memory_pool().release_unused()
 
 
 def with_id(rows: DataFrame, others: str) -> T.StructType:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from tabldot.llm import byte_pairs
 from tabldot.llm.texts import in_share
 
 SCHEMA = (
@@ -63,6 +67,16 @@ def test_encoding_stage_keeps_every_row(spark, root):
     assert sorted((str(r["doc_id"]), r["n_tokens"] > 0) for r in rows) == [("1", True), ("1", True), ("2", False), ("None", False)]
 
 
+def test_encoding_remembers_no_more_than_asked():
+    table = byte_pairs.TokenTable(byte_pairs.read_ranks(byte_pairs.multilingual_ranks()))
+    text = " ".join(f"soup{i}of{i * i}days" for i in range(500))
+    rows = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
+    encoded = list(byte_pairs._encode(SimpleNamespace(value=table), 50, iter([rows])))
+    assert b"".join(table.bytes_of[i] for i in encoded[0]["ids"][0].as_py()) == text.encode()
+    for kept in (table.encoder(), table.encoder().pieces, table.valid):
+        assert 0 < len(kept) + len(kept.older) <= 100
+
+
 def test_whole_pipeline(spark, root, data_dir):
     _documents(spark, []).write.mode("overwrite").parquet(f"{root}/documents.parquet")
     assert corpus_pipeline.run(spark, root).count() == 0
