@@ -47,6 +47,8 @@ def run_snapshot_stream(wh, files_per_trigger: int = 1, source_root: str | None
     pages_log, files_log = wh.table("pages_log"), wh.table("files_log")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return  # a file without rows; if it comes first, there is no log to read yet
         log_batch(batch.select("source_file").distinct(), files_log, batch_id)
         log_batch(cap.parse_captures(batch, branches), pages_log, batch_id, partition="menu_date")
         log = spark.read.parquet(pages_log)

@@ -83,6 +83,13 @@ def test_ties_across_batches_go_to_the_greater_html(spark, scratch):
     assert (row.menu_name, row.option_id) == ("Zeytin", "1")
 
 
+def test_a_first_file_without_captures_changes_nothing(spark, data_dir, scratch):
+    root, source = f"{data_dir}/sf0.001", f"{scratch}/source"
+    spark.createDataFrame([], schemas.PAGE_CAPTURES).write.parquet(f"{source}/page_captures-0.parquet")
+    stored = tables.read_table(spark, root, "menus").select(*schemas.MENU_COLUMNS)
+    assert _rows(run_snapshot_stream(Warehouse(spark, root, f"{scratch}/wh"), source_root=source)) == _rows(stored)
+
+
 def test_streams_read_tables_stored_as_folders(spark, data_dir, scratch):
     root, folder = f"{data_dir}/sf0.01", f"{scratch}/root"
     for name in ("votes", "posted", "reactions", "users"):
