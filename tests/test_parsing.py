@@ -10,6 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tabldot import jobs
 from tabldot.functions.parsing import parse_choose, parse_price, parse_surcharge, slug_of
 from tabldot.operators.html_pages import PageReader
 from tabldot.plans import captures as cap
@@ -220,3 +221,18 @@ def test_large_batches_are_handed_on_in_parts():
     assert [r["branch_id"] for r in found] == list(range(n))
     assert all((len(r["cards"]), len(r["groups"])) == ((1, 0) if r["menu_slug"] is None else (0, 1)) for r in found[:-1])
     assert found[-1]["cards"] == found[-1]["groups"] == []
+
+
+def test_workers_get_captures_in_batches_of_16_mb(spark, data_dir):
+    """Also in a session that was built with Spark's own, larger batches."""
+    import pyarrow as pa
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.nbytes]})
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    jobs.menu_cards(spark, f"{data_dir}/sf0.001")
+    pages = spark.range(0, 48, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("html"))
+    found = [row.n for row in pages.mapInArrow(sizes, "n bigint").collect()]
+    assert sum(found) >= 48 << 20 and max(found) <= 18 << 20
